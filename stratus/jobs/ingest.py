@@ -57,6 +57,8 @@ def replay_raw_archive(
     return replay_raw(landed(spark, data_dir), feed, ingest_seq)
 
 
+ARCHIVE_RAW_RESPONSES_SQL = "SELECT * FROM landed_responses"
+
 REPLAY_RAW_ARCHIVE_SQL = "SELECT * FROM landed_responses WHERE feed = 'feed_a'"
 
 

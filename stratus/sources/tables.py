@@ -87,6 +87,12 @@ def replace_partitions(
     )
 
 
+def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a partitioned table with its declared schema, so partition values keep their
+    types (a 'yyyy-MM-dd' text partition stays text)."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def overwrite_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> None:
     """Create or replace catalog table ``name`` (optionally stored at ``path``)."""
     w = df.write.mode("overwrite").format(fmt)
@@ -116,3 +122,31 @@ def read_csv(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
         .schema(ddl)
         .csv(folder)
     )
+
+
+def upsert_partitions(
+    batch: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    order_by: Sequence,
+    partition_col: str,
+) -> None:
+    """Upsert ``batch`` into the partitioned table at ``path``: per key, the first row in
+    ``order_by`` among stored and new rows wins.  Only partitions the batch touches are
+    read and rewritten (dynamic partition overwrite); the merged rows are checkpointed
+    first, so the rewrite never reads the files it replaces.  Replaying a batch is a no-op.
+    """
+    from stratus.operators.dedup import latest_per_key
+    from stratus.session import cut_lineage
+
+    spark = batch.sparkSession
+    fresh = latest_per_key(batch, keys, order_by)
+    if path_exists(spark, path):
+        stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
+        touched = fresh.select(partition_col).distinct()
+        merged = latest_per_key(
+            stored.join(touched, partition_col, "left_semi").unionByName(fresh), keys, order_by
+        )
+    else:
+        merged = fresh
+    replace_partitions(cut_lineage(merged), path, [partition_col])
