@@ -387,3 +387,54 @@ SELECT f.feed, f.location_id,
   TIMESTAMP '{DEFAULT_AS_OF}' AS range_end
 FROM f LEFT JOIN marks m USING (feed, location_id)
 """
+
+CHUNK_WEEK_RANGES_SQL = f"""
+WITH r AS ({LOOKBACK_RANGES_SQL}),
+e AS (SELECT location_id, CAST(epoch(range_start) AS BIGINT) AS s, CAST(epoch(range_end) AS BIGINT) AS e
+      FROM r WHERE feed = 'feed_a')
+SELECT location_id, CAST(k AS INTEGER) AS chunk_no, s + k * 604800 AS start_epoch,
+  least(s + (k + 1) * 604800, e) AS end_epoch
+FROM e, LATERAL (SELECT unnest(range(0, CAST(ceil((e - s) / 604800.0) AS BIGINT))) AS k)
+WHERE e > s
+"""
+
+CHUNK_DAY_RANGES_SQL = f"""
+WITH r AS ({LOOKBACK_RANGES_SQL}),
+d AS (SELECT location_id, CAST(range_start AS DATE) AS s, CAST(range_end AS DATE) AS e FROM r WHERE feed = 'feed_b')
+SELECT location_id, CAST(k AS INTEGER) AS chunk_no, CAST(s + CAST(k * 30 AS INTEGER) AS DATE) AS chunk_start,
+  least(CAST(s + CAST(k * 30 + 29 AS INTEGER) AS DATE), e) AS chunk_end
+FROM d, LATERAL (SELECT unnest(range(0, datediff('day', s, e) // 30 + 1)) AS k)
+WHERE s <= e
+"""
+
+CHUNK_MONTH_RANGES_SQL = f"""
+WITH c AS (
+  SELECT location_id, i, CAST(DATE '{BACKFILL_START.date()}' + to_months(CAST(i AS INTEGER)) AS DATE) AS s,
+    CAST(DATE '{BACKFILL_START.date()}' + to_months(CAST(i + 1 AS INTEGER)) AS DATE) AS nxt
+  FROM locations, range(0, 1200) t(i))
+SELECT location_id, CAST(i AS INTEGER) AS chunk_no, s AS chunk_start,
+  least(CAST(nxt - 1 AS DATE), CAST(TIMESTAMP '{DEFAULT_AS_OF}' AS DATE)) AS chunk_end
+FROM c WHERE s <= CAST(TIMESTAMP '{DEFAULT_AS_OF}' AS DATE)
+"""
+
+RESUME_BACKFILL_FEED_B_SQL = f"""
+WITH c AS ({CHUNK_MONTH_RANGES_SQL}),
+done AS (SELECT location_id, CAST(params['dt'] AS DATE) AS chunk_start, CAST(params['end_dt'] AS DATE) AS chunk_end
+         FROM landed_responses
+         WHERE feed = 'feed_b' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT')
+SELECT c.* FROM c WHERE NOT EXISTS (
+  SELECT 1 FROM done d WHERE d.location_id = c.location_id AND d.chunk_start = c.chunk_start
+    AND d.chunk_end = c.chunk_end)
+"""
+
+BUILD_REQUESTS_SQL = f"""
+WITH w AS ({CHUNK_WEEK_RANGES_SQL}), d AS ({CHUNK_DAY_RANGES_SQL}), g AS ({GEOCODE_LOCATIONS_SQL})
+SELECT 'feed_a' AS feed, w.location_id, w.chunk_no,
+  MAP {{'lat': CAST(g.lat AS VARCHAR), 'lon': CAST(g.lon AS VARCHAR), 'type': 'hour',
+       'start': CAST(w.start_epoch AS VARCHAR), 'end': CAST(w.end_epoch AS VARCHAR)}} AS params
+FROM w JOIN g USING (location_id) WHERE g.resolved
+UNION ALL
+SELECT 'feed_b', d.location_id, d.chunk_no,
+  MAP {{'q': l.postal_code, 'dt': strftime(d.chunk_start, '%Y-%m-%d'), 'end_dt': strftime(d.chunk_end, '%Y-%m-%d')}}
+FROM d JOIN locations l USING (location_id)
+"""

@@ -70,7 +70,7 @@ def resume_backfill_feed_b(locations: DataFrame, landed: DataFrame, start: dt.da
     )
     return month_chunks(locations, start, as_of).join(
         done, ["location_id", "chunk_start", "chunk_end"], "left_anti"
-    )
+    ).select("location_id", "chunk_no", "chunk_start", "chunk_end")
 
 
 def landed_bronze_overlap(landed: DataFrame, bronze_a: DataFrame, bronze_b: DataFrame) -> DataFrame:

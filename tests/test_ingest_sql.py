@@ -18,6 +18,11 @@ CASES = [
     (ingest.increment_feed_b, ingest.INCREMENT_FEED_B_SQL),
     (ingest.landed_bronze_overlap, ingest.LANDED_BRONZE_OVERLAP_SQL),
     (ingest.lookback_ranges, ingest.LOOKBACK_RANGES_SQL),
+    (ingest.chunk_week_ranges, ingest.CHUNK_WEEK_RANGES_SQL),
+    (ingest.chunk_day_ranges, ingest.CHUNK_DAY_RANGES_SQL),
+    (ingest.chunk_month_ranges, ingest.CHUNK_MONTH_RANGES_SQL),
+    (ingest.resume_backfill_feed_b, ingest.RESUME_BACKFILL_FEED_B_SQL),
+    (ingest.build_requests, ingest.BUILD_REQUESTS_SQL),
 ]
 
 
