@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.operators.joins import join_dimension
+
 DAY = 86400
 WEEK = 7 * DAY
 # Re-fetch window before the stored mark (five days) and the first day of any backfill.
@@ -114,7 +116,7 @@ def feed_a_params(chunks: DataFrame, coords: DataFrame) -> DataFrame:
     """Feed A request parameters: coordinates as decimal text, hourly type, epoch range.
     Chunks of unresolved locations are omitted."""
     resolved = coords.where(F.col("resolved")).select("location_id", "lat", "lon")
-    return chunks.join(resolved, "location_id", "inner").select(
+    return join_dimension(chunks, resolved, ["location_id"]).select(
         F.lit("feed_a").alias("feed"),
         "location_id",
         "chunk_no",
@@ -130,7 +132,7 @@ def feed_a_params(chunks: DataFrame, coords: DataFrame) -> DataFrame:
 
 def feed_b_params(chunks: DataFrame, locations: DataFrame) -> DataFrame:
     """Feed B request parameters: the postal code as stored and the chunk's dates."""
-    return chunks.join(locations.select("location_id", "postal_code"), "location_id", "inner").select(
+    return join_dimension(chunks, locations.select("location_id", "postal_code"), ["location_id"]).select(
         F.lit("feed_b").alias("feed"),
         "location_id",
         "chunk_no",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stratus.functions import epoch_date, is_extreme, label_date, month_start
 from stratus.functions.blend import EXTREME_GUST_MPH, FREEZING_F
 from stratus.operators.dedup import latest_per_key
+from stratus.operators.joins import join_dimension
 from stratus.operators.series import BUCKET, DAY, HALO, carry_forward, neighbour_times, with_halo
 
 HOUR = 3600
@@ -258,8 +259,8 @@ def outlier_readings(silver_b: DataFrame, threshold: float = 5.0) -> DataFrame:
 def local_time_labels(silver_b: DataFrame, locations: DataFrame) -> DataFrame:
     """Each feed B hour labelled in its location's own zone (session must be UTC)."""
     local = F.from_utc_timestamp(F.timestamp_seconds(F.col("time_unix")), F.col("tz_name"))
-    return silver_b.select("location_id", "time_unix").join(
-        locations.select("location_id", "tz_name"), "location_id", "inner"
+    return join_dimension(
+        silver_b.select("location_id", "time_unix"), locations.select("location_id", "tz_name"), ["location_id"]
     ).select(
         "location_id", "time_unix", "tz_name",
         F.date_format(local, "yyyy-MM-dd HH").alias("local_date_hour"),
