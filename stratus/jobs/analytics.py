@@ -269,3 +269,20 @@ SELECT location_id, count(*) AS n_hours, avg(y - x) AS mean_diff, avg(abs(y - x)
   max(abs(y - x)) AS max_abs_diff
 FROM p GROUP BY 1
 """
+
+
+def feed_disagreement_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and condition, how far the two feeds disagree on temperature and wind."""
+    return A.feed_disagreement_by_condition(_silver_a(spark, data_dir), _silver_b(spark, data_dir))
+
+
+FEED_DISAGREEMENT_BY_CONDITION_SQL = f"""
+WITH sa AS ({q.SILVER_A}), sb AS ({q.SILVER_B}),
+p AS (SELECT b.location_id, b.condition_text, abs(b.temp_f - a.main_temp) AS dt, abs(b.wind_mph - a.wind_speed) AS dw
+      FROM sa a JOIN sb b ON a.location_id = b.location_id AND a.time_unix = b.time_unix)
+SELECT location_id, condition_text, count(*) AS n_hours,
+  avg(dt) FILTER (WHERE NOT isnan(dt)) AS mean_abs_temp_diff,
+  avg(dw) FILTER (WHERE NOT isnan(dw)) AS mean_abs_wind_diff,
+  max(dt) FILTER (WHERE NOT isnan(dt)) AS max_abs_temp_diff
+FROM p GROUP BY 1, 2
+"""

@@ -161,3 +161,25 @@ g AS (SELECT norm_postal_code, norm_country, min(location_id) AS canonical_locat
 SELECT n.location_id, n.norm_postal_code, n.norm_country, g.canonical_location_id, g.group_size
 FROM n JOIN g USING (norm_postal_code, norm_country)
 """
+
+
+def stale_locations(spark: SparkSession, data_dir: str, as_of: str = "2025-03-12 00:00:00") -> DataFrame:
+    """Locations whose latest stored hour in a feed lags the run time by more than the
+    five-day re-fetch window."""
+    from stratus.operators.ranges import ts_literal
+
+    start(spark)
+    return Q.stale_locations(locations(spark, data_dir), bronze_a(spark, data_dir), bronze_b(spark, data_dir),
+                             ts_literal(as_of))
+
+
+STALE_LOCATIONS_SQL = """
+WITH marks AS (
+  SELECT 'feed_a' AS feed, location_id, max(dt) AS m FROM obs_feed_a GROUP BY 2
+  UNION ALL SELECT 'feed_b', location_id, max(time_epoch) FROM obs_feed_b GROUP BY 2),
+f AS (SELECT l.location_id, f.feed FROM locations l, (VALUES ('feed_a'), ('feed_b')) f(feed))
+SELECT f.feed, f.location_id, make_timestamp(m.m * 1000000) AS mark_ts,
+  CAST(trunc((1741737600 - m.m) / 3600) AS BIGINT) AS lag_hours,
+  coalesce(1741737600 - m.m > 432000, true) AS stale
+FROM f LEFT JOIN marks m USING (feed, location_id)
+"""

@@ -295,3 +295,19 @@ def feed_temperature_bias(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame
         F.avg(F.abs(d)).alias("mean_abs_diff"),
         F.max(F.abs(d)).alias("max_abs_diff"),
     )
+
+
+def feed_disagreement_by_condition(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame:
+    """Per location and feed B condition text, over hours both feeds report: how far the
+    providers disagree on temperature (F) and wind speed (mph), to spot conditions where
+    one provider is unreliable."""
+    a = silver_a.select(*KEY, "main_temp", "wind_speed")
+    b = silver_b.select(*KEY, "condition_text", "temp_f", "wind_mph")
+    dt_ = F.abs(F.col("temp_f") - F.col("main_temp"))
+    dw = F.abs(F.col("wind_mph") - F.col("wind_speed"))
+    return a.join(b, KEY, "inner").groupBy("location_id", "condition_text").agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.avg(F.when(is_real(dt_), dt_)).alias("mean_abs_temp_diff"),
+        F.avg(F.when(is_real(dw), dw)).alias("mean_abs_wind_diff"),
+        F.max(F.when(is_real(dt_), dt_)).alias("max_abs_temp_diff"),
+    )

@@ -159,3 +159,19 @@ def duplicate_locations(locations: DataFrame) -> DataFrame:
     return norm.join(groups, ["norm_postal_code", "norm_country"], "inner").select(
         "location_id", "norm_postal_code", "norm_country", "canonical_location_id", "group_size"
     )
+
+
+def stale_locations(locations: DataFrame, bronze_a: DataFrame, bronze_b: DataFrame, as_of, window_seconds: int = 5 * 86400) -> DataFrame:
+    """Per location and feed: hours between the latest stored hour and the run time, and
+    whether that lag exceeds the re-fetch window (so an increment would leave a gap that
+    needs a backfill).  Locations with nothing stored in a feed are stale."""
+    marks = high_watermark(bronze_a, bronze_b)
+    feeds = locations.select(
+        "location_id", F.explode(F.array(F.lit(FEED_A[0]), F.lit(FEED_B[0]))).alias("feed")
+    )
+    lag = F.unix_seconds(as_of) - F.col("mark_epoch")
+    return feeds.join(marks, ["feed", "location_id"], "left").select(
+        "feed", "location_id", "mark_ts",
+        (lag / HOUR).cast("bigint").alias("lag_hours"),
+        F.coalesce(lag > window_seconds, F.lit(True)).alias("stale"),
+    )

@@ -30,6 +30,8 @@ CASES = [
     (an.local_time_labels, an.LOCAL_TIME_LABELS_SQL),
     (an.preview_earliest_hours, an.PREVIEW_EARLIEST_HOURS_SQL),
     (an.feed_temperature_bias, an.FEED_TEMPERATURE_BIAS_SQL),
+    (an.feed_disagreement_by_condition, an.FEED_DISAGREEMENT_BY_CONDITION_SQL),
+    (qa.stale_locations, qa.STALE_LOCATIONS_SQL),
 ]
 
 
