@@ -6,9 +6,9 @@ bucket of one series, and stitch buckets together in one of two ways:
 
 * **halo** -- rows near a bucket edge are copied into the neighbouring bucket as context,
   for windows bounded in time (trailing sums, short look-ahead);
-* **bucket summaries** -- one row per ``(key, bucket)`` carries the first/last value of the
-  bucket to its neighbours, for scans that may reach arbitrarily far (next stored hour,
-  last episode start).  A summary has one row per bucket, so its own per-key window is
+* **bucket summaries** -- one row per ``(key, bucket)`` carries the bucket's first/last
+  time or row count to its neighbours, for scans that may reach arbitrarily far (next
+  stored hour, position in the series).  A summary has one row per bucket, so its own per-key window is
   bounded by the time span, not by the row count.
 """
 
@@ -85,31 +85,26 @@ def neighbour_times(
     )
 
 
-def carry_forward(
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    value: Column,
-    out_col: str,
-    bucket_seconds: int = MONTH,
+def series_row_number(
+    df: DataFrame, keys: Sequence[str], time_col: str, out_col: str = "series_rn", bucket_seconds: int = MONTH
 ) -> DataFrame:
-    """Add ``out_col``: the latest non-null ``value`` at or before each row's time, per key."""
+    """Add the 1-based position of each row in its key's time order.
+
+    Positions are counted within (key, bucket) and offset by the row counts of the key's
+    earlier buckets (a running sum over one summary row per bucket).
+    """
     t = F.col(time_col)
-    keyed = df.withColumns({BUCKET: F.floor(t / F.lit(bucket_seconds)), "_v": value})
-    w = (
-        Window.partitionBy(*keys, BUCKET)
-        .orderBy(time_col)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = keyed.withColumn("_lv", F.last("_v", ignorenulls=True).over(w))
+    keyed = df.withColumn(BUCKET, F.floor(t / F.lit(bucket_seconds)))
+    w = Window.partitionBy(*keys, BUCKET).orderBy(time_col)
+    local = keyed.withColumn("_lrn", F.row_number().over(w))
     ws = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
+    offsets = (
         keyed.groupBy(*keys, BUCKET)
-        .agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), t)).alias("_bl"))
-        .select(*keys, BUCKET, F.last("_bl", ignorenulls=True).over(ws).alias("_in"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(*keys, BUCKET, F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_off"))
     )
     return (
-        local.join(summary, [*keys, BUCKET], "inner")
-        .withColumn(out_col, F.coalesce("_lv", "_in"))
-        .drop("_v", "_lv", "_in", BUCKET)
+        local.join(offsets, [*keys, BUCKET], "inner")
+        .withColumn(out_col, F.col("_lrn") + F.col("_off"))
+        .drop("_lrn", "_off", BUCKET)
     )

@@ -14,7 +14,7 @@ from stratus.functions import epoch_date, is_extreme, label_date, month_start
 from stratus.functions.blend import EXTREME_GUST_MPH, FREEZING_F
 from stratus.operators.dedup import latest_per_key
 from stratus.operators.joins import join_dimension
-from stratus.operators.series import BUCKET, DAY, HALO, carry_forward, neighbour_times, with_halo
+from stratus.operators.series import BUCKET, DAY, HALO, series_row_number, with_halo
 
 HOUR = 3600
 KEY = ["location_id", "time_unix"]
@@ -215,25 +215,27 @@ def fill_short_gaps(silver_b: DataFrame, max_missing: int = 3) -> DataFrame:
 
 
 def storm_episodes(silver_b: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive wet hours per location, with duration, totals, peak gust."""
+    """Maximal runs of consecutive wet hours per location, with duration, totals, peak gust.
+
+    Within a run ``time_unix - 3600 * position`` is constant (positions counted over the
+    location's wet hours in time order), so each run is one group of an aggregation.
+    """
     wet = silver_b.where((F.col("precip_in") > 0) | (F.col("snow_cm") > 0)).select(
         "location_id", "time_unix", "precip_in", "snow_cm", "gust_mph"
     )
-    linked = neighbour_times(wet, ["location_id"], "time_unix")
-    starts = linked.withColumn(
-        "_start",
-        F.when(
-            F.col("prev_time").isNull() | (F.col("time_unix") - F.col("prev_time") != HOUR),
-            F.col("time_unix"),
-        ),
-    )
-    tagged = carry_forward(starts, ["location_id"], "time_unix", F.col("_start"), "start_epoch")
-    return tagged.groupBy("location_id", "start_epoch").agg(
-        F.max("time_unix").alias("end_epoch"),
-        F.count(F.lit(1)).alias("hours"),
-        F.sum("precip_in").alias("total_precip_in"),
-        F.sum("snow_cm").alias("total_snow_cm"),
-        F.max("gust_mph").alias("max_gust_mph"),
+    ranked = series_row_number(wet, ["location_id"], "time_unix", "_pos")
+    return (
+        ranked.withColumn("_run", F.col("time_unix") - F.lit(HOUR) * F.col("_pos"))
+        .groupBy("location_id", "_run")
+        .agg(
+            F.min("time_unix").alias("start_epoch"),
+            F.max("time_unix").alias("end_epoch"),
+            F.count(F.lit(1)).alias("hours"),
+            F.sum("precip_in").alias("total_precip_in"),
+            F.sum("snow_cm").alias("total_snow_cm"),
+            F.max("gust_mph").alias("max_gust_mph"),
+        )
+        .drop("_run")
     )
 
 
