@@ -59,3 +59,8 @@ def date_hour_timestamp(label: Column) -> Column:
 def month_start(d: Column) -> Column:
     """First day of the month of a date."""
     return F.trunc(d, "month")
+
+
+def shift_and_clamp(value: Column, step: Column, limit: Column) -> Column:
+    """``value + step``, capped at ``limit`` (chunk ends that must not pass the range end)."""
+    return F.least(value + step, limit)

@@ -37,8 +37,9 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 
 def publish(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace lake table ``name`` with ``df`` and return the table as written."""
+    """Replace lake table ``name`` with ``df`` (rows ordered by location within each file)
+    and return the table as written."""
     spark = df.sparkSession
     path = table_path(spark, name)
-    overwrite_path(df, path, partition_by)
+    overwrite_path(df, path, partition_by, sort_by=["location_id"] if "location_id" in df.columns else ())
     return spark.read.parquet(path)

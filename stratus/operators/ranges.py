@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions.timefmt import shift_and_clamp
 from stratus.operators.joins import join_dimension
 
 DAY = 86400
@@ -65,7 +66,7 @@ def chunk_week_ranges(ranges: DataFrame, chunk_seconds: int = WEEK) -> DataFrame
             "location_id",
             F.col("chunk_no").cast("int"),
             (F.col("_s") + F.col("chunk_no") * F.lit(chunk_seconds)).alias("start_epoch"),
-            F.least(F.col("_s") + (F.col("chunk_no") + 1) * F.lit(chunk_seconds), F.col("_e")).alias("end_epoch"),
+            shift_and_clamp(F.col("_s"), (F.col("chunk_no") + 1) * F.lit(chunk_seconds), F.col("_e")).alias("end_epoch"),
         )
     )
 

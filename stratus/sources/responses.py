@@ -18,6 +18,13 @@ from stratus.schemas import (
     FEED_B_BODY,
     GEOCODE_BODY,
 )
+from stratus.operators.nested import (
+    expand_with_prefix,
+    explode_records,
+    extract_fields,
+    first_element,
+    flatten_structs,
+)
 from stratus.sources.tables import conform
 
 FEED_A = "feed_a"
@@ -82,35 +89,31 @@ def loadable(landed: DataFrame, feed: str) -> DataFrame:
     )
 
 
+# Feed A weather fields kept from the first entry of the record's weather list.
+WEATHER_FIELDS = ["id", "main", "description", "icon"]
+# Columns of a parsed feed A record and their types.
+FEED_A_PARSED = [
+    ("dt", "bigint"), ("main_temp", "double"), ("main_feels_like", "double"), ("main_pressure", "bigint"),
+    ("main_humidity", "bigint"), ("main_temp_min", "double"), ("main_temp_max", "double"),
+    ("wind_speed", "double"), ("wind_deg", "bigint"), ("wind_gust", "double"), ("clouds_all", "bigint"),
+    ("weather_id", "bigint"), ("weather_main", "string"), ("weather_description", "string"),
+    ("weather_icon", "string"), ("rain_1h", "double"), ("snow_1h", "double"),
+]
+
+
 def parse_feed_a(landed: DataFrame) -> DataFrame:
     """One typed row per hourly record of accepted feed A responses.
 
-    Nested objects flatten with '_'; ``weather_*`` come from the first weather entry
-    (null when the list is empty or absent); optional rain and snow amounts are kept.
+    Records are exploded from ``list``, nested objects flattened with '_' (``main.temp``
+    to ``main_temp``, ``rain.1h`` to ``rain_1h``), and ``weather_*`` taken from the first
+    weather entry (null when the list is empty or absent; the row is kept).
     """
-    ok = loadable(landed, FEED_A)
-    rec = ok.select(*LANDED_META, F.explode(F.from_json("body", FEED_A_BODY)["list"]).alias("r"))
-    r = F.col("r")
-    w = F.try_element_at(r["weather"], F.lit(1))
-    return rec.select(
-        *LANDED_META,
-        r["dt"].cast("bigint").alias("dt"),
-        r["main"]["temp"].alias("main_temp"),
-        r["main"]["feels_like"].alias("main_feels_like"),
-        r["main"]["pressure"].cast("bigint").alias("main_pressure"),
-        r["main"]["humidity"].cast("bigint").alias("main_humidity"),
-        r["main"]["temp_min"].alias("main_temp_min"),
-        r["main"]["temp_max"].alias("main_temp_max"),
-        r["wind"]["speed"].alias("wind_speed"),
-        r["wind"]["deg"].cast("bigint").alias("wind_deg"),
-        r["wind"]["gust"].alias("wind_gust"),
-        r["clouds"]["all"].cast("bigint").alias("clouds_all"),
-        w["id"].cast("bigint").alias("weather_id"),
-        w["main"].alias("weather_main"),
-        w["description"].alias("weather_description"),
-        w["icon"].alias("weather_icon"),
-        r["rain"]["1h"].alias("rain_1h"),
-        r["snow"]["1h"].alias("snow_1h"),
+    ok = loadable(landed, FEED_A).select(*LANDED_META, F.from_json("body", FEED_A_BODY)["list"].alias("list"))
+    records = explode_records(ok, "list", LANDED_META).select(*LANDED_META, "r.*")
+    with_weather = records.withColumn("weather", first_element(F.col("weather")))
+    flat = flatten_structs(expand_with_prefix(with_weather, "weather", "weather_", WEATHER_FIELDS))
+    return flat.select(
+        *LANDED_META, *[F.col(f"`{n}`").cast(t).alias(n) for n, t in FEED_A_PARSED]
     )
 
 
@@ -118,25 +121,23 @@ def parse_feed_b(landed: DataFrame) -> DataFrame:
     """One typed row per ``forecast.forecastday[].hour[]`` element of accepted feed B
     responses, with the condition fields extracted and the hour's local time text and
     day date kept."""
-    ok = loadable(landed, FEED_B)
-    days = ok.select(
-        *LANDED_META, F.explode(F.from_json("body", FEED_B_BODY)["forecast"]["forecastday"]).alias("d")
+    ok = loadable(landed, FEED_B).select(
+        *LANDED_META, F.from_json("body", FEED_B_BODY)["forecast"]["forecastday"].alias("days")
+    )
+    days = explode_records(ok, "days", LANDED_META, "d").select(
+        *LANDED_META, F.col("d.date").alias("day_date"), F.col("d.hour").alias("hours")
+    )
+    hours = explode_records(days, "hours", [*LANDED_META, "day_date"], "h").select(
+        *LANDED_META, "day_date", "h.*"
+    )
+    flat = extract_fields(
+        hours, "condition", {"condition_text": "text", "condition_icon": "icon", "condition_code": "code"}
+    )
+    measures = [(n, t) for n, t in BRONZE_B_COLUMNS if n not in ("location_id", "ingest_seq")]
+    return flat.select(
+        *LANDED_META, *[F.col(f"`{n}`").cast(t).alias(n) for n, t in measures],
+        F.col("time"), F.col("day_date"),
     )
-    hours = days.select(*LANDED_META, F.col("d.date").alias("day_date"), F.explode("d.hour").alias("h"))
-    h = F.col("h")
-    cols = []
-    for name, typ in BRONZE_B_COLUMNS:
-        if name in ("location_id", "ingest_seq"):
-            continue
-        if name == "condition_text":
-            cols.append(h["condition"]["text"].alias(name))
-        elif name == "condition_icon":
-            cols.append(h["condition"]["icon"].alias(name))
-        elif name == "condition_code":
-            cols.append(h["condition"]["code"].cast("bigint").alias(name))
-        else:
-            cols.append(h[name].cast(typ).alias(name))
-    return hours.select(*LANDED_META, *cols, h["time"].alias("time"), "day_date")
 
 
 def bronze_rows_a(landed: DataFrame, floor: int | None = None) -> DataFrame:

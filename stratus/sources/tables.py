@@ -61,8 +61,12 @@ def overwrite_path(
     path: str,
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
+    sort_by: Sequence[str] = (),
 ) -> None:
-    """Replace the whole table at ``path``."""
+    """Replace the whole table at ``path``; ``sort_by`` orders rows within each file
+    (tight min/max statistics for later filters; free when the rows arrive sorted)."""
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -93,6 +97,12 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def query_temp_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Expose ``df`` to SQL as temporary view ``name`` and run ``sql`` over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)
+
+
 def overwrite_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> None:
     """Create or replace catalog table ``name`` (optionally stored at ``path``)."""
     w = df.write.mode("overwrite").format(fmt)
