@@ -134,6 +134,25 @@ def read_csv(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     )
 
 
+def merge_partitions(batch: DataFrame, path: str, partition_col: str, combine, schema) -> None:
+    """Merge ``batch`` into the partitioned table at ``path``: the partitions the batch
+    touches are read (partition pruning through a semi-join), unioned with the batch,
+    reduced by ``combine`` and rewritten (dynamic partition overwrite).  The merged rows
+    are checkpointed first, so the rewrite never reads the files it replaces.  With an
+    idempotent ``combine`` (latest wins, max, min) replaying a batch changes nothing.
+    """
+    from stratus.session import cut_lineage
+
+    spark = batch.sparkSession
+    if path_exists(spark, path):
+        stored = read_partitioned(spark, path, schema).select(*batch.columns)
+        touched = batch.select(partition_col).distinct()
+        merged = combine(stored.join(touched, partition_col, "left_semi").unionByName(batch))
+    else:
+        merged = combine(batch)
+    replace_partitions(cut_lineage(merged), path, [partition_col])
+
+
 def upsert_partitions(
     batch: DataFrame,
     path: str,
@@ -142,21 +161,10 @@ def upsert_partitions(
     partition_col: str,
 ) -> None:
     """Upsert ``batch`` into the partitioned table at ``path``: per key, the first row in
-    ``order_by`` among stored and new rows wins.  Only partitions the batch touches are
-    read and rewritten (dynamic partition overwrite); the merged rows are checkpointed
-    first, so the rewrite never reads the files it replaces.  Replaying a batch is a no-op.
-    """
+    ``order_by`` among stored and new rows wins; only touched partitions are rewritten."""
     from stratus.operators.dedup import latest_per_key
-    from stratus.session import cut_lineage
 
-    spark = batch.sparkSession
-    fresh = latest_per_key(batch, keys, order_by)
-    if path_exists(spark, path):
-        stored = spark.read.schema(fresh.schema).parquet(path).select(*fresh.columns)
-        touched = fresh.select(partition_col).distinct()
-        merged = latest_per_key(
-            stored.join(touched, partition_col, "left_semi").unionByName(fresh), keys, order_by
-        )
-    else:
-        merged = fresh
-    replace_partitions(cut_lineage(merged), path, [partition_col])
+    def latest(df: DataFrame) -> DataFrame:
+        return latest_per_key(df, keys, order_by)
+
+    merge_partitions(latest(batch), path, partition_col, latest, batch.schema)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs: landed responses to bronze, alerts, running aggregates and
 silver upserts.  All sinks are exactly-once: file sinks keep their own commit log, and
-``foreachBatch`` sinks overwrite one folder per micro-batch id, so a replayed batch
-rewrites the same folder instead of adding rows.
+``foreachBatch`` sinks merge each micro-batch into date-partitioned tables with idempotent
+merges (latest load wins, max, min), so a replayed batch changes nothing.
 """
