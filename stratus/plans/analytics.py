@@ -87,9 +87,12 @@ def monthly_climate_rollup(joined: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_temp_quantiles(joined: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of Temp per location and month
-    (mergeable quantile sketches; rank error about 1/accuracy)."""
+def approx_monthly_temp_quantiles(joined: DataFrame, accuracy: int = 200) -> DataFrame:
+    """Approximate median and 90th percentile of Temp per location and month.
+
+    Mergeable quantile sketches with a rank error of at most n / accuracy (0.5% of the
+    group at the default), small enough per group for millions of location-months.
+    """
     q = F.percentile_approx("Temp", [0.5, 0.9], accuracy)
     return (
         joined.withColumn("month", month_start(label_date(F.col("Date_Hour"))))
