@@ -126,8 +126,11 @@ def reconcile_complete(silver_a: DataFrame, silver_b: DataFrame, keep_time: bool
     return out if keep_time else out.drop("time_unix")
 
 
-def blend_all_measures(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame:
-    """Every hour seen by either feed, all six measures blended, labels from the merged key."""
+def blend_all_measures(silver_a: DataFrame, silver_b: DataFrame, circular: bool = False) -> DataFrame:
+    """Every hour seen by either feed, all six measures blended, labels from the merged key.
+
+    Wind_Degree is the arithmetic mean of the bearings, or with ``circular`` the direction
+    of their summed unit vectors."""
     a = silver_a.select(*KEY, "main_temp", "main_feels_like", "main_pressure", "wind_speed", "wind_deg", "main_humidity")
     b = silver_b.select(
         *KEY, "temp_f", "feelslike_f", "pressure_in", "wind_mph", "wind_degree", "humidity",
@@ -145,7 +148,7 @@ def blend_all_measures(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame:
         blend(F.col("main_feels_like"), F.col("feelslike_f")).alias("Feels_Like"),
         blend(F.col("main_pressure"), F.col("pressure_in")).alias("Pressure"),
         blend(F.col("wind_speed"), F.col("wind_mph")).alias("Wind_Speed"),
-        blend(F.col("wind_deg"), F.col("wind_degree")).alias("Wind_Degree"),
+        (blend_bearing if circular else blend)(F.col("wind_deg"), F.col("wind_degree")).alias("Wind_Degree"),
         blend(F.col("main_humidity"), F.col("humidity")).alias("Humidity"),
     )
 

@@ -90,3 +90,13 @@ def test_circular_examples(spark):
     assert out[3] is None
     assert abs(out[4] - 90) < 1e-9
     assert abs(out[5] - 315) < 1e-9
+
+
+def test_full_reconciliation_can_blend_bearings_as_directions(spark, medium_dir):
+    from stratus.plans import silver as S
+
+    a = S.silver_feed_a(spark.read.parquet(f"{medium_dir}/obs_feed_a.parquet"))
+    b = S.silver_feed_b(spark.read.parquet(f"{medium_dir}/obs_feed_b.parquet"))
+    full = {(r[0], r[1]): r[19] for r in spark_rows(S.blend_all_measures(a, b, circular=True))}
+    direction = {(r[0], r[1]): r[2] for r in spark_rows(S.blend_wind_direction(a, b))}
+    assert full == direction
