@@ -3,6 +3,8 @@ the reporting extract."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +36,25 @@ def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver A, silver B, the joined table and the four gold tables from bronze,
     each replaced whole and read back by the next layer; returns rows written per table."""
     start(spark)
-    written = {}
-    sa = publish(S.silver_feed_a(bronze_a(spark, data_dir)), "silver_feed_a")
-    sb = publish(S.silver_feed_b(bronze_b(spark, data_dir)), "silver_feed_b")
-    joined = publish(S.reconcile_complete(sa, sb), "silver_joined")
-    written.update({"silver_feed_a": sa, "silver_feed_b": sb, "silver_joined": joined})
-    for name, build in GOLD_TABLES.items():
-        written[name] = publish(build(joined), name)
+    silvers = _publish_all(
+        {"silver_feed_a": S.silver_feed_a(bronze_a(spark, data_dir)),
+         "silver_feed_b": S.silver_feed_b(bronze_b(spark, data_dir))}
+    )
+    joined = publish(S.reconcile_complete(silvers["silver_feed_a"], silvers["silver_feed_b"]), "silver_joined")
+    golds = _publish_all({name: build(joined) for name, build in GOLD_TABLES.items()})
+    written = {**silvers, "silver_joined": joined, **golds}
     counts = [(name, df.count()) for name, df in written.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _publish_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish independent tables concurrently (one Spark job per thread), so small
+    tables do not leave the cluster idle while they are written one after another."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(publish, df, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 REFRESH_ALL_LAYERS_SQL = q.with_silver("""
 SELECT 'silver_feed_a' AS table_name, count(*) AS row_count FROM silver_a
 UNION ALL SELECT 'silver_feed_b', count(*) FROM silver_b

@@ -23,7 +23,6 @@ from stratus.functions import (
     round_measure,
 )
 from stratus.operators.dedup import latest_per_key
-from stratus.operators.profile import complete_rows
 
 KEY = ["location_id", "time_unix"]
 
@@ -41,6 +40,8 @@ FEED_B_DROPPED = [
     "windchill_c", "heatindex_c", "dewpoint_c", "vis_km", "gust_kph",
 ]
 
+LABELS = ["Date_Hour", "Date", "Hour"]
+
 SILVER_B_COLUMNS = [
     "location_id", "time_unix", "temp_f", "condition_text", "condition_code", "wind_mph",
     "wind_degree", "wind_dir", "pressure_in", "precip_in", "snow_cm", "humidity", "cloud",
@@ -110,10 +111,13 @@ def reconcile_complete(silver_a: DataFrame, silver_b: DataFrame, keep_time: bool
     equi-join on (location_id, time_unix); Temp, Feels_Like and Pressure are the means of
     the two feeds' readings, and feed B's other measures are kept.
     """
-    a = complete_rows(silver_a).select(
-        *KEY, "main_temp", "main_feels_like", "main_pressure"
+    a = silver_a.na.drop(how="any").select(*KEY, "main_temp", "main_feels_like", "main_pressure")
+    # The labels derive from time_unix, so they are present whenever the hour is; testing
+    # the stored columns alone avoids formatting every label twice.
+    stored_b = [c for c in silver_b.columns if c not in LABELS]
+    b = silver_b.na.drop(how="any", subset=stored_b).select(
+        *KEY, "temp_f", "feelslike_f", "pressure_in", *JOINED_FROM_B
     )
-    b = complete_rows(silver_b).select(*KEY, "temp_f", "feelslike_f", "pressure_in", *JOINED_FROM_B)
     j = a.join(b, KEY, "inner")
     out = j.select(
         "location_id",
