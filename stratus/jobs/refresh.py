@@ -14,7 +14,7 @@ from stratus.jobs._io import bronze_a, bronze_b, publish, start, table_path
 from stratus.jobs.gold import DAILY_SQL
 from stratus.plans import gold as G
 from stratus.plans import silver as S
-from stratus.session import run_path
+from stratus.session import cut_lineage, run_path
 from stratus.sources.tables import (
     export_csv,
     overwrite_path,
@@ -72,14 +72,6 @@ def _latest_load(bronze: DataFrame) -> int:
     return bronze.agg(F.max("ingest_seq")).first()[0]
 
 
-SILVER_A_STORED_DDL = (
-    "location_id bigint, time_unix bigint, main_temp double, main_feels_like double, main_pressure double, "
-    "main_humidity bigint, main_temp_min double, main_temp_max double, wind_speed double, wind_deg bigint, "
-    "clouds_all bigint, weather_id bigint, weather_main string, weather_description string, "
-    "ingest_seq bigint, obs_date date"
-)
-
-
 def upsert_silver_a(batch_bronze: DataFrame, table_dir: str) -> None:
     """Upsert a bronze A batch into silver A, partitioned by observation date."""
     rows = S.silver_feed_a(batch_bronze, keep_ingest_seq=True).withColumn(
@@ -105,7 +97,7 @@ def merge_silver_feed_a(
     table_dir = table_dir or run_path(spark, "silver_feed_a")
     upsert_silver_a(bronze.where(F.col("ingest_seq") < cutoff), table_dir)
     upsert_silver_a(bronze.where(F.col("ingest_seq") >= cutoff), table_dir)
-    return read_partitioned(spark, table_dir, SILVER_A_STORED_DDL).select(*S.SILVER_A_COLUMNS, "ingest_seq")
+    return read_partitioned(spark, table_dir, S.SILVER_A_STORED_DDL).select(*S.SILVER_A_COLUMNS, "ingest_seq")
 
 
 MERGE_SILVER_FEED_A_SQL = f"SELECT * FROM ({q.SILVER_A})"
@@ -121,9 +113,7 @@ def merge_silver_feed_b(
     table_dir = table_dir or run_path(spark, "silver_feed_b")
     upsert_silver_b(bronze.where(F.col("ingest_seq") < cutoff), table_dir)
     upsert_silver_b(bronze.where(F.col("ingest_seq") >= cutoff), table_dir)
-    from stratus.jobs.streams import SILVER_B_WITH_SEQ_DDL
-
-    return read_partitioned(spark, table_dir, SILVER_B_WITH_SEQ_DDL).select(*S.SILVER_B_COLUMNS, "ingest_seq")
+    return read_partitioned(spark, table_dir, S.SILVER_B_STORED_DDL).select(*S.SILVER_B_COLUMNS, "ingest_seq")
 
 
 MERGE_SILVER_FEED_B_SQL = f"SELECT * FROM ({q.SILVER_B})"
@@ -150,8 +140,6 @@ def refresh_daily(bronze_a_all: DataFrame, bronze_b_all: DataFrame, new_a: DataF
     Bronze is cut to the touched location-days with a semi-join before the dedup, so the
     work is proportional to the new load, not to the history.
     """
-    from stratus.session import cut_lineage
-
     spark = bronze_a_all.sparkSession
     touched = (
         new_a.select("location_id", epoch_date(F.col("dt")).alias("date"))

@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -33,19 +32,6 @@ def complete_rows(df: DataFrame) -> DataFrame:
     return df.na.drop(how="any")
 
 
-def _float_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-
-
-def no_nan(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Rows with no NaN in the given (default: all floating) columns."""
-    cols = _float_columns(df) if cols is None else cols
-    if not cols:
-        return df
-    cond = reduce(lambda a, b: a & b, [~F.isnan(F.col(c)) | F.col(c).isNull() for c in cols])
-    return df.where(cond)
-
-
 def rows_with_nulls(df: DataFrame) -> DataFrame:
     """Rows with a null in at least one column (NaN is not null)."""
     cond = reduce(lambda a, b: a | b, [F.col(f"`{c}`").isNull() for c in df.columns])

@@ -49,6 +49,21 @@ SILVER_B_COLUMNS = [
     "Date_Hour", "Date", "Hour",
 ]
 
+# Stored silver tables with the winning load stamp (and silver A's date partition).
+SILVER_A_STORED_DDL = (
+    "location_id bigint, time_unix bigint, main_temp double, main_feels_like double, main_pressure double, "
+    "main_humidity bigint, main_temp_min double, main_temp_max double, wind_speed double, wind_deg bigint, "
+    "clouds_all bigint, weather_id bigint, weather_main string, weather_description string, "
+    "ingest_seq bigint, obs_date date"
+)
+SILVER_B_STORED_DDL = (
+    "location_id bigint, time_unix bigint, temp_f double, condition_text string, condition_code bigint, "
+    "wind_mph double, wind_degree bigint, wind_dir string, pressure_in double, precip_in double, "
+    "snow_cm double, humidity bigint, cloud bigint, feelslike_f double, chance_of_rain bigint, "
+    "chance_of_snow bigint, vis_miles double, gust_mph double, uv double, Date_Hour string, Date string, "
+    "Hour string, ingest_seq bigint"
+)
+
 # Feed B measures carried into the reconciled table unchanged.
 JOINED_FROM_B = [
     "condition_text", "condition_code", "wind_dir", "precip_in", "snow_cm", "uv", "gust_mph",

@@ -44,3 +44,14 @@ def test_sql_over_a_temp_view(spark):
     df = spark.createDataFrame([(1, 2.0), (1, 4.0), (2, 1.0)], "location_id bigint, v double")
     out = query_temp_view(df, "readings", "SELECT location_id, avg(v) AS m FROM readings GROUP BY 1")
     assert sorted(spark_rows(out.orderBy(F.col("location_id")))) == [(1, 3.0), (2, 1.0)]
+
+
+def test_catalog_table_round_trip(spark, tmp_path):
+    from stratus.sources.tables import create_namespace, overwrite_table, read_table
+
+    create_namespace(spark, "weather_test")
+    df = spark.createDataFrame([(1, "a"), (2, None)], "location_id bigint, note string")
+    overwrite_table(df, "weather_test.notes", path=str(tmp_path / "notes"))
+    overwrite_table(df.limit(1), "weather_test.notes", path=str(tmp_path / "notes"))
+    assert spark_rows(read_table(spark, "weather_test.notes")) == [(1, "a")]
+    spark.catalog.setCurrentDatabase("default")
