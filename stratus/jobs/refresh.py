@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from stratus.functions import epoch_date
 from stratus.jobs import sqlparts as q
-from stratus.jobs._io import bronze_a, bronze_b, publish, start, table_path
+from stratus.jobs._io import DATABASE, bronze_a, bronze_b, publish, start, table_path
 from stratus.jobs.gold import DAILY_SQL
 from stratus.plans import gold as G
 from stratus.plans import silver as S
 from stratus.session import cut_lineage, run_path
 from stratus.sources.tables import (
+    create_namespace,
     export_csv,
     overwrite_path,
     read_csv,
     read_partitioned,
     replace_partitions,
+    save_bucketed,
     upsert_partitions,
 )
 
@@ -190,3 +192,36 @@ def export_gold_extract(spark: SparkSession, data_dir: str, target: str | None =
 
 
 EXPORT_GOLD_EXTRACT_SQL = q.with_silver(DAILY_SQL)
+
+
+# ------------------------------------------------------------------------ bucketed bronze
+
+BRONZE_TABLES = {"feed_a": ("bronze_feed_a_bucketed", "dt"), "feed_b": ("bronze_feed_b_bucketed", "time_epoch")}
+
+
+def bucket_bronze(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """Lay bronze A and B out as catalog tables bucketed on (location_id, hour), both with
+    the same bucket count.  Silver dedup, the reconciliation join and per-hour audits over
+    these tables then run without any shuffle; increments append with
+    ``save_bucketed(..., mode="append")``.  Returns rows written per table."""
+    start(spark)
+    create_namespace(spark, DATABASE)
+    out = []
+    for feed, frame in (("feed_a", bronze_a(spark, data_dir)), ("feed_b", bronze_b(spark, data_dir))):
+        name, epoch = BRONZE_TABLES[feed]
+        table = save_bucketed(frame, f"{DATABASE}.{name}", table_path(spark, name), buckets, ["location_id", epoch])
+        out.append((f"{DATABASE}.{name}", table.count(), buckets))
+    return spark.createDataFrame(out, "table_name string, row_count bigint, buckets int")
+
+
+def reconcile_bucketed(spark: SparkSession) -> DataFrame:
+    """The reconciled hours computed from the bucketed bronze tables (no shuffle)."""
+    a = spark.read.table(f"{DATABASE}.{BRONZE_TABLES['feed_a'][0]}")
+    b = spark.read.table(f"{DATABASE}.{BRONZE_TABLES['feed_b'][0]}")
+    return S.reconcile_complete(S.silver_feed_a(a), S.silver_feed_b(b))
+
+
+BUCKET_BRONZE_SQL = """
+SELECT 'weather.bronze_feed_a_bucketed' AS table_name, count(*) AS row_count, CAST(64 AS INTEGER) AS buckets FROM obs_feed_a
+UNION ALL SELECT 'weather.bronze_feed_b_bucketed', count(*), CAST(64 AS INTEGER) FROM obs_feed_b
+"""

@@ -167,3 +167,27 @@ def upsert_partitions(
         return latest_per_key(df, keys, order_by)
 
     merge_partitions(latest(batch), path, partition_col, latest, batch.schema)
+
+
+def save_bucketed(
+    df: DataFrame,
+    name: str,
+    path: str,
+    buckets: int,
+    by: Sequence[str],
+    mode: str = "overwrite",
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Write catalog table ``name`` (stored at ``path``) hash-bucketed and sorted on
+    ``by``; appends keep the bucketing.  Tables bucketed the same way on their join or
+    grouping keys are read already partitioned, so dedup and joins on those keys need no
+    shuffle.  Requires a persistent catalog to be shared across sessions."""
+    (
+        df.write.mode(mode)
+        .format(fmt)
+        .bucketBy(buckets, *by)
+        .sortBy(*by)
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return df.sparkSession.read.table(name)

@@ -91,3 +91,19 @@ def test_extract_round_trips_exactly(spark, medium_dir):
     back = spark_rows(refresh.export_gold_extract(spark, medium_dir, target=os.path.join(target, "daily")))
     want = spark_rows(gold.gold_daily_aggregates(spark, medium_dir))
     assert sorted(back, key=repr) == sorted(want, key=repr)
+
+
+def test_bucketed_bronze_reconciles_without_shuffle(spark, medium_dir):
+    from stratus.jobs import silver as sv
+
+    counts = {r[0]: r[1] for r in spark_rows(refresh.bucket_bronze(spark, medium_dir, buckets=8))}
+    assert counts["weather.bronze_feed_a_bucketed"] == spark.read.parquet(f"{medium_dir}/obs_feed_a.parquet").count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = refresh.reconcile_bucketed(spark)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "SortMergeJoin" in plan
+        assert_same_rows(spark_rows(joined), spark_rows(sv.silver_joined(spark, medium_dir)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.catalog.setCurrentDatabase("default")
