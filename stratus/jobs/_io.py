@@ -42,4 +42,6 @@ def publish(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataF
     spark = df.sparkSession
     path = table_path(spark, name)
     overwrite_path(df, path, partition_by, sort_by=["location_id"] if "location_id" in df.columns else ())
-    return spark.read.parquet(path)
+    if partition_by:
+        return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -161,7 +161,7 @@ def _stage_batch(spark: SparkSession, data_dir: str, feed: str, archive_dir: str
 def backfill_feed_a(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Load all landed feed A history into bronze A, replacing its rows."""
     start(spark)
-    create_namespace(spark, DATABASE)
+    create_namespace(spark, DATABASE, make_current=False)
     batch = _stage_batch(spark, data_dir, resp.FEED_A, archive_dir)
     return publish(resp.bronze_rows_a(batch, resp.BACKFILL_FLOOR[resp.FEED_A]), "bronze_feed_a")
 
@@ -169,7 +169,7 @@ def backfill_feed_a(spark: SparkSession, data_dir: str, archive_dir: str | None
 def backfill_feed_b(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Load all landed feed B history into bronze B, replacing its rows."""
     start(spark)
-    create_namespace(spark, DATABASE)
+    create_namespace(spark, DATABASE, make_current=False)
     batch = _stage_batch(spark, data_dir, resp.FEED_B, archive_dir)
     return publish(resp.bronze_rows_b(batch, resp.BACKFILL_FLOOR[resp.FEED_B]), "bronze_feed_b")
 

@@ -205,7 +205,7 @@ def bucket_bronze(spark: SparkSession, data_dir: str, buckets: int = 64) -> Data
     these tables then run without any shuffle; increments append with
     ``save_bucketed(..., mode="append")``.  Returns rows written per table."""
     start(spark)
-    create_namespace(spark, DATABASE)
+    create_namespace(spark, DATABASE, make_current=False)
     out = []
     for feed, frame in (("feed_a", bronze_a(spark, data_dir)), ("feed_b", bronze_b(spark, data_dir))):
         name, epoch = BRONZE_TABLES[feed]

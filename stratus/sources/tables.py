@@ -34,11 +34,14 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.table(name)
 
 
-def create_namespace(spark: SparkSession, db: str, location: str | None = None) -> None:
-    """Create a database if absent and make it current."""
+def create_namespace(
+    spark: SparkSession, db: str, location: str | None = None, make_current: bool = True
+) -> None:
+    """Create a database if absent and (by default) make it current."""
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{loc}")
-    spark.catalog.setCurrentDatabase(db)
+    if make_current:
+        spark.catalog.setCurrentDatabase(db)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -106,4 +106,4 @@ def test_bucketed_bronze_reconciles_without_shuffle(spark, medium_dir):
         assert_same_rows(spark_rows(joined), spark_rows(sv.silver_joined(spark, medium_dir)))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    spark.catalog.setCurrentDatabase("default")
+    assert spark.catalog.currentDatabase() == "default"
