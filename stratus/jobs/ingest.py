@@ -158,20 +158,24 @@ def _stage_batch(spark: SparkSession, data_dir: str, feed: str, archive_dir: str
     return batch
 
 
-def backfill_feed_a(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Load all landed feed A history into bronze A, replacing its rows."""
+def backfill_feed_a(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, floor: int = resp.BACKFILL_FLOOR[resp.FEED_A]
+) -> DataFrame:
+    """Load all landed feed A history from epoch ``floor`` on into bronze A, replacing its rows."""
     start(spark)
     create_namespace(spark, DATABASE, make_current=False)
     batch = _stage_batch(spark, data_dir, resp.FEED_A, archive_dir)
-    return publish(resp.bronze_rows_a(batch, resp.BACKFILL_FLOOR[resp.FEED_A]), "bronze_feed_a")
+    return publish(resp.bronze_rows_a(batch, floor), "bronze_feed_a")
 
 
-def backfill_feed_b(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Load all landed feed B history into bronze B, replacing its rows."""
+def backfill_feed_b(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None, floor: int = resp.BACKFILL_FLOOR[resp.FEED_B]
+) -> DataFrame:
+    """Load all landed feed B history from epoch ``floor`` on into bronze B, replacing its rows."""
     start(spark)
     create_namespace(spark, DATABASE, make_current=False)
     batch = _stage_batch(spark, data_dir, resp.FEED_B, archive_dir)
-    return publish(resp.bronze_rows_b(batch, resp.BACKFILL_FLOOR[resp.FEED_B]), "bronze_feed_b")
+    return publish(resp.bronze_rows_b(batch, floor), "bronze_feed_b")
 
 
 def _increment(
