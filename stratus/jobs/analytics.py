@@ -286,3 +286,36 @@ SELECT location_id, condition_text, count(*) AS n_hours,
   max(dt) FILTER (WHERE NOT isnan(dt)) AS max_abs_temp_diff
 FROM p GROUP BY 1, 2
 """
+
+
+def daily_feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and day, the share of hours where the feeds agree within tolerance."""
+    return A.daily_feed_agreement(_silver_a(spark, data_dir), _silver_b(spark, data_dir))
+
+
+DAILY_FEED_AGREEMENT_SQL = f"""
+WITH sa AS ({q.SILVER_A}), sb AS ({q.SILVER_B}),
+p AS (SELECT a.location_id, CAST(make_timestamp(a.time_unix * 1000000) AS DATE) AS date,
+        a.main_temp, b.temp_f, a.wind_speed, b.wind_mph, a.main_pressure, b.pressure_in
+      FROM sa a JOIN sb b ON a.location_id = b.location_id AND a.time_unix = b.time_unix)
+SELECT location_id, date, count(*) AS paired_hours,
+  avg(CASE WHEN NOT isnan(main_temp) AND NOT isnan(temp_f) THEN CAST(abs(main_temp - temp_f) <= 2.0 AS DOUBLE) END)
+    AS temp_agree_share,
+  avg(CASE WHEN NOT isnan(wind_speed) AND NOT isnan(wind_mph) THEN CAST(abs(wind_speed - wind_mph) <= 5.0 AS DOUBLE) END)
+    AS wind_agree_share,
+  avg(CASE WHEN NOT isnan(main_pressure) AND NOT isnan(pressure_in)
+      THEN CAST(abs(main_pressure - pressure_in) <= 0.1 AS DOUBLE) END) AS pressure_agree_share
+FROM p GROUP BY 1, 2
+"""
+
+
+def condition_hours_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per location, month and normalised condition text."""
+    return A.condition_hours_by_month(_silver_b(spark, data_dir))
+
+
+CONDITION_HOURS_BY_MONTH_SQL = f"""
+SELECT location_id, CAST(date_trunc('month', CAST(make_timestamp(time_unix * 1000000) AS DATE)) AS DATE) AS month,
+  lower(trim(condition_text)) AS condition, count(*) AS hours
+FROM ({q.SILVER_B}) GROUP BY 1, 2, 3
+"""

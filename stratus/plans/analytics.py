@@ -316,3 +316,46 @@ def feed_disagreement_by_condition(silver_a: DataFrame, silver_b: DataFrame) ->
         F.avg(F.when(is_real(dw), dw)).alias("mean_abs_wind_diff"),
         F.max(F.when(is_real(dt_), dt_)).alias("max_abs_temp_diff"),
     )
+
+
+# Largest differences at which the two feeds count as agreeing: temperature (F), wind
+# speed (mph) and pressure (inHg).
+AGREEMENT_TOLERANCE = {"temp": 2.0, "wind": 5.0, "pressure": 0.1}
+
+
+def daily_feed_agreement(silver_a: DataFrame, silver_b: DataFrame, tol: dict | None = None) -> DataFrame:
+    """Per location and UTC day, over hours both feeds report: how many hours, and the
+    share of them where the feeds agree within tolerance on temperature, wind speed and
+    pressure (each measure over hours where both readings are real)."""
+    tol = tol or AGREEMENT_TOLERANCE
+    a = silver_a.select(*KEY, "main_temp", "wind_speed", "main_pressure")
+    b = silver_b.select(*KEY, "temp_f", "wind_mph", "pressure_in")
+
+    def share(x, y, t):
+        both = is_real(F.col(x)) & is_real(F.col(y))
+        return F.avg(F.when(both, (F.abs(F.col(x) - F.col(y)) <= t).cast("double")))
+
+    return (
+        a.join(b, KEY, "inner")
+        .withColumn("date", epoch_date(F.col("time_unix")))
+        .groupBy("location_id", "date")
+        .agg(
+            F.count(F.lit(1)).alias("paired_hours"),
+            share("main_temp", "temp_f", tol["temp"]).alias("temp_agree_share"),
+            share("wind_speed", "wind_mph", tol["wind"]).alias("wind_agree_share"),
+            share("main_pressure", "pressure_in", tol["pressure"]).alias("pressure_agree_share"),
+        )
+    )
+
+
+def condition_hours_by_month(silver_b: DataFrame) -> DataFrame:
+    """Hours per location, UTC month and condition text with case and outer blanks
+    ignored, so one condition is not split across spellings."""
+    cond = F.lower(F.trim(F.col("condition_text")))
+    return (
+        silver_b.select(
+            "location_id", F.trunc(epoch_date(F.col("time_unix")), "month").alias("month"), cond.alias("condition")
+        )
+        .groupBy("location_id", "month", "condition")
+        .agg(F.count(F.lit(1)).alias("hours"))
+    )

@@ -34,6 +34,8 @@ CASES = [
     (an.feed_temperature_bias, an.FEED_TEMPERATURE_BIAS_SQL),
     (an.feed_disagreement_by_condition, an.FEED_DISAGREEMENT_BY_CONDITION_SQL),
     (qa.stale_locations, qa.STALE_LOCATIONS_SQL),
+    (an.daily_feed_agreement, an.DAILY_FEED_AGREEMENT_SQL),
+    (an.condition_hours_by_month, an.CONDITION_HOURS_BY_MONTH_SQL),
 ]
 
 
