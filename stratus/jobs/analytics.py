@@ -319,3 +319,18 @@ SELECT location_id, CAST(date_trunc('month', CAST(make_timestamp(time_unix * 100
   lower(trim(condition_text)) AS condition, count(*) AS hours
 FROM ({q.SILVER_B}) GROUP BY 1, 2, 3
 """
+
+
+def seasonal_feed_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and calendar month, the mean temperature difference between the feeds."""
+    return A.seasonal_feed_bias(_silver_a(spark, data_dir), _silver_b(spark, data_dir))
+
+
+SEASONAL_FEED_BIAS_SQL = f"""
+WITH sa AS ({q.SILVER_A}), sb AS ({q.SILVER_B})
+SELECT a.location_id, CAST(month(make_timestamp(a.time_unix * 1000000)) AS INTEGER) AS month, count(*) AS n_hours,
+  avg(b.temp_f - a.main_temp) AS mean_diff
+FROM sa a JOIN sb b ON a.location_id = b.location_id AND a.time_unix = b.time_unix
+WHERE a.main_temp IS NOT NULL AND NOT isnan(a.main_temp) AND b.temp_f IS NOT NULL AND NOT isnan(b.temp_f)
+GROUP BY 1, 2
+"""

@@ -142,6 +142,14 @@ def resume_backfill_feed_b(
     )
 
 
+def gap_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that re-fetch exactly the gaps in each location's stored series."""
+    start(spark)
+    return L.gap_refetch_plan(
+        locations(spark, data_dir), bronze_a(spark, data_dir), bronze_b(spark, data_dir), landed(spark, data_dir)
+    )
+
+
 def landed_bronze_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of the five-day re-fetch: latest stored against latest landed readings."""
     start(spark)

@@ -4,6 +4,7 @@ chunks with ``sequence`` + ``explode`` so any number of locations plan in parall
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,18 +53,21 @@ def lookback_ranges(
     )
 
 
-def chunk_week_ranges(ranges: DataFrame, chunk_seconds: int = WEEK) -> DataFrame:
+def chunk_week_ranges(
+    ranges: DataFrame, chunk_seconds: int = WEEK, keys: Sequence[str] = ("location_id",)
+) -> DataFrame:
     """Cut [range_start, range_end) into chunks of seven days that share end points; the
     last is clipped to the range end; an empty or inverted range gives no chunk."""
+    keys = list(keys)
     s = F.unix_seconds(F.col("range_start"))
     e = F.unix_seconds(F.col("range_end"))
     n = F.ceil((e - s) / F.lit(chunk_seconds)).cast("int")
     return (
-        ranges.select("location_id", s.alias("_s"), e.alias("_e"), n.alias("_n"))
+        ranges.select(*keys, s.alias("_s"), e.alias("_e"), n.alias("_n"))
         .where(F.col("_e") > F.col("_s"))
-        .select("location_id", "_s", "_e", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("chunk_no"))
+        .select(*keys, "_s", "_e", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("chunk_no"))
         .select(
-            "location_id",
+            *keys,
             F.col("chunk_no").cast("int"),
             (F.col("_s") + F.col("chunk_no") * F.lit(chunk_seconds)).alias("start_epoch"),
             shift_and_clamp(F.col("_s"), (F.col("chunk_no") + 1) * F.lit(chunk_seconds), F.col("_e")).alias("end_epoch"),
@@ -71,20 +75,21 @@ def chunk_week_ranges(ranges: DataFrame, chunk_seconds: int = WEEK) -> DataFrame
     )
 
 
-def chunk_day_ranges(ranges: DataFrame, days: int = 30) -> DataFrame:
+def chunk_day_ranges(ranges: DataFrame, days: int = 30, keys: Sequence[str] = ("location_id",)) -> DataFrame:
     """Cut the UTC dates of [range_start, range_end] into disjoint inclusive chunks of
     ``days`` days; equal dates give one one-day chunk, an inverted range none."""
+    keys = list(keys)
     s = F.to_date(F.col("range_start"))
     e = F.to_date(F.col("range_end"))
     return (
-        ranges.select("location_id", s.alias("_s"), e.alias("_e"))
+        ranges.select(*keys, s.alias("_s"), e.alias("_e"))
         .where(F.col("_s") <= F.col("_e"))
         .select(
-            "location_id", "_s", "_e",
+            *keys, "_s", "_e",
             F.explode(F.sequence(F.lit(0), F.floor(F.datediff("_e", "_s") / F.lit(days)).cast("int"))).alias("chunk_no"),
         )
         .select(
-            "location_id",
+            *keys,
             F.col("chunk_no").cast("int"),
             F.date_add("_s", F.col("chunk_no") * days).alias("chunk_start"),
             F.least(F.date_add("_s", F.col("chunk_no") * days + days - 1), F.col("_e")).alias("chunk_end"),
@@ -113,13 +118,14 @@ def chunk_month_ranges(starts: DataFrame, as_of_date: Column) -> DataFrame:
     )
 
 
-def feed_a_params(chunks: DataFrame, coords: DataFrame) -> DataFrame:
+def feed_a_params(chunks: DataFrame, coords: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Feed A request parameters: coordinates as decimal text, hourly type, epoch range.
     Chunks of unresolved locations are omitted."""
     resolved = coords.where(F.col("resolved")).select("location_id", "lat", "lon")
     return join_dimension(chunks, resolved, ["location_id"]).select(
         F.lit("feed_a").alias("feed"),
         "location_id",
+        *keys,
         "chunk_no",
         F.create_map(
             F.lit("lat"), F.col("lat").cast("string"),
@@ -131,11 +137,12 @@ def feed_a_params(chunks: DataFrame, coords: DataFrame) -> DataFrame:
     )
 
 
-def feed_b_params(chunks: DataFrame, locations: DataFrame) -> DataFrame:
+def feed_b_params(chunks: DataFrame, locations: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Feed B request parameters: the postal code as stored and the chunk's dates."""
     return join_dimension(chunks, locations.select("location_id", "postal_code"), ["location_id"]).select(
         F.lit("feed_b").alias("feed"),
         "location_id",
+        *keys,
         "chunk_no",
         F.create_map(
             F.lit("q"), F.col("postal_code"),

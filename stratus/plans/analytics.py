@@ -359,3 +359,13 @@ def condition_hours_by_month(silver_b: DataFrame) -> DataFrame:
         .groupBy("location_id", "month", "condition")
         .agg(F.count(F.lit(1)).alias("hours"))
     )
+
+
+def seasonal_feed_bias(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame:
+    """Per location and calendar month (1-12, all years together): paired hours and the
+    mean temperature difference feed B minus feed A, to see whether bias drifts with the
+    season."""
+    p = paired_temperatures(silver_a, silver_b)
+    return p.groupBy("location_id", F.month(epoch_date(F.col("time_unix"))).alias("month")).agg(
+        F.count(F.lit(1)).alias("n_hours"), F.avg(F.col("y") - F.col("x")).alias("mean_diff")
+    )

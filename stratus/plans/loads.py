@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from stratus.operators import ranges as R
 from stratus.operators.dedup import latest_per_key
-from stratus.plans.quality import high_watermark
+from stratus.plans.quality import high_watermark, missing_hours
 from stratus.sources import responses as resp
 
+HOUR = 3600
+
 
 def lookback(locations: DataFrame, bronze_a: DataFrame, bronze_b: DataFrame, as_of: Column) -> DataFrame:
     """Incremental load ranges per location and feed (five days before the mark to as_of)."""
@@ -102,3 +104,28 @@ def landed_bronze_overlap(landed: DataFrame, bronze_a: DataFrame, bronze_b: Data
         *key, "bronze_value", "landed_value",
         (~F.col("bronze_value").eqNullSafe(F.col("landed_value"))).alias("changed"),
     )
+
+
+def gap_refetch_plan(
+    locations: DataFrame, bronze_a: DataFrame, bronze_b: DataFrame, landed: DataFrame
+) -> DataFrame:
+    """Requests that re-fetch exactly the gaps of each location's stored series: feed A
+    gaps as seven-day epoch chunks ending one hour after the last missing hour, feed B
+    gaps as thirty-day date chunks.  One row per (feed, location, gap, chunk)."""
+    gaps = missing_hours(bronze_a, bronze_b)
+    coords = resp.geocode_locations(locations, landed)
+    a = gaps.where(F.col("feed") == "feed_a").select(
+        "location_id", "gap_start",
+        F.timestamp_seconds("gap_start").alias("range_start"),
+        F.timestamp_seconds(F.col("gap_end") + HOUR).alias("range_end"),
+    )
+    b = gaps.where(F.col("feed") == "feed_b").select(
+        "location_id", "gap_start",
+        F.timestamp_seconds("gap_start").alias("range_start"),
+        F.timestamp_seconds("gap_end").alias("range_end"),
+    )
+    a_chunks = R.chunk_week_ranges(a, keys=["location_id", "gap_start"])
+    b_chunks = R.chunk_day_ranges(b, keys=["location_id", "gap_start"])
+    return R.feed_a_params(a_chunks, coords, keys=["gap_start"]).unionByName(
+        R.feed_b_params(b_chunks, locations, keys=["gap_start"])
+    ).select("feed", "location_id", "gap_start", "chunk_no", "params")

@@ -95,3 +95,30 @@ def test_requests_carry_no_credentials(spark, medium_dir):
         keys = set(params)
         assert keys == ({"lat", "lon", "type", "start", "end"} if feed == "feed_a" else {"q", "dt", "end_dt"})
         assert not any("key" in k.lower() or "appid" in k.lower() for k in keys)
+
+
+def test_gap_plan_covers_exactly_the_gaps(spark, medium_dir):
+    from stratus.jobs import quality
+
+    gaps = spark_rows(quality.missing_hours_report(spark, medium_dir))
+    plan = spark_rows(ingest.gap_refetch_plan(spark, medium_dir))
+    coded = {r[0] for r in spark_rows(ingest.geocode_locations(spark, medium_dir)) if r[5]}
+    by_gap = {}
+    for feed, loc, gap_start, chunk_no, params in plan:
+        by_gap.setdefault((feed, loc, gap_start), []).append((chunk_no, params))
+    for feed, loc, gap_start, gap_end, _ in gaps:
+        chunks = sorted(by_gap.get((feed, loc, gap_start), []), key=lambda c: c[0])
+        if feed == "feed_a":
+            if loc not in coded:
+                assert not chunks
+                continue
+            spans = [(int(p["start"]), int(p["end"])) for _, p in chunks]
+            assert spans[0][0] == gap_start and spans[-1][1] == gap_end + 3600
+            assert all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
+        else:
+            days = [(dt.date.fromisoformat(p["dt"]), dt.date.fromisoformat(p["end_dt"])) for _, p in chunks]
+            first = dt.datetime.fromtimestamp(gap_start, dt.timezone.utc).date()
+            last = dt.datetime.fromtimestamp(gap_end, dt.timezone.utc).date()
+            assert days[0][0] == first and days[-1][1] == last
+            assert all((b[0] - a[1]).days == 1 for a, b in zip(days, days[1:]))
+    assert sum(len(v) for v in by_gap.values()) == len(plan)

@@ -36,6 +36,7 @@ CASES = [
     (qa.stale_locations, qa.STALE_LOCATIONS_SQL),
     (an.daily_feed_agreement, an.DAILY_FEED_AGREEMENT_SQL),
     (an.condition_hours_by_month, an.CONDITION_HOURS_BY_MONTH_SQL),
+    (an.seasonal_feed_bias, an.SEASONAL_FEED_BIAS_SQL),
 ]
 
 
