@@ -1,0 +1,30 @@
+"""Sums and means of decimal-valued measures, computed exactly.
+
+Readings carry at most a few decimals, so each is summed as DECIMAL(18,4) (exact; no
+dependence on the order in which tasks combine partial sums), converted to double once,
+and divided by the count once.  The result is the correctly rounded mean of the readings
+as written, and is the same on every engine and partitioning.  A NaN reading makes the
+result NaN, as with floating-point sums.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+EXACT = "decimal(18,4)"
+
+
+def exact_sum(c: Column, over: WindowSpec | None = None) -> Column:
+    """Sum of a double column (null when all readings are null), as a grouped aggregate
+    or, with ``over``, as a window aggregate."""
+    nan_flag = F.max(F.isnan(c).cast("int"))
+    total = F.sum(F.when(~F.isnan(c), c).cast(EXACT))
+    if over is not None:
+        nan_flag, total = nan_flag.over(over), total.over(over)
+    return F.when(nan_flag == F.lit(1), F.lit(float("nan"))).otherwise(total.cast("double"))
+
+
+def exact_avg(c: Column) -> Column:
+    """Mean of the non-null readings of a double column (null when there are none)."""
+    return F.try_divide(exact_sum(c), F.count(c).cast("double"))

@@ -46,10 +46,10 @@ def temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.temperature_anomaly(reconciled(spark, data_dir))
 
 
-TEMPERATURE_ANOMALY_SQL = q.with_silver("""
+TEMPERATURE_ANOMALY_SQL = q.with_silver(f"""
 SELECT location_id, Date_Hour, Temp, baseline, Temp - baseline AS anomaly,
   CASE WHEN sd <> 0 THEN (Temp - baseline) / sd END AS z
-FROM (SELECT *, avg(Temp) OVER (PARTITION BY location_id, Hour) AS baseline,
+FROM (SELECT *, {q.xavg('Temp', ' OVER (PARTITION BY location_id, Hour)')} AS baseline,
         stddev_pop(Temp) OVER (PARTITION BY location_id, Hour) AS sd FROM joined)
 """)
 
@@ -74,9 +74,9 @@ def monthly_climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.monthly_climate_rollup(reconciled(spark, data_dir))
 
 
-MONTHLY_CLIMATE_ROLLUP_SQL = q.with_silver("""
-SELECT location_id, month, count(*) AS hours, avg(Temp) AS avg_temp, min(Temp) AS min_temp,
-  max(Temp) AS max_temp, sum(precip_in) AS total_precip_in
+MONTHLY_CLIMATE_ROLLUP_SQL = q.with_silver(f"""
+SELECT location_id, month, count(*) AS hours, {q.xavg('Temp')} AS avg_temp, min(Temp) AS min_temp,
+  max(Temp) AS max_temp, {q.xsum('precip_in')} AS total_precip_in
 FROM (SELECT *, CAST(date_trunc('month', CAST(substr(Date_Hour, 1, 10) AS DATE)) AS DATE) AS month FROM joined)
 GROUP BY ROLLUP (location_id, month)
 """)
@@ -164,7 +164,8 @@ def rolling_24h_precip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROLLING_24H_PRECIP_SQL = f"""
 SELECT location_id, time_unix,
-  sum(precip_in) OVER w AS precip_24h, sum(snow_cm) OVER w AS snow_24h, count(*) OVER w AS hours_present
+  {q.xsum('precip_in', ' OVER w')} AS precip_24h, {q.xsum('snow_cm', ' OVER w')} AS snow_24h,
+  count(*) OVER w AS hours_present
 FROM ({q.SILVER_B})
 WINDOW w AS (PARTITION BY location_id ORDER BY time_unix RANGE BETWEEN 82800 PRECEDING AND CURRENT ROW)
 """
@@ -198,7 +199,7 @@ WITH w AS (SELECT location_id, time_unix, precip_in, snow_cm, gust_mph,
 g AS (SELECT *, sum(CASE WHEN prev IS NULL OR time_unix - prev <> 3600 THEN 1 ELSE 0 END)
         OVER (PARTITION BY location_id ORDER BY time_unix) AS grp FROM w)
 SELECT location_id, min(time_unix) AS start_epoch, max(time_unix) AS end_epoch, count(*) AS hours,
-  sum(precip_in) AS total_precip_in, sum(snow_cm) AS total_snow_cm, max(gust_mph) AS max_gust_mph
+  {q.xsum('precip_in')} AS total_precip_in, {q.xsum('snow_cm')} AS total_snow_cm, max(gust_mph) AS max_gust_mph
 FROM g GROUP BY location_id, grp
 """
 
@@ -264,8 +265,8 @@ p AS (SELECT a.location_id, a.main_temp AS x, b.temp_f AS y FROM sa a JOIN sb b
       WHERE a.main_temp IS NOT NULL AND NOT isnan(a.main_temp) AND b.temp_f IS NOT NULL AND NOT isnan(b.temp_f))
 """
 
-FEED_TEMPERATURE_BIAS_SQL = PAIRED_SQL + """
-SELECT location_id, count(*) AS n_hours, avg(y - x) AS mean_diff, avg(abs(y - x)) AS mean_abs_diff,
+FEED_TEMPERATURE_BIAS_SQL = PAIRED_SQL + f"""
+SELECT location_id, count(*) AS n_hours, {q.xavg('y - x')} AS mean_diff, {q.xavg('abs(y - x)')} AS mean_abs_diff,
   max(abs(y - x)) AS max_abs_diff
 FROM p GROUP BY 1
 """
@@ -281,8 +282,8 @@ WITH sa AS ({q.SILVER_A}), sb AS ({q.SILVER_B}),
 p AS (SELECT b.location_id, b.condition_text, abs(b.temp_f - a.main_temp) AS dt, abs(b.wind_mph - a.wind_speed) AS dw
       FROM sa a JOIN sb b ON a.location_id = b.location_id AND a.time_unix = b.time_unix)
 SELECT location_id, condition_text, count(*) AS n_hours,
-  avg(dt) FILTER (WHERE NOT isnan(dt)) AS mean_abs_temp_diff,
-  avg(dw) FILTER (WHERE NOT isnan(dw)) AS mean_abs_wind_diff,
+  {q.xavg('CASE WHEN NOT isnan(dt) THEN dt END')} AS mean_abs_temp_diff,
+  {q.xavg('CASE WHEN NOT isnan(dw) THEN dw END')} AS mean_abs_wind_diff,
   max(dt) FILTER (WHERE NOT isnan(dt)) AS max_abs_temp_diff
 FROM p GROUP BY 1, 2
 """
@@ -329,7 +330,7 @@ def seasonal_feed_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 SEASONAL_FEED_BIAS_SQL = f"""
 WITH sa AS ({q.SILVER_A}), sb AS ({q.SILVER_B})
 SELECT a.location_id, CAST(month(make_timestamp(a.time_unix * 1000000)) AS INTEGER) AS month, count(*) AS n_hours,
-  avg(b.temp_f - a.main_temp) AS mean_diff
+  {q.xavg('b.temp_f - a.main_temp')} AS mean_diff
 FROM sa a JOIN sb b ON a.location_id = b.location_id AND a.time_unix = b.time_unix
 WHERE a.main_temp IS NOT NULL AND NOT isnan(a.main_temp) AND b.temp_f IS NOT NULL AND NOT isnan(b.temp_f)
 GROUP BY 1, 2

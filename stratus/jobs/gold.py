@@ -23,11 +23,11 @@ def gold_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(G.daily_aggregates(reconciled(spark, data_dir)), "gold_daily_aggregates")
 
 
-DAILY_SQL = """
+DAILY_SQL = f"""
 SELECT location_id, CAST(substr(Date_Hour, 1, 10) AS DATE) AS date,
-  min(Temp) AS min_temp, max(Temp) AS max_temp, avg(Temp) AS avg_temp,
-  sum(precip_in) AS total_precip_in, sum(snow_cm) AS total_snow_cm, avg(uv) AS avg_uv_index,
-  avg(Feels_Like) AS avg_feels_like, avg(Pressure) AS avg_pressure, max(gust_mph) AS max_gust_mph
+  min(Temp) AS min_temp, max(Temp) AS max_temp, {q.xavg('Temp')} AS avg_temp,
+  {q.xsum('precip_in')} AS total_precip_in, {q.xsum('snow_cm')} AS total_snow_cm, {q.xavg('uv')} AS avg_uv_index,
+  {q.xavg('Feels_Like')} AS avg_feels_like, {q.xavg('Pressure')} AS avg_pressure, max(gust_mph) AS max_gust_mph
 FROM joined GROUP BY 1, 2
 """
 GOLD_DAILY_AGGREGATES_SQL = q.with_silver(DAILY_SQL)
@@ -65,8 +65,8 @@ def gold_wind_vis_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(G.wind_vis_metrics(reconciled(spark, data_dir)), "gold_wind_vis_metrics")
 
 
-GOLD_WIND_VIS_METRICS_SQL = q.with_silver("""
+GOLD_WIND_VIS_METRICS_SQL = q.with_silver(f"""
 SELECT location_id, strptime(Date_Hour, '%Y-%m-%d %H') AS date_hour, avg(cloud) AS avg_cloud_cover,
-  wind_dir AS primary_wind_dir, avg(vis_miles) AS avg_vis_miles, max(gust_mph) AS max_gust_mph
+  wind_dir AS primary_wind_dir, {q.xavg('vis_miles')} AS avg_vis_miles, max(gust_mph) AS max_gust_mph
 FROM joined GROUP BY location_id, Date_Hour, wind_dir
 """)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions import epoch_date, is_extreme, label_date, month_start
+from stratus.functions import epoch_date, exact_avg, exact_sum, is_extreme, label_date, month_start
 from stratus.functions.blend import EXTREME_GUST_MPH, FREEZING_F
 from stratus.operators.dedup import latest_per_key
 from stratus.operators.joins import join_dimension
@@ -43,7 +43,7 @@ def temperature_anomaly(joined: DataFrame) -> DataFrame:
     joined back; a hot location's rows are split by adaptive skew-join handling.
     """
     base = joined.groupBy("location_id", "Hour").agg(
-        F.avg("Temp").alias("baseline"), F.stddev_pop("Temp").alias("_sd")
+        exact_avg(F.col("Temp")).alias("baseline"), F.stddev_pop("Temp").alias("_sd")
     )
     anomaly = F.col("Temp") - F.col("baseline")
     return joined.select("location_id", "Hour", "Date_Hour", "Temp").join(
@@ -79,10 +79,10 @@ def monthly_climate_rollup(joined: DataFrame) -> DataFrame:
         .rollup("location_id", "month")
         .agg(
             F.count(F.lit(1)).alias("hours"),
-            F.avg("Temp").alias("avg_temp"),
+            exact_avg(F.col("Temp")).alias("avg_temp"),
             F.min("Temp").alias("min_temp"),
             F.max("Temp").alias("max_temp"),
-            F.sum("precip_in").alias("total_precip_in"),
+            exact_sum(F.col("precip_in")).alias("total_precip_in"),
         )
     )
 
@@ -184,8 +184,8 @@ def rolling_24h_precip(silver_b: DataFrame, span: int = 24 * HOUR) -> DataFrame:
     return (
         rows.select(
             "location_id", "time_unix", HALO,
-            F.sum("precip_in").over(w).alias("precip_24h"),
-            F.sum("snow_cm").over(w).alias("snow_24h"),
+            exact_sum(F.col("precip_in"), over=w).alias("precip_24h"),
+            exact_sum(F.col("snow_cm"), over=w).alias("snow_24h"),
             F.count(F.lit(1)).over(w).alias("hours_present"),
         )
         .where(~F.col(HALO))
@@ -234,8 +234,8 @@ def storm_episodes(silver_b: DataFrame) -> DataFrame:
             F.min("time_unix").alias("start_epoch"),
             F.max("time_unix").alias("end_epoch"),
             F.count(F.lit(1)).alias("hours"),
-            F.sum("precip_in").alias("total_precip_in"),
-            F.sum("snow_cm").alias("total_snow_cm"),
+            exact_sum(F.col("precip_in")).alias("total_precip_in"),
+            exact_sum(F.col("snow_cm")).alias("total_snow_cm"),
             F.max("gust_mph").alias("max_gust_mph"),
         )
         .drop("_run")
@@ -296,8 +296,8 @@ def feed_temperature_bias(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame
     d = F.col("y") - F.col("x")
     return paired_temperatures(silver_a, silver_b).groupBy("location_id").agg(
         F.count(F.lit(1)).alias("n_hours"),
-        F.avg(d).alias("mean_diff"),
-        F.avg(F.abs(d)).alias("mean_abs_diff"),
+        exact_avg(d).alias("mean_diff"),
+        exact_avg(F.abs(d)).alias("mean_abs_diff"),
         F.max(F.abs(d)).alias("max_abs_diff"),
     )
 
@@ -312,8 +312,8 @@ def feed_disagreement_by_condition(silver_a: DataFrame, silver_b: DataFrame) ->
     dw = F.abs(F.col("wind_mph") - F.col("wind_speed"))
     return a.join(b, KEY, "inner").groupBy("location_id", "condition_text").agg(
         F.count(F.lit(1)).alias("n_hours"),
-        F.avg(F.when(is_real(dt_), dt_)).alias("mean_abs_temp_diff"),
-        F.avg(F.when(is_real(dw), dw)).alias("mean_abs_wind_diff"),
+        exact_avg(F.when(is_real(dt_), dt_)).alias("mean_abs_temp_diff"),
+        exact_avg(F.when(is_real(dw), dw)).alias("mean_abs_wind_diff"),
         F.max(F.when(is_real(dt_), dt_)).alias("max_abs_temp_diff"),
     )
 
@@ -367,5 +367,5 @@ def seasonal_feed_bias(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame:
     season."""
     p = paired_temperatures(silver_a, silver_b)
     return p.groupBy("location_id", F.month(epoch_date(F.col("time_unix"))).alias("month")).agg(
-        F.count(F.lit(1)).alias("n_hours"), F.avg(F.col("y") - F.col("x")).alias("mean_diff")
+        F.count(F.lit(1)).alias("n_hours"), exact_avg(F.col("y") - F.col("x")).alias("mean_diff")
     )
