@@ -181,3 +181,20 @@ SELECT f.feed, f.location_id, make_timestamp(m.m * 1000000) AS mark_ts,
   coalesce(1741737600 - m.m > 432000, true) AS stale
 FROM f LEFT JOIN marks m USING (feed, location_id)
 """
+
+
+def feed_outage_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, the share of registered locations with no stored hour."""
+    start(spark)
+    return Q.feed_outage_days(locations(spark, data_dir), bronze_a(spark, data_dir), bronze_b(spark, data_dir))
+
+
+FEED_OUTAGE_DAYS_SQL = """
+WITH r AS (SELECT count(DISTINCT location_id) AS n FROM locations),
+d AS (
+  SELECT 'feed_a' AS feed, CAST(make_timestamp(dt * 1000000) AS DATE) AS date, location_id FROM obs_feed_a
+  UNION SELECT 'feed_b', CAST(make_timestamp(time_epoch * 1000000) AS DATE), location_id FROM obs_feed_b)
+SELECT feed, date, any_value(r.n) AS locations_registered, count(DISTINCT location_id) AS locations_reporting,
+  1.0 - count(DISTINCT location_id) / CAST(any_value(r.n) AS DOUBLE) AS outage_share
+FROM d, r GROUP BY feed, date
+"""

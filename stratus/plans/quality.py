@@ -175,3 +175,23 @@ def stale_locations(locations: DataFrame, bronze_a: DataFrame, bronze_b: DataFra
         (lag / HOUR).cast("bigint").alias("lag_hours"),
         F.coalesce(lag > window_seconds, F.lit(True)).alias("stale"),
     )
+
+
+def feed_outage_days(locations: DataFrame, bronze_a: DataFrame, bronze_b: DataFrame) -> DataFrame:
+    """Per feed and UTC day with any stored hour: registered locations, locations with at
+    least one stored hour that day, and the share without any, so a provider outage
+    (most locations silent) can be told from single-location gaps."""
+    registered = locations.select("location_id").distinct().count()
+    reporting = (
+        feed_hours(bronze_a, bronze_b)
+        .select("feed", epoch_date(F.col("epoch")).alias("date"), "location_id")
+        .distinct()
+        .groupBy("feed", "date")
+        .agg(F.count(F.lit(1)).alias("locations_reporting"))
+    )
+    return reporting.select(
+        "feed", "date",
+        F.lit(registered).cast("bigint").alias("locations_registered"),
+        "locations_reporting",
+        (F.lit(1.0) - F.col("locations_reporting") / F.lit(float(registered))).alias("outage_share"),
+    )

@@ -37,6 +37,7 @@ CASES = [
     (an.daily_feed_agreement, an.DAILY_FEED_AGREEMENT_SQL),
     (an.condition_hours_by_month, an.CONDITION_HOURS_BY_MONTH_SQL),
     (an.seasonal_feed_bias, an.SEASONAL_FEED_BIAS_SQL),
+    (qa.feed_outage_days, qa.FEED_OUTAGE_DAYS_SQL),
 ]
 
 
