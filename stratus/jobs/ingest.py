@@ -202,7 +202,12 @@ def _increment(
         overwrite_path(conform(stored, columns), bronze_path)
     bronze_now = spark.read.parquet(bronze_path)
     batch = _stage_batch(spark, data_dir, feed, None)
-    run_time = ts_literal(as_of) if as_of else F.lit(batch.agg(F.max("fetched_at")).first()[0])
+    if as_of:
+        run_time = ts_literal(as_of)
+    else:
+        # The run time is when this run's responses arrived (now, if it fetched nothing).
+        latest = batch.agg(F.max("fetched_at")).first()[0]
+        run_time = F.lit(latest).cast("timestamp") if latest is not None else F.current_timestamp()
     # This run's request plan (marks minus five days to the run time), kept for audit and retries.
     other = bronze_b(spark, data_dir) if is_a else bronze_a(spark, data_dir)
     plan = L.build_requests(

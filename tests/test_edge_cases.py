@@ -39,3 +39,13 @@ def test_backfill_floor_is_a_parameter(spark, medium_dir):
     assert all_rows >= later and later == spark_rows(
         ingest.parse_feed_b_responses(spark, medium_dir).where("time_epoch >= 1735689600").selectExpr("count(*)")
     )[0][0]
+
+
+def test_increment_without_run_time_or_responses(spark, small_dir):
+    d = tempfile.mkdtemp(prefix="empty-run-")
+    for t in ("obs_feed_a", "obs_feed_b", "locations"):
+        shutil.copy(os.path.join(small_dir, f"{t}.parquet"), d)
+    landed = spark.read.parquet(os.path.join(small_dir, "landed_responses.parquet"))
+    landed.where("feed = 'geocode'").write.parquet(os.path.join(d, "landed_responses.parquet"))
+    got = ingest.increment_feed_b(spark, d).count()
+    assert got == spark.read.parquet(os.path.join(small_dir, "obs_feed_b.parquet")).count()
