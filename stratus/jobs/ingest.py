@@ -454,3 +454,22 @@ SELECT 'feed_b', d.location_id, d.chunk_no,
   MAP {{'q': l.postal_code, 'dt': strftime(d.chunk_start, '%Y-%m-%d'), 'end_dt': strftime(d.chunk_end, '%Y-%m-%d')}}
 FROM d JOIN locations l USING (location_id)
 """
+
+
+def location_timezone_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether feed B's reported zone agrees with each location's registered zone."""
+    start(spark)
+    return resp.provider_time_zones(locations(spark, data_dir), landed(spark, data_dir))
+
+
+LOCATION_TIMEZONE_CHECK_SQL = """
+WITH r AS (
+  SELECT location_id, json_extract_string(body, '$.location.tz_id') AS provider_tz,
+    row_number() OVER (PARTITION BY location_id ORDER BY fetched_at DESC, response_id DESC) AS rk
+  FROM landed_responses
+  WHERE feed = 'feed_b' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_extract_string(body, '$.location.tz_id') IS NOT NULL)
+SELECT l.location_id, l.tz_name, r.provider_tz,
+  CASE WHEN r.provider_tz IS NOT NULL THEN r.provider_tz = l.tz_name END AS agrees
+FROM locations l LEFT JOIN (SELECT * FROM r WHERE rk = 1) r USING (location_id)
+"""

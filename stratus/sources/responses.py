@@ -176,3 +176,20 @@ def request_key(params):
     """Parameters sorted by key and written ``key=value``, joined by '&'."""
     entries = F.array_sort(F.map_entries(params))
     return F.array_join(F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), e["value"])), "&")
+
+
+FEED_B_LOCATION = "struct<location: struct<name: string, tz_id: string>>"
+
+
+def provider_time_zones(locations: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per registered location: its registered zone, the zone feed B reported in the
+    location's latest loadable response (latest fetched_at, then larger response_id), and
+    whether they agree (null when feed B never answered for the location)."""
+    reported = loadable(landed, FEED_B).select(
+        "location_id", "fetched_at", "response_id",
+        F.from_json("body", FEED_B_LOCATION)["location"]["tz_id"].alias("provider_tz"),
+    ).where(F.col("provider_tz").isNotNull())
+    latest = latest_per_key(reported, ["location_id"], [F.col("fetched_at").desc(), F.col("response_id").desc()])
+    return locations.select("location_id", "tz_name").join(
+        latest.select("location_id", "provider_tz"), "location_id", "left"
+    ).withColumn("agrees", F.when(F.col("provider_tz").isNotNull(), F.col("provider_tz") == F.col("tz_name")))

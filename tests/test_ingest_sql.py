@@ -23,6 +23,7 @@ CASES = [
     (ingest.chunk_month_ranges, ingest.CHUNK_MONTH_RANGES_SQL),
     (ingest.resume_backfill_feed_b, ingest.RESUME_BACKFILL_FEED_B_SQL),
     (ingest.build_requests, ingest.BUILD_REQUESTS_SQL),
+    (ingest.location_timezone_check, ingest.LOCATION_TIMEZONE_CHECK_SQL),
 ]
 
 
