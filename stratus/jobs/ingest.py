@@ -473,3 +473,21 @@ SELECT l.location_id, l.tz_name, r.provider_tz,
   CASE WHEN r.provider_tz IS NOT NULL THEN r.provider_tz = l.tz_name END AS agrees
 FROM locations l LEFT JOIN (SELECT * FROM r WHERE rk = 1) r USING (location_id)
 """
+
+
+def hourly_feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, location and load, hours between the newest hour carried and the fetch."""
+    start(spark)
+    return L.feed_lag(landed(spark, data_dir))
+
+
+HOURLY_FEED_LAG_SQL = f"""
+WITH r AS (
+  SELECT 'feed_a' AS feed, response_id, location_id, ingest_seq, dt AS epoch FROM ({PARSE_FEED_A_RESPONSES_SQL})
+  UNION ALL
+  SELECT 'feed_b', response_id, location_id, ingest_seq, time_epoch FROM ({PARSE_FEED_B_RESPONSES_SQL}))
+SELECT r.feed, r.location_id, r.ingest_seq, max(r.epoch) AS newest_epoch, max(l.fetched_at) AS fetched_at,
+  (epoch_us(max(l.fetched_at)) - max(r.epoch) * 1000000) / 3600000000.0 AS lag_hours
+FROM r JOIN landed_responses l USING (response_id)
+GROUP BY 1, 2, 3
+"""

@@ -129,3 +129,23 @@ def gap_refetch_plan(
     return R.feed_a_params(a_chunks, coords, keys=["gap_start"]).unionByName(
         R.feed_b_params(b_chunks, locations, keys=["gap_start"])
     ).select("feed", "location_id", "gap_start", "chunk_no", "params")
+
+
+def feed_lag(landed: DataFrame) -> DataFrame:
+    """Per feed, location and load: the newest hour the load's accepted responses carried,
+    the load's latest fetch time, and the hours between them (provider latency)."""
+    a = resp.parse_feed_a(landed).select(F.lit("feed_a").alias("feed"), "response_id", "location_id",
+                                         "ingest_seq", F.col("dt").alias("epoch"))
+    b = resp.parse_feed_b(landed).select(F.lit("feed_b").alias("feed"), "response_id", "location_id",
+                                         "ingest_seq", F.col("time_epoch").alias("epoch"))
+    fetched = landed.select("response_id", "fetched_at")
+    return (
+        a.unionByName(b)
+        .join(fetched, "response_id", "inner")
+        .groupBy("feed", "location_id", "ingest_seq")
+        .agg(F.max("epoch").alias("newest_epoch"), F.max("fetched_at").alias("fetched_at"))
+        .withColumn(
+            "lag_hours",
+            (F.unix_micros("fetched_at") - F.col("newest_epoch") * F.lit(1_000_000)) / F.lit(HOUR * 1e6),
+        )
+    )

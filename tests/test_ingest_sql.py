@@ -24,6 +24,7 @@ CASES = [
     (ingest.resume_backfill_feed_b, ingest.RESUME_BACKFILL_FEED_B_SQL),
     (ingest.build_requests, ingest.BUILD_REQUESTS_SQL),
     (ingest.location_timezone_check, ingest.LOCATION_TIMEZONE_CHECK_SQL),
+    (ingest.hourly_feed_lag, ingest.HOURLY_FEED_LAG_SQL),
 ]
 
 
