@@ -59,10 +59,13 @@ def _run_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 @dataclass
 class Words:
     """The words of texts ``first`` to ``last`` of a column; text i holds words
-    ``bounds[i - first]`` to ``bounds[i - first + 1]``."""
+    ``bounds[i - first]`` to ``bounds[i - first + 1]`` and the bytes of ``data`` between the
+    same two ``cuts``."""
 
     first: int
     last: int
+    data: np.ndarray
+    cuts: np.ndarray
     bounds: np.ndarray
     hashes: np.ndarray
     starts: np.ndarray
@@ -73,6 +76,10 @@ class Words:
         """Hashes of the first ``n`` bytes of each word (shorter words: the whole word)."""
         return _run_hash(self.byte_sums, self.starts, np.minimum(self.starts + n, self.ends))
 
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes between ``starts`` and ``ends``."""
+        return _run_hash(self.byte_sums, starts, ends)
+
     def of(self, i: int) -> np.ndarray:
         return self.hashes[self.bounds[i - self.first] : self.bounds[i - self.first + 1]]
 
@@ -107,7 +114,7 @@ def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         stops[:-1] &= ~joined
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         sums = _running((_LOWER if lower else _BYTE)[part])
-        yield Words(first, last, np.searchsorted(starts, cuts), _run_hash(sums, starts, ends), starts, ends, sums)
+        yield Words(first, last, part, cuts, np.searchsorted(starts, cuts), _run_hash(sums, starts, ends), starts, ends, sums)
         first = last
 
 

@@ -6,12 +6,15 @@ Each takes (spark, data_dir), the folder of ``documents``, ``embeddings``, ``pag
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.license_scan import scan_licenses
 from stratus.llm.mixing import mix_sources
 from stratus.llm.near_dedup import near_duplicates
+from stratus.llm.packing import pack_documents
 from stratus.llm.passage_dedup import remove_repeated_passages
 from stratus.sources.tables import read_input
 
@@ -38,3 +41,10 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words a mix of all sources takes of each document, to weights 1, 2, 3, repeating."""
     return mix_sources(read_input(spark, data_dir, "documents")).drop("source")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as tokens, packed into sequences of 2,048; the vocabulary lies in the
+    folder that TOKENIZER_DIR names."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(read_input(spark, data_dir, "documents"), vocabulary)
