@@ -16,6 +16,9 @@ from stratus.llm.mixing import mix_sources
 from stratus.llm.near_dedup import near_duplicates
 from stratus.llm.packing import pack_documents
 from stratus.llm.passage_dedup import remove_repeated_passages
+from stratus.llm.sharding import shard_documents
+from stratus.llm.toxicity import score_toxicity
+from stratus.llm.url_rules import Rule, judge_urls
 from stratus.sources.tables import read_input
 
 
@@ -48,3 +51,30 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     folder that TOKENIZER_DIR names."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(read_input(spark, data_dir, "documents"), vocabulary)
+
+
+#: Hosts and paths judged by hand.
+PAGE_RULES = (
+    Rule("allow", "org"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on each page's URL; pages without a rule are allowed."""
+    return judge_urls(read_input(spark, data_dir, "pages"), PAGE_RULES)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of equal counts (law ``rows``), equal texts together."""
+    dealt = shard_documents(read_input(spark, data_dir, "documents"), shards=24)
+    return dealt.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; every fifth is kept from fitting."""
+    docs, labels = (read_input(spark, data_dir, t) for t in ("documents", "labels"))
+    return score_toxicity(docs, labels).select("doc_id", "held_out", "score", "predicted")
