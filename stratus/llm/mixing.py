@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.storage import stored
@@ -114,3 +114,23 @@ def mix_sources(
     return placed.alias("d").join(cells.alias("c"), same).select(
         "d.doc_id", "d.source", *keep, "size", "source_size", "target", (rounds * F.col("size") + part).alias("taken")
     )
+
+
+def first_words(text: Column, n: Column) -> Column:
+    """The first ``n`` words of ``text``, which has more, with the white space between them."""
+    space = r"[\x20\x09-\x0D]+"
+    text = F.regexp_replace(text, "^" + space, "")
+    rest = F.element_at(F.split(text, space, (n + 1).cast("int")), -1)
+    return F.regexp_replace(F.substring(text, F.lit(1), F.length(text) - F.length(rest)), space + "$", "")
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as the mix takes it, with the columns of
+    ``docs``.  Where the mix takes part of a document, the copy holds its first words."""
+    others = [c for c in docs.columns if c not in ("doc_id", "source")]
+    mixed = mix_sources(docs.select("doc_id", "source", "text", F.struct(*others).alias("others")), weights, repeats, keep=("text", "others"))
+    copies = mixed.where("taken > 0").withColumn("copy", F.explode(F.expr("sequence(1L, (taken + size - 1) div size)")))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    text = F.when(left >= F.col("size"), F.col("text")).otherwise(first_words(F.col("text"), left))
+    columns = {"text": text, "doc_id": F.col("doc_id"), "source": F.col("source")}
+    return copies.select(*[columns.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns])

@@ -130,8 +130,8 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, shingle: int, lower: bool, pe
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, row_key, n_shingles,
     component_id (the smallest doc_id reachable over links of at least ``percent`` %
-    similarity) and kept (whether that is the row's own).  row_key names the row by its
-    doc_id and text.
+    similarity), kept (whether that is the row's own) and first (true for one row_key of each
+    component).  row_key names a row by its doc_id and text.
 
     Null and empty texts have no shingles and link with nothing.  Repeated rows get equal
     results.  A null doc_id ranks after all others; a component of null ids has a null
@@ -175,8 +175,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, lower:
         named = classes.join(parts.withColumnRenamed("vertex", "key"), "key", "left")
         named = named.withColumn("key", F.coalesce("component", "key")).drop("component")
     placed = rows.select("doc_id", "row_key", *sets).join(named, sets, "left")
-    smallest = placed.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("smallest"))
-    component = F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
+    ranked = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    smallest = placed.where("key is not null").groupBy("key").agg(F.min(ranked).alias("s"))
+    component = F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("s.doc_id"))
     return placed.join(smallest, "key", "left").select(
-        "doc_id", "row_key", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "row_key", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"),
+        F.coalesce(F.col("row_key") == F.col("s.row_key"), F.lit(True)).alias("first"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, all columns kept, without all but one of each group of near
+    duplicates: the one with the smallest doc_id stays."""
+    first = near_duplicates(docs, shingle, percent).where("first").select(F.col("row_key").alias("_row")).distinct()
+    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    return named.join(first.hint("shuffle_hash"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

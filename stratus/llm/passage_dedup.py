@@ -118,7 +118,7 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _cut(docs: DataFrame, window: int) -> DataFrame:
-    """Take the words of repeated windows out of each text."""
+    """Take the words of repeated windows out of each text; column ``others`` passes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,24 +147,27 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
                     texts.append(b" ".join(data[base + s : base + e] for s, e in spans).decode())
                     removed.append(int(b - a - kept.sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), batch.column("n_words"), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
-                ["doc_id", "text_key", "n_words", "n_removed", "text"],
+                [batch.column("doc_id"), batch.column("n_words"), pa.array(removed, pa.int64()), pa.array(texts, pa.string()), batch.column("others")],
+                ["doc_id", "n_words", "n_removed", "text", "others"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, n_words long, n_removed long, text string")
+    others = docs.schema["others"].dataType.simpleString()
+    return docs.mapInArrow(run, f"doc_id long, n_words long, n_removed long, text string, others {others}")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, keep: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` (doc_id, text) without the words of passages that repeat an earlier
-    document: doc_id, text_key, n_words (before), n_removed and the remaining text.
+    document: doc_id, n_words (before), n_removed, the remaining text, and the columns
+    named in ``keep``.
 
     One row comes back for each row.  A text that loses nothing stays as it is, null
     included; otherwise the remaining passages are joined by one space.  Rows of equal
     doc_id never take words from each other; a null doc_id ranks after all others.  Texts
     under ``window`` words never change.  Other columns of ``docs`` are ignored.
     """
-    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("rank"), F.xxhash64("text").alias("text_key"), "text")
-    samples = stored(_samples(docs, window))
+    others = F.struct(*keep, F.lit(0).alias("_none")).alias("others")
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.lit(LAST)).alias("rank"), F.xxhash64("text").alias("text_key"), "text", others)
+    samples = stored(_samples(docs.drop("others"), window))
     long = samples.where(F.col("n_words") >= window)
     owners = stored(long.groupBy("text_key").agg(F.min("rank").alias("owner")))
     firsts = long.join(owners, "text_key").where("rank = owner").select("rank", "text_key", F.explode("phrases").alias("phrase"))
@@ -172,7 +175,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         firsts.groupBy("phrase").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")).where("low < high").select("phrase")
     )
     held = firsts.join(recurring, "phrase").groupBy("rank", "text_key").agg(F.collect_set("phrase").alias("phrases"))
-    windows = stored(_windows(docs.join(held.hint("shuffle_hash"), ["rank", "text_key"]), window))
+    windows = stored(_windows(docs.drop("others").join(held.hint("shuffle_hash"), ["rank", "text_key"]), window))
     first = windows.groupBy("hash").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).where("first < last")
     repeats = (
         windows.join(first, "hash").where("rank > first")
@@ -186,4 +189,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         .withColumn("repeats", F.when(F.col("copy"), F.array().cast("array<int>")).otherwise(F.col("repeats")))
         .drop("copy")
     )
-    return _cut(docs.join(changes.hint("shuffle_hash"), ["rank", "text_key"]).select("doc_id", "text_key", "text", "n_words", "repeats"), window)
+    cut = _cut(docs.join(changes.hint("shuffle_hash"), ["rank", "text_key"]).select("doc_id", "text", "n_words", "repeats", "others"), window)
+    return cut.select("doc_id", "n_words", "n_removed", "text", *[F.col(f"others.`{c}`") for c in keep])

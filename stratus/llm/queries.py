@@ -17,8 +17,10 @@ from stratus.llm.near_dedup import near_duplicates
 from stratus.llm.packing import pack_documents
 from stratus.llm.passage_dedup import remove_repeated_passages
 from stratus.llm.sharding import shard_documents
+from stratus.llm.top_k import top_k
 from stratus.llm.toxicity import score_toxicity
 from stratus.llm.url_rules import Rule, judge_urls
+from stratus.llm.vector_dedup import near_duplicate_vectors
 from stratus.sources.tables import read_input
 
 
@@ -78,3 +80,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; every fifth is kept from fitting."""
     docs, labels = (read_input(spark, data_dir, t) for t in ("documents", "labels"))
     return score_toxicity(docs, labels).select("doc_id", "held_out", "score", "predicted")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, by integer inner product, of every fiftieth vector."""
+    scaled = F.transform("embedding", lambda c: F.floor(F.lit(256.0) * c.cast("double")))
+    fine = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    vectors = read_input(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.when(fine, scaled).alias("weights"))
+    return top_k(vectors, "id % 50 = 0", k=5).select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of at least 0.93."""
+    return near_duplicate_vectors(read_input(spark, data_dir, "embeddings"), least=0.93)

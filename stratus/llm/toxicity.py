@@ -2,8 +2,9 @@
 
 * Terms (words and beginnings of words, so that inflected and compound forms count) that
   set the toxic documents of a bounded labelled sample apart form many small lexicons.
-  Each lexicon, and each pattern of writing, is a voter that speaks up or stays silent.
-* A generative label model estimates, without labels, how often each voter speaks up in
+  Each lexicon, each pattern of writing and the sample's human label is a voter that speaks
+  up or stays silent.
+* A generative label model estimates, taking no voter for the truth, how often each voter speaks up in
   toxic and in other documents, and which voters repeat one another; those count for less.
 * A linear classifier over all terms and patterns is trained on the model's posteriors and
   scores every document whole.
@@ -48,8 +49,8 @@ def _patterns(words: Words) -> np.ndarray:
 
 
 def features(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For some texts at a time, the first one's index and a row per text: the share of its
-    words that hold each of the sorted ``terms``, damped, then its patterns."""
+    """For some texts at a time, the first one's index and a row per text: how often it
+    holds each of the sorted ``terms`` (up to 3), then its patterns."""
     likely = np.zeros(1 << 16, bool)
     likely[(terms >> np.uint64(48)).astype(np.int64)] = True
     for words in hashed_words(texts, lower=True):
@@ -61,8 +62,7 @@ def features(texts: pa.Array, terms: np.ndarray) -> Iterator[tuple[int, np.ndarr
             hit = terms[which] == own[at]
             text = np.searchsorted(words.bounds, at[hit], "right") - 1
             counts += np.bincount(text * len(terms) + which[hit], minlength=len(counts))
-        share = counts.reshape(n, -1) / np.maximum(np.diff(words.bounds), 20)[:, None]
-        yield words.first, np.hstack([np.sqrt(share), _patterns(words)])
+        yield words.first, np.hstack([np.minimum(counts.reshape(n, -1), 3), _patterns(words)])
 
 
 def telling_terms(texts: pa.Array, toxic: np.ndarray, most: int = TERMS) -> np.ndarray:
@@ -133,6 +133,7 @@ def fit_classifier(texts: pa.Array, toxic: np.ndarray) -> Classifier:
     lexicon[np.argsort(order)] = np.arange(len(terms)) % VOTERS
     votes = [(rows[:, np.flatnonzero(lexicon == v)] > 0).sum(1) >= 1 for v in range(min(VOTERS, len(terms)))]
     votes += [rows[:, k] > np.quantile(rows[:, k], 0.95) for k in (-2, -1)]
+    votes.append(toxic)
     target = posterior(np.stack(votes, 1))
     # Newton's method for logistic regression with a small penalty on the weights.
     x = np.hstack([rows, np.ones((len(rows), 1))])
@@ -170,11 +171,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = (
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("score", pa.array(model.scores(batch.column("text"))))
-
-    columns = docs.select("doc_id", "text", *keep)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns.schema) + ", score double"
-    scored = columns.mapInArrow(run, schema)
-    if "text" not in keep:
-        scored = scored.drop("text")
-    return scored.withColumns({"held_out": held_out(F.col("doc_id")), "predicted": (F.col("score") >= 0.5).cast("int")})
+            scores = pa.array(model.scores(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("others"), scores], ["doc_id", "others", "score"])
+
+    columns = docs.select("doc_id", "text", F.struct(*keep, F.lit(0).alias("_none")).alias("others"))
+    scored = columns.mapInArrow(run, f"doc_id long, others {columns.schema['others'].dataType.simpleString()}, score double")
+    return scored.select(
+        "doc_id", *[F.col(f"others.`{c}`") for c in keep], held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
