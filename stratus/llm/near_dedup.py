@@ -5,8 +5,8 @@ Each document's distinct word shingles are hashed once.  The hash range is cut i
 ``BINS`` bins whose minima form the signature; an empty bin copies the bin that its own
 fixed sequence of random probes meets first.  Bands of ``ROWS`` bins give the buckets.  A
 bucket never emits all its pairs: every member is compared with the bucket's centre, and
-further rounds with other centres compare members of still unconnected components until a
-round finds no link.  Candidates are confirmed on the full shingle sets.
+further rounds with a few other centres compare members of still unconnected components
+until a round finds no link.  Candidates are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from stratus.llm.storage import stored
 #: 24 bands of 4 bins: a pair of similarity 0.8 shares no bucket with probability 3e-6.
 BANDS, ROWS = 24, 4
 BINS = BANDS * ROWS
+#: Centres of a bucket, in all rounds after the first.
+CENTRES = 8
 #: Shingles compared by one task for one centre; a larger group is split.
 GROUP_SHINGLES = 2_000_000
 
@@ -148,11 +150,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, lower:
     )
     shared = members.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     members = stored(members.join(shared.select("bucket"), "bucket"))
+    # Only documents that share a bucket are ever compared.
     texts = docs.select(F.col("row_key").alias("key"), "text")
+    texts = stored(texts.join(members.select("key").distinct().hint("shuffle_hash"), "key", "left_semi"))
     labelled, links, turn = members.withColumn("component", F.col("key")), None, 0
     while True:
-        order = F.col("key") if turn == 0 else F.xxhash64("key", F.lit(turn))
-        centres = labelled.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "key", "component", "n")).alias("c"))
+        # First the same centre in all of a group's buckets, then another one in each.
+        order = F.col("key") if turn == 0 else F.xxhash64("key", "bucket", F.lit(turn))
+        seat = F.lit(0) if turn == 0 else F.pmod(F.xxhash64("key", F.lit(-turn)), F.lit(CENTRES))
+        centres = labelled.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct(order.alias("o"), "key", "component", "n")).alias("c"))
         pairs = stored(
             labelled.join(centres, "bucket")
             .where("component != c.component and 100 * least(n, c.n) >= %d * greatest(n, c.n)" % percent)
