@@ -21,7 +21,7 @@ _MIXED_SPACE = re.compile(
     rb"(?:\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80)[\t-\r ]"
 )
 #: Encoded words remembered by one Python worker, and their longest length in bytes.
-REMEMBERED, WORD_BYTES = 800_000, 40
+REMEMBERED, WORD_BYTES = 400_000, 40
 
 
 def merge_ranks(vocabulary: str) -> dict[bytes, int]:
