@@ -117,7 +117,8 @@ WHERE rk <= 5
 
 def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest known feed B observation of every location."""
-    return A.current_conditions(_silver_b(spark, data_dir))
+    start(spark)
+    return A.current_conditions(bronze_b(spark, data_dir))
 
 
 CURRENT_CONDITIONS_SQL = f"""
@@ -194,13 +195,13 @@ def storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STORM_EPISODES_SQL = f"""
 WITH w AS (SELECT location_id, time_unix, precip_in, snow_cm, gust_mph,
-             lag(time_unix) OVER (PARTITION BY location_id ORDER BY time_unix) AS prev
+             lag(time_unix) OVER (PARTITION BY location_id, time_unix % 3600 ORDER BY time_unix) AS prev
            FROM ({q.SILVER_B}) WHERE precip_in > 0 OR snow_cm > 0),
 g AS (SELECT *, sum(CASE WHEN prev IS NULL OR time_unix - prev <> 3600 THEN 1 ELSE 0 END)
-        OVER (PARTITION BY location_id ORDER BY time_unix) AS grp FROM w)
+        OVER (PARTITION BY location_id, time_unix % 3600 ORDER BY time_unix) AS grp FROM w)
 SELECT location_id, min(time_unix) AS start_epoch, max(time_unix) AS end_epoch, count(*) AS hours,
   {q.xsum('precip_in')} AS total_precip_in, {q.xsum('snow_cm')} AS total_snow_cm, max(gust_mph) AS max_gust_mph
-FROM g GROUP BY location_id, grp
+FROM g GROUP BY location_id, time_unix % 3600, grp
 """
 
 

@@ -76,7 +76,9 @@ MISSING_HOURS_REPORT_SQL = """
 WITH h AS (
   SELECT DISTINCT 'feed_a' AS feed, location_id, dt AS epoch FROM obs_feed_a
   UNION SELECT DISTINCT 'feed_b', location_id, time_epoch FROM obs_feed_b),
-n AS (SELECT *, lead(epoch) OVER (PARTITION BY feed, location_id ORDER BY epoch) AS nxt FROM h),
+s AS (SELECT *, min(epoch) OVER k AS low, max(epoch) OVER k AS high FROM h WINDOW k AS (PARTITION BY feed, location_id)),
+n AS (SELECT *, lead(epoch) OVER (PARTITION BY feed, location_id ORDER BY epoch) AS nxt FROM s
+      WHERE epoch % 3600 = 0 OR epoch IN (low, high)),
 g AS (SELECT feed, location_id, CAST((floor(epoch / 3600) + 1) * 3600 AS BIGINT) AS gap_start,
         CAST((ceil(nxt / 3600) - 1) * 3600 AS BIGINT) AS gap_end FROM n WHERE nxt IS NOT NULL)
 SELECT feed, location_id, gap_start, gap_end, (gap_end - gap_start) // 3600 + 1 AS gap_hours
@@ -190,11 +192,13 @@ def feed_outage_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_OUTAGE_DAYS_SQL = """
-WITH r AS (SELECT count(DISTINCT location_id) AS n FROM locations),
-d AS (
+WITH l AS (SELECT location_id, CAST(min(added_at) AS DATE) AS joined FROM locations GROUP BY 1),
+h AS (
   SELECT 'feed_a' AS feed, CAST(make_timestamp(dt * 1000000) AS DATE) AS date, location_id FROM obs_feed_a
-  UNION SELECT 'feed_b', CAST(make_timestamp(time_epoch * 1000000) AS DATE), location_id FROM obs_feed_b)
-SELECT feed, date, any_value(r.n) AS locations_registered, count(DISTINCT location_id) AS locations_reporting,
-  1.0 - count(DISTINCT location_id) / CAST(any_value(r.n) AS DOUBLE) AS outage_share
-FROM d, r GROUP BY feed, date
+  UNION SELECT 'feed_b', CAST(make_timestamp(time_epoch * 1000000) AS DATE), location_id FROM obs_feed_b),
+d AS (SELECT DISTINCT f.feed, h.date FROM h, (VALUES ('feed_a'), ('feed_b')) f(feed)),
+c AS (SELECT feed, date, (SELECT count(*) FROM l WHERE joined <= d.date) AS locations_registered,
+        (SELECT count(*) FROM h JOIN l USING (location_id) WHERE h.feed = d.feed AND h.date = d.date AND joined <= d.date)
+          AS locations_reporting FROM d)
+SELECT *, (locations_registered - locations_reporting) / CAST(nullif(locations_registered, 0) AS DOUBLE) AS outage_share FROM c
 """

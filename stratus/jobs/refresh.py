@@ -3,6 +3,7 @@ the reporting extract."""
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,7 +158,11 @@ def refresh_daily(bronze_a_all: DataFrame, bronze_b_all: DataFrame, new_a: DataF
     keep = stored.join(touched.select("date").distinct(), "date", "left_semi").join(
         touched, ["location_id", "date"], "left_anti"
     )
-    replace_partitions(cut_lineage(keep.unionByName(fresh)), daily_dir, ["date"])
+    rewritten = cut_lineage(keep.unionByName(fresh))
+    emptied = stored.select("date").distinct().join(touched, "date", "left_semi").join(rewritten, "date", "left_anti").collect()
+    replace_partitions(rewritten, daily_dir, ["date"])
+    for row in emptied:  # a day left without rows is not among the partitions written
+        rewritten.drop("date").limit(0).write.mode("overwrite").parquet(os.path.join(daily_dir, f"date={row.date}"))
 
 
 def refresh_daily_for_new_loads(

@@ -1,31 +1,18 @@
-"""Joins against dimension tables (locations, geocodes) with a checked broadcast."""
+"""Joins against dimension tables (locations, geocodes)."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped whole to every task; above it the join shuffles and
-# adaptive execution splits partitions of a hot key.
-MAX_BROADCAST_ROWS = 2_000_000
 
+def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a large table with a dimension.
 
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    max_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a large table with a small one, broadcasting the small side only when its row
-    count is proven below ``max_rows`` (one count over its files); otherwise a shuffle join.
-
-    A broadcast avoids shuffling the large side, so a location holding a large share of
-    the rows never lands in one task.
+    Adaptive execution broadcasts the dimension when its measured size is small; otherwise
+    it shuffles both sides and splits the partitions of a hot key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a dimension join: {how}")
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return fact.join(F.broadcast(dim) if small else dim, list(on), how)
+    return fact.join(dim, list(on), how)

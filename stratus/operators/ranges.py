@@ -118,6 +118,13 @@ def chunk_month_ranges(starts: DataFrame, as_of_date: Column) -> DataFrame:
     )
 
 
+def plain_decimal(x: Column) -> Column:
+    """A double's text with all its digits and without an exponent."""
+    text = x.cast("string")
+    spelled = F.regexp_replace(text.try_cast("decimal(38,20)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), spelled).otherwise(text)
+
+
 def feed_a_params(chunks: DataFrame, coords: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Feed A request parameters: coordinates as decimal text, hourly type, epoch range.
     Chunks of unresolved locations are omitted."""
@@ -128,8 +135,8 @@ def feed_a_params(chunks: DataFrame, coords: DataFrame, keys: Sequence[str] = ()
         *keys,
         "chunk_no",
         F.create_map(
-            F.lit("lat"), F.col("lat").cast("string"),
-            F.lit("lon"), F.col("lon").cast("string"),
+            F.lit("lat"), plain_decimal(F.col("lat")),
+            F.lit("lon"), plain_decimal(F.col("lon")),
             F.lit("type"), F.lit("hour"),
             F.lit("start"), F.col("start_epoch").cast("string"),
             F.lit("end"), F.col("end_epoch").cast("string"),

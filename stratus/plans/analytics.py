@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions import epoch_date, exact_avg, exact_sum, is_extreme, label_date, month_start
+from stratus.functions import epoch_date, is_extreme, label_date, month_start
 from stratus.functions.blend import EXTREME_GUST_MPH, FREEZING_F
 from stratus.operators.dedup import latest_per_key
 from stratus.operators.joins import join_dimension
-from stratus.operators.series import BUCKET, DAY, HALO, series_row_number, with_halo
+from stratus.operators.series import BUCKET, DAY, HALO, MONTH, series_row_number, with_halo
+from stratus.plans.silver import silver_feed_b
 
 HOUR = 3600
 KEY = ["location_id", "time_unix"]
@@ -43,7 +44,7 @@ def temperature_anomaly(joined: DataFrame) -> DataFrame:
     joined back; a hot location's rows are split by adaptive skew-join handling.
     """
     base = joined.groupBy("location_id", "Hour").agg(
-        exact_avg(F.col("Temp")).alias("baseline"), F.stddev_pop("Temp").alias("_sd")
+        F.avg("Temp").alias("baseline"), F.stddev_pop("Temp").alias("_sd")
     )
     anomaly = F.col("Temp") - F.col("baseline")
     return joined.select("location_id", "Hour", "Date_Hour", "Temp").join(
@@ -79,10 +80,10 @@ def monthly_climate_rollup(joined: DataFrame) -> DataFrame:
         .rollup("location_id", "month")
         .agg(
             F.count(F.lit(1)).alias("hours"),
-            exact_avg(F.col("Temp")).alias("avg_temp"),
+            F.avg("Temp").alias("avg_temp"),
             F.min("Temp").alias("min_temp"),
             F.max("Temp").alias("max_temp"),
-            exact_sum(F.col("precip_in")).alias("total_precip_in"),
+            F.sum("precip_in").alias("total_precip_in"),
         )
     )
 
@@ -131,9 +132,11 @@ def hottest_locations_per_day(daily: DataFrame, k: int = 5) -> DataFrame:
 
 # ------------------------------------------------------------------ feed B series reports
 
-def current_conditions(silver_b: DataFrame) -> DataFrame:
-    """Latest observation of every location (top-1 with a map-side group limit)."""
-    return latest_per_key(silver_b, ["location_id"], [F.col("time_unix").desc()]).select(
+def current_conditions(bronze_b: DataFrame) -> DataFrame:
+    """Latest observation of every location: the latest load of its latest hour, taken
+    straight from bronze (top-1 with a map-side group limit)."""
+    latest = latest_per_key(bronze_b, ["location_id"], [F.col("time_epoch").desc(), F.col("ingest_seq").desc()])
+    return silver_feed_b(latest).select(
         "location_id", "time_unix", "temp_f", "condition_text", "wind_mph", "wind_dir"
     )
 
@@ -173,19 +176,19 @@ def condition_transitions(silver_b: DataFrame) -> DataFrame:
 def rolling_24h_precip(silver_b: DataFrame, span: int = 24 * HOUR) -> DataFrame:
     """Trailing 24-hour precipitation and snow at every hour, by time not row count.
 
-    Windows run per (location, day) with the previous day's last hours copied in as halo.
+    Windows run per (location, 30 days) with the last hours before them copied in as halo.
     """
     look = span - HOUR
     rows = with_halo(
         silver_b.select("location_id", "time_unix", "precip_in", "snow_cm"),
-        "time_unix", DAY, before=look,
+        "time_unix", MONTH, before=look,
     )
     w = Window.partitionBy("location_id", BUCKET).orderBy("time_unix").rangeBetween(-look, 0)
     return (
         rows.select(
             "location_id", "time_unix", HALO,
-            exact_sum(F.col("precip_in"), over=w).alias("precip_24h"),
-            exact_sum(F.col("snow_cm"), over=w).alias("snow_24h"),
+            F.sum("precip_in").over(w).alias("precip_24h"),
+            F.sum("snow_cm").over(w).alias("snow_24h"),
             F.count(F.lit(1)).over(w).alias("hours_present"),
         )
         .where(~F.col(HALO))
@@ -226,19 +229,21 @@ def storm_episodes(silver_b: DataFrame) -> DataFrame:
     wet = silver_b.where((F.col("precip_in") > 0) | (F.col("snow_cm") > 0)).select(
         "location_id", "time_unix", "precip_in", "snow_cm", "gust_mph"
     )
-    ranked = series_row_number(wet, ["location_id"], "time_unix", "_pos")
+    # Hours of another minute and second are another series: they never follow one another.
+    wet = wet.withColumn("_phase", F.col("time_unix") % HOUR)
+    ranked = series_row_number(wet, ["location_id", "_phase"], "time_unix", "_pos")
     return (
         ranked.withColumn("_run", F.col("time_unix") - F.lit(HOUR) * F.col("_pos"))
-        .groupBy("location_id", "_run")
+        .groupBy("location_id", "_phase", "_run")
         .agg(
             F.min("time_unix").alias("start_epoch"),
             F.max("time_unix").alias("end_epoch"),
             F.count(F.lit(1)).alias("hours"),
-            exact_sum(F.col("precip_in")).alias("total_precip_in"),
-            exact_sum(F.col("snow_cm")).alias("total_snow_cm"),
+            F.sum("precip_in").alias("total_precip_in"),
+            F.sum("snow_cm").alias("total_snow_cm"),
             F.max("gust_mph").alias("max_gust_mph"),
         )
-        .drop("_run")
+        .drop("_phase", "_run")
     )
 
 
@@ -296,8 +301,8 @@ def feed_temperature_bias(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame
     d = F.col("y") - F.col("x")
     return paired_temperatures(silver_a, silver_b).groupBy("location_id").agg(
         F.count(F.lit(1)).alias("n_hours"),
-        exact_avg(d).alias("mean_diff"),
-        exact_avg(F.abs(d)).alias("mean_abs_diff"),
+        F.avg(d).alias("mean_diff"),
+        F.avg(F.abs(d)).alias("mean_abs_diff"),
         F.max(F.abs(d)).alias("max_abs_diff"),
     )
 
@@ -312,8 +317,8 @@ def feed_disagreement_by_condition(silver_a: DataFrame, silver_b: DataFrame) ->
     dw = F.abs(F.col("wind_mph") - F.col("wind_speed"))
     return a.join(b, KEY, "inner").groupBy("location_id", "condition_text").agg(
         F.count(F.lit(1)).alias("n_hours"),
-        exact_avg(F.when(is_real(dt_), dt_)).alias("mean_abs_temp_diff"),
-        exact_avg(F.when(is_real(dw), dw)).alias("mean_abs_wind_diff"),
+        F.avg(F.when(is_real(dt_), dt_)).alias("mean_abs_temp_diff"),
+        F.avg(F.when(is_real(dw), dw)).alias("mean_abs_wind_diff"),
         F.max(F.when(is_real(dt_), dt_)).alias("max_abs_temp_diff"),
     )
 
@@ -367,5 +372,5 @@ def seasonal_feed_bias(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame:
     season."""
     p = paired_temperatures(silver_a, silver_b)
     return p.groupBy("location_id", F.month(epoch_date(F.col("time_unix"))).alias("month")).agg(
-        F.count(F.lit(1)).alias("n_hours"), exact_avg(F.col("y") - F.col("x")).alias("mean_diff")
+        F.count(F.lit(1)).alias("n_hours"), F.avg(F.col("y") - F.col("x")).alias("mean_diff")
     )

@@ -1,8 +1,7 @@
 """Gold reports over the reconciled table (one row per location and hour).
 
-Sums and means of measures are exact decimal sums (``stratus.functions.aggregates``), so
-they do not depend on partitioning.  Every report groups on ``location_id`` plus a time key, so the aggregation shuffles on a
-key that spreads a large location over many days or hours; Spark's partial aggregation
+Every report groups on ``location_id`` plus a time key, so the aggregation shuffles on a key
+that spreads a large location over many days or hours; Spark's partial aggregation
 combines rows before the shuffle.
 """
 
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions import date_hour_timestamp, exact_avg, exact_sum, is_extreme, label_date, label_hour
+from stratus.functions import date_hour_timestamp, is_extreme, label_date, label_hour
 
 DAILY_COLUMNS = [
     "location_id", "date", "min_temp", "max_temp", "avg_temp", "total_precip_in",
@@ -27,12 +26,12 @@ def daily_aggregates(joined: DataFrame) -> DataFrame:
         .agg(
             F.min("Temp").alias("min_temp"),
             F.max("Temp").alias("max_temp"),
-            exact_avg(F.col("Temp")).alias("avg_temp"),
-            exact_sum(F.col("precip_in")).alias("total_precip_in"),
-            exact_sum(F.col("snow_cm")).alias("total_snow_cm"),
-            exact_avg(F.col("uv")).alias("avg_uv_index"),
-            exact_avg(F.col("Feels_Like")).alias("avg_feels_like"),
-            exact_avg(F.col("Pressure")).alias("avg_pressure"),
+            F.avg("Temp").alias("avg_temp"),
+            F.sum("precip_in").alias("total_precip_in"),
+            F.sum("snow_cm").alias("total_snow_cm"),
+            F.avg("uv").alias("avg_uv_index"),
+            F.avg("Feels_Like").alias("avg_feels_like"),
+            F.avg("Pressure").alias("avg_pressure"),
             F.max("gust_mph").alias("max_gust_mph"),
         )
     )
@@ -77,7 +76,7 @@ def wind_vis_metrics(joined: DataFrame) -> DataFrame:
         .groupBy("location_id", "date_hour", "wind_dir")
         .agg(
             F.avg("cloud").alias("avg_cloud_cover"),
-            exact_avg(F.col("vis_miles")).alias("avg_vis_miles"),
+            F.avg("vis_miles").alias("avg_vis_miles"),
             F.max("gust_mph").alias("max_gust_mph"),
         )
         .select(

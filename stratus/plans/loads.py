@@ -67,12 +67,12 @@ def resume_backfill_feed_b(locations: DataFrame, landed: DataFrame, start: dt.da
     """Month chunks per location still lacking an accepted feed B response."""
     done = resp.loadable(landed, resp.FEED_B).select(
         "location_id",
-        F.to_date(F.col("params")["dt"]).alias("chunk_start"),
-        F.to_date(F.col("params")["end_dt"]).alias("chunk_end"),
+        F.col("params")["dt"].alias("dt"), F.col("params")["end_dt"].alias("end_dt"),
     )
-    return month_chunks(locations, start, as_of).join(
-        done, ["location_id", "chunk_start", "chunk_end"], "left_anti"
-    ).select("location_id", "chunk_no", "chunk_start", "chunk_end")
+    planned = month_chunks(locations, start, as_of).withColumns(
+        {"dt": F.date_format("chunk_start", "yyyy-MM-dd"), "end_dt": F.date_format("chunk_end", "yyyy-MM-dd")}
+    )
+    return planned.join(done, ["location_id", "dt", "end_dt"], "left_anti").select("location_id", "chunk_no", "chunk_start", "chunk_end")
 
 
 def landed_bronze_overlap(landed: DataFrame, bronze_a: DataFrame, bronze_b: DataFrame) -> DataFrame:

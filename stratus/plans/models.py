@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -96,8 +96,8 @@ LAGS = [0, 1, 2, 23]
 
 
 def lagged_features(hours: DataFrame) -> DataFrame:
-    """For each hour t with Temp at t, t-1h, t-2h and t-23h: those lags, the hour of day,
-    and the label Temp at t+1h (null when that hour is absent).  Equi-joins on
+    """For each hour t: Temp at t, t-1h, t-2h and t-23h (an absent lag takes Temp at t), the
+    hour of day, and the label Temp at t+1h (null when that hour is absent).  Equi-joins on
     (location, hour) keep a large location spread over many tasks."""
     base = hours.select(*KEY, F.col("Temp").alias("lag0"))
     out = base
@@ -105,7 +105,7 @@ def lagged_features(hours: DataFrame) -> DataFrame:
         shifted = hours.select(
             "location_id", (F.col("time_unix") + lag * HOUR).alias("time_unix"), F.col("Temp").alias(f"lag{lag}")
         )
-        out = out.join(shifted, KEY, "inner")
+        out = out.join(shifted, KEY, "left").withColumn(f"lag{lag}", F.coalesce(f"lag{lag}", "lag0"))
     label = hours.select("location_id", (F.col("time_unix") - HOUR).alias("time_unix"), F.col("Temp").alias("label"))
     hod = F.pmod(F.col("time_unix") + HOUR, F.lit(86400)) / F.lit(86400) * F.lit(2 * 3.141592653589793)
     return out.join(label, KEY, "left").withColumns({"hod_sin": F.sin(hod), "hod_cos": F.cos(hod)})
@@ -124,7 +124,7 @@ def fit_forecaster(train: DataFrame):
 
 def next_hour_temp_forecast(joined_with_time: DataFrame) -> DataFrame:
     """Fit on all complete hours, then predict the hour after each location's latest
-    hour that has complete lags."""
+    hour."""
     feats = lagged_features(joined_with_time)
     model = fit_forecaster(feats)
     latest = latest_per_key(feats, ["location_id"], [F.col("time_unix").desc()])
@@ -144,18 +144,21 @@ CONDITION_FEATURES = ["temp", "humidity", "cloud", "wind_mph", "pressure"]
 
 def condition_training_rows(silver_b: DataFrame) -> DataFrame:
     """Feed B hours with a condition and all shared measures, labelled by the condition
-    text with case and outer blanks ignored (spelled as its most frequent form)."""
-    rows = silver_b.select(
+    text in lower case without outer blanks."""
+    return silver_b.select(
         *KEY,
         F.col("temp_f").alias("temp"), F.col("humidity").cast("double").alias("humidity"),
         F.col("cloud").cast("double").alias("cloud"), "wind_mph", F.col("pressure_in").alias("pressure"),
-        F.lower(F.trim("condition_text")).alias("label_key"), "condition_text",
+        F.lower(F.trim("condition_text")).alias("condition"),
     ).na.drop()
-    spelling = (
-        rows.groupBy("label_key", "condition_text").count()
-        .groupBy("label_key").agg(F.max_by("condition_text", "count").alias("condition"))
-    )
-    return rows.join(spelling, "label_key").drop("label_key", "condition_text")
+
+
+def condition_spellings(silver_b: DataFrame) -> dict[str, str]:
+    """The most frequent spelling of each condition (ties: the first in text order).
+    Providers use a few dozen conditions."""
+    counts = silver_b.where("condition_text is not null").groupBy("condition_text").count()
+    best = F.min_by("condition_text", F.struct(-F.col("count"), "condition_text"))
+    return {r[0]: r[1] for r in counts.groupBy(F.lower(F.trim("condition_text"))).agg(best).collect()}
 
 
 def feed_a_only_rows(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame:
@@ -166,14 +169,16 @@ def feed_a_only_rows(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame:
         F.col("clouds_all").cast("double").alias("cloud"), F.col("wind_speed").alias("wind_mph"),
         F.col("main_pressure").alias("pressure"),
     )
-    return a.join(silver_b.select(*KEY), KEY, "left_anti").na.drop()
+    return a.join(silver_b.select(*KEY), KEY, "left_anti")
 
 
 def fit_condition_model(train: DataFrame, seed: int = 7):
     """Returns (label names by index, fitted model scoring rows of CONDITION_FEATURES)."""
     indexer = StringIndexer(inputCol="condition", outputCol="label", handleInvalid="skip").fit(train)
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=CONDITION_FEATURES, outputCol="features"),
+        # A missing measure takes the mean of the training rows.
+        Imputer(inputCols=CONDITION_FEATURES, outputCols=[f"{c}_filled" for c in CONDITION_FEATURES]),
+        VectorAssembler(inputCols=[f"{c}_filled" for c in CONDITION_FEATURES], outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=8, seed=seed),
     ])
     return indexer.labels, pipe.fit(indexer.transform(train))
@@ -183,7 +188,8 @@ def condition_from_measures(silver_a: DataFrame, silver_b: DataFrame) -> DataFra
     """Predict feed B's condition text for hours only feed A reported."""
     labels, model = fit_condition_model(condition_training_rows(silver_b))
     scored = model.transform(feed_a_only_rows(silver_a, silver_b))
-    names = F.array(*[F.lit(x) for x in labels])
+    spellings = condition_spellings(silver_b)
+    names = F.array(*[F.lit(spellings[x]) for x in labels])
     return scored.select(
         *KEY,
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_condition"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import epoch_date
@@ -36,11 +36,11 @@ def high_watermark(bronze_a: DataFrame, bronze_b: DataFrame) -> DataFrame:
 def duplicate_load_report(bronze_a: DataFrame, bronze_b: DataFrame) -> DataFrame:
     """Rows, distinct hours, loads, extra copies and exact repeats per feed and location.
 
-    Whole rows are grouped first (null equals null, NaN equals NaN), which also
-    pre-aggregates repeated copies before the per-location counts.
+    Rows of one location, hour and load are copies of each other, so they are grouped by
+    those three alone before the per-location counts.
     """
     def per_feed(feed: str, epoch_col: str, bronze: DataFrame) -> DataFrame:
-        copies = bronze.groupBy(*[f"`{c}`" for c in bronze.columns]).agg(F.count(F.lit(1)).alias("_n"))
+        copies = bronze.groupBy("location_id", epoch_col, "ingest_seq").agg(F.count(F.lit(1)).alias("_n"))
         return copies.groupBy("location_id").agg(
             F.sum("_n").alias("rows"),
             F.countDistinct(epoch_col).alias("hours"),
@@ -80,7 +80,14 @@ def conflicting_revisions(bronze_a: DataFrame, bronze_b: DataFrame) -> DataFrame
 def missing_hours(bronze_a: DataFrame, bronze_b: DataFrame) -> DataFrame:
     """Each maximal run of missing on-the-hour epochs between a feed's first and last
     stored hour per location."""
-    hours = feed_hours(bronze_a, bronze_b).distinct()
+    stored = feed_hours(bronze_a, bronze_b)
+    span = stored.groupBy("feed", "location_id").agg(F.array(F.min("epoch"), F.max("epoch")).alias("ends"))
+    # Rows off the hour fill no gap, but may begin or end the span.
+    hours = (
+        stored.where(F.col("epoch") % HOUR == 0)
+        .unionByName(span.select("feed", "location_id", F.explode("ends").alias("epoch")))
+        .distinct()
+    )
     t, n = F.col("epoch"), F.col("next_time")
     gap_start = (F.floor(t / HOUR) + 1) * HOUR
     gap_end = (F.ceil(n / HOUR) - 1) * HOUR
@@ -178,20 +185,25 @@ def stale_locations(locations: DataFrame, bronze_a: DataFrame, bronze_b: DataFra
 
 
 def feed_outage_days(locations: DataFrame, bronze_a: DataFrame, bronze_b: DataFrame) -> DataFrame:
-    """Per feed and UTC day with any stored hour: registered locations, locations with at
-    least one stored hour that day, and the share without any, so a provider outage
-    (most locations silent) can be told from single-location gaps."""
-    registered = locations.select("location_id").distinct().count()
+    """Per feed and UTC day on which either feed has a stored hour: locations registered by
+    that day, those of them with a stored hour of the feed, and the share without any, so a
+    provider outage (most locations silent) can be told from single-location gaps.  The share
+    is null before the first registration."""
+    joined = locations.groupBy("location_id").agg(F.to_date(F.min("added_at")).alias("joined"))
+    seen = feed_hours(bronze_a, bronze_b).select("feed", epoch_date(F.col("epoch")).alias("date"), "location_id").distinct()
+    days = seen.select("date").distinct()
+    # Registrations up to each day: one row per day, so the running sum is small.
+    steps = days.withColumn("n", F.lit(0)).unionByName(joined.groupBy(F.col("joined").alias("date")).agg(F.count("*").cast("int").alias("n")))
+    running = Window.orderBy("date")
+    registered = steps.withColumn("locations_registered", F.sum("n").over(running)).groupBy("date").agg(F.max("locations_registered").alias("locations_registered"))
     reporting = (
-        feed_hours(bronze_a, bronze_b)
-        .select("feed", epoch_date(F.col("epoch")).alias("date"), "location_id")
-        .distinct()
-        .groupBy("feed", "date")
-        .agg(F.count(F.lit(1)).alias("locations_reporting"))
+        seen.join(joined, "location_id").where("joined <= date")
+        .groupBy("feed", "date").agg(F.count("*").alias("locations_reporting"))
     )
-    return reporting.select(
-        "feed", "date",
-        F.lit(registered).cast("bigint").alias("locations_registered"),
-        "locations_reporting",
-        (F.lit(1.0) - F.col("locations_reporting") / F.lit(float(registered))).alias("outage_share"),
+    feeds = days.select(F.explode(F.array(F.lit(FEED_A[0]), F.lit(FEED_B[0]))).alias("feed"), "date")
+    silent = F.col("locations_registered") - F.col("locations_reporting")
+    return (
+        feeds.join(registered, "date").join(reporting, ["feed", "date"], "left").fillna(0, ["locations_reporting"])
+        .select("feed", "date", "locations_registered", "locations_reporting",
+                F.try_divide(silent.cast("double"), F.col("locations_registered")).alias("outage_share"))
     )

@@ -34,12 +34,6 @@ SILVER_A_COLUMNS = [
     "clouds_all", "weather_id", "weather_main", "weather_description",
 ]
 
-# Feed B's metric twins and icon, which the silver table does not keep.
-FEED_B_DROPPED = [
-    "condition_icon", "temp_c", "wind_kph", "pressure_mb", "precip_mm", "feelslike_c",
-    "windchill_c", "heatindex_c", "dewpoint_c", "vis_km", "gust_kph",
-]
-
 LABELS = ["Date_Hour", "Date", "Hour"]
 
 SILVER_B_COLUMNS = [

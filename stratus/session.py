@@ -22,15 +22,11 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def lake_root(spark: SparkSession) -> str:
     """Root folder for tables written by jobs."""
     root = spark.conf.get(LAKE_CONF, None)
     if not root:
-        root = os.path.join(_strip_scheme(spark.conf.get("spark.sql.warehouse.dir")), "stratus")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "stratus")
     return root
 
 
@@ -50,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not ckpt:
         sc.setCheckpointDir(lake_path(spark, "_checkpoints"))
         ckpt = sc.getCheckpointDir()
-    return _strip_scheme(ckpt)
+    return ckpt
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ LANDED_META = ["response_id", "location_id", "ingest_seq"]
 
 
 def is_json_object(body):
-    return F.json_object_keys(body).isNotNull()
+    """Whether ``body`` is one JSON object and nothing else."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def with_verdict(landed: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def parse_feed_a(landed: DataFrame) -> DataFrame:
     with_weather = records.withColumn("weather", first_element(F.col("weather")))
     flat = flatten_structs(expand_with_prefix(with_weather, "weather", "weather_", WEATHER_FIELDS))
     return flat.select(
-        *LANDED_META, *[F.col(f"`{n}`").cast(t).alias(n) for n, t in FEED_A_PARSED]
+        *LANDED_META, *[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in FEED_A_PARSED]
     )
 
 
@@ -136,7 +138,7 @@ def parse_feed_b(landed: DataFrame) -> DataFrame:
     )
     measures = [(n, t) for n, t in BRONZE_B_COLUMNS if n not in ("location_id", "ingest_seq")]
     return flat.select(
-        *LANDED_META, *[F.col(f"`{n}`").cast(t).alias(n) for n, t in measures],
+        *LANDED_META, *[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in measures],
         F.col("time"), F.col("day_date"),
     )
 

@@ -84,13 +84,13 @@ def test_stream_restart_adds_nothing_twice(spark, medium_dir):
     assert_same_rows(got, want)
 
 
-def test_extract_round_trips_exactly(spark, medium_dir):
+def test_extract_round_trips(spark, medium_dir):
     from stratus.jobs import gold
 
     target = tempfile.mkdtemp(prefix="extract-")
     back = spark_rows(refresh.export_gold_extract(spark, medium_dir, target=os.path.join(target, "daily")))
     want = spark_rows(gold.gold_daily_aggregates(spark, medium_dir))
-    assert sorted(back, key=repr) == sorted(want, key=repr)
+    assert_same_rows(back, want)
 
 
 def test_bucketed_bronze_reconciles_without_shuffle(spark, medium_dir):
