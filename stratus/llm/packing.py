@@ -29,7 +29,7 @@ CAPACITY = 2048
 #: Pieces numbered together by one task.
 BUCKET_ROWS = 100_000
 #: Fillings tried before the best plan so far is taken.
-SEARCH_STEPS = 20_000
+SEARCH_STEPS = 4_000
 
 #: A plan's entry: how many sequences are filled so, and their pieces as (length, count).
 Filling = tuple[int, tuple[tuple[int, int], ...]]
@@ -84,55 +84,79 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Filling]:
     return [(many, pieces) for same in open_by_room.values() for many, pieces in same]
 
 
-def completions(counts: dict[int, int], capacity: int, limit: int = 12) -> list[tuple[int, ...]]:
+def completions(counts: dict[int, int], capacity: int, width: int = 8) -> list[tuple[int, ...]]:
     """Undominated fillings around the largest piece, least waste first.
 
     A filling is dominated if a piece outside it could take the place of a smaller one in it,
-    or could still be added.
+    or could still be added.  Longer pieces are tried first, ``width`` at each place, and
+    three fillings without waste are enough.
     """
-    sizes = sorted((s for s, n in counts.items() if n), reverse=True)
-    largest, found, steps = sizes[0], [], 0
+    sizes = sorted(counts, reverse=True)
+    falling = [-s for s in sizes]
+    largest, found, steps, perfect = sizes[0], set(), 0, 0
 
     def dominated(chosen: Counter, waste: int) -> bool:
-        free = [s for s in sizes if counts[s] - chosen[s] > 0]
-        return any(s <= waste for s in free) or any(0 < s - c <= waste for c in chosen if c != largest for s in free)
+        if not waste:
+            return False
+        smallest = next((s for s in reversed(sizes) if counts[s] > chosen[s]), capacity)
+        longer = (sizes[bisect_left(falling, -c - waste) : bisect_left(falling, -c)] for c in chosen if c != largest)
+        return smallest <= waste or any(counts[s] > chosen[s] for own in longer for s in own)
 
     stack = [((largest,), capacity - largest, 0)]
-    while stack and steps < 400 and len(found) < limit:
+    while stack and steps < 200 and perfect < 3:
         chosen, room, k = stack.pop()
         steps += 1
-        have = Counter(chosen)
-        nexts = [j for j in range(k, len(sizes)) if sizes[j] <= room and have[sizes[j]] < counts[sizes[j]]]
-        if not nexts:
-            if not dominated(have, room):
-                found.append(chosen)
-            continue
-        stack.extend(((*chosen, sizes[j]), room - sizes[j], j) for j in reversed(nexts[:limit]))
-    return sorted(set(found), key=lambda c: (capacity - sum(c), len(c))) or [(largest,)]
+        have, nexts = Counter(chosen), []
+        for j in range(max(k, bisect_left(falling, -room)), len(sizes)):
+            if have[sizes[j]] < counts[sizes[j]]:
+                nexts.append(j)
+                if len(nexts) == width:
+                    break
+        if nexts:
+            stack.extend(((*chosen, sizes[j]), room - sizes[j], j) for j in reversed(nexts))
+        elif not dominated(have, room):
+            found.add(chosen)
+            perfect += room == 0
+    return sorted(found, key=lambda c: (capacity - sum(c), len(c), c)) or [(largest,)]
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[Filling]:
     """Fillings that together hold ``counts`` pieces of each length."""
-    counts = {s: n for s, n in counts.items() if n}
-    best, least = best_fit(counts, capacity), least_sequences(counts, capacity)
-    most, steps = sum(n for n, _ in best), 0
-    total = sum(s * n for s, n in counts.items())
-    stack: list[tuple[dict[int, int], list[Filling], int, int]] = [(counts, [], 0, 0)]
-    while stack and most > least and steps < SEARCH_STEPS:
-        left, plan, used, waste = stack.pop()
-        steps += 1
-        if waste > (most - 1) * capacity - total:
-            continue
-        if not left:
-            best, most = plan, used
-            continue
-        branches = []
-        for chosen in completions(left, capacity):
-            pieces = Counter(chosen)
-            many = min(left[s] // n for s, n in pieces.items())
-            rest = {s: n - many * pieces[s] for s, n in left.items() if n > many * pieces[s]}
-            branches.append((rest, [*plan, (many, tuple(pieces.items()))], used + many, waste + many * (capacity - sum(chosen))))
-        stack.extend(reversed(branches))
+    left = {s: n for s, n in counts.items() if n}
+    best, least = best_fit(left, capacity), least_sequences(left, capacity)
+    most, steps, used, waste = sum(n for n, _ in best), 0, 0, 0
+    total = sum(s * n for s, n in left.items())
+    if most == least:
+        return best
+    # Depth first, taking pieces from ``left`` and putting them back on the way up.
+    path: list[Filling] = []
+    untried = [completions(left, capacity)[::-1]]
+    while untried and most > least and steps < SEARCH_STEPS:
+        if untried[-1]:
+            steps += 1
+            pieces = tuple(Counter(untried[-1].pop()).items())
+            many = min(left[s] // n for s, n in pieces)
+            lost = many * (capacity - sum(s * n for s, n in pieces))
+            if waste + lost > (most - 1) * capacity - total:
+                continue
+            for s, n in pieces:
+                left[s] -= many * n
+                if not left[s]:
+                    del left[s]
+            path.append((many, pieces))
+            used, waste = used + many, waste + lost
+            if left:
+                untried.append(completions(left, capacity)[::-1])
+                continue
+            best, most = list(path), used
+        else:
+            untried.pop()
+            if not path:
+                break
+        many, pieces = path.pop()
+        used, waste = used - many, waste - many * (capacity - sum(s * n for s, n in pieces))
+        for s, n in pieces:
+            left[s] = left.get(s, 0) + many * n
     return best
 
 
