@@ -4,9 +4,10 @@ densification, banded buckets and star-shaped candidate edges.
 Each document's distinct word shingles are hashed once.  The hash range is cut into
 ``BINS`` bins whose minima form the signature; an empty bin copies the bin that its own
 fixed sequence of random probes meets first.  Bands of ``ROWS`` bins give the buckets.  A
-bucket never emits all its pairs: every member is compared with the bucket's centre, and
-further rounds with a few other centres compare members of still unconnected components
-until a round finds no link.  Candidates are confirmed on the full shingle sets.
+bucket never emits all its pairs: every member is compared with the bucket's centre, the one
+that has most company in all its buckets.  Members of buckets that stay unconnected then meet
+in finer buckets, of two bands each, around another centre in every round, until rounds hardly
+find a link.  Candidates are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from stratus.llm.storage import stored
 #: 24 bands of 4 bins: a pair of similarity 0.8 shares no bucket with probability 3e-6.
 BANDS, ROWS = 24, 4
 BINS = BANDS * ROWS
-#: Centres of a bucket, in all rounds after the first.
-CENTRES = 8
+#: Rounds end when fewer comparisons than one in so many find a link.
+YIELD = 10_000
 #: Shingles compared by one task for one centre; a larger group is split.
 GROUP_SHINGLES = 2_000_000
 
@@ -129,6 +130,45 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, shingle: int, lower: bool, pe
     )
 
 
+def _in_company(members: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that hold several, with the bucket's size."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return members.join(sizes, "bucket")
+
+
+def _labelled(members: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """``members`` with the component each belongs to so far, at first its own."""
+    if parts is None:
+        return members.withColumn("component", F.col("key"))
+    named = members.join(parts.withColumnRenamed("vertex", "key"), "key", "left")
+    return named.withColumn("component", F.coalesce("component", "key"))
+
+
+def _star_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs (a, b, n_a) of each bucket's centre with members of other components whose set
+    sizes allow a link; b is the one with more company."""
+    order = F.col("who") if turn == 0 else F.xxhash64("key", "bucket", F.lit(turn))
+    centres = members.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "who", "component")).alias("c"))
+    return (
+        members.join(centres, "bucket")
+        .where("component != c.component and 100 * least(who.n, c.who.n) >= %d * greatest(who.n, c.who.n)" % percent)
+        .select(F.greatest("who", "c.who").alias("a"), F.least("who", "c.who").alias("b"))
+        .select(F.col("a.key").alias("a"), F.col("b.key").alias("b"), F.col("a.n").alias("n_a"))
+        .distinct()
+    )
+
+
+def _finer(members: DataFrame, classes: DataFrame, met: DataFrame) -> DataFrame:
+    """Members of buckets with several components, in buckets that agree in two bands."""
+    components = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = members.join(components.where("low < high").select("bucket"), "bucket").select("key").distinct()
+    pairs = F.sequence(F.lit(0), F.lit(BANDS * (BANDS // 2 - 1) - 1))
+    first, second = (lambda i: i % BANDS), (lambda i: (i % BANDS + F.floor(i / BANDS).cast("int") + 1) % BANDS)
+    both = F.transform(pairs, lambda i: F.xxhash64(F.get("buckets", first(i)), F.get("buckets", second(i))))
+    fine = classes.join(apart, "key").select("key", F.explode(both).alias("bucket"))
+    return _in_company(fine).select("key", "bucket").join(met, "key")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, row_key, n_shingles,
     component_id (the smallest doc_id reachable over links of at least ``percent`` %
@@ -142,43 +182,33 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, lower:
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     rows = stored(_signatures(docs, shingle, lower))
     sets = ["set_a", "set_b", "n_shingles"]
-    classes = stored(rows.where("n_shingles > 0").groupBy(*sets).agg(F.min("row_key").alias("key")))
-    members = (
-        rows.withColumnRenamed("row_key", "key")
-        .join(classes.select("key"), "key", "left_semi")
-        .select("key", F.col("n_shingles").alias("n"), F.explode("buckets").alias("bucket"))
-    )
-    shared = members.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    members = stored(members.join(shared.select("bucket"), "bucket"))
+    same = rows.where("n_shingles > 0").groupBy(*sets)
+    classes = stored(same.agg(F.min("row_key").alias("key"), F.any_value("buckets").alias("buckets")))
+    members = _in_company(classes.select("key", F.col("n_shingles").alias("n"), F.explode("buckets").alias("bucket")))
+    # Sorts first who has most company.
+    who = F.struct((-F.col("company")).alias("order"), "key", "n").alias("who")
+    met = stored(members.groupBy("key", "n").agg(F.sum("size").alias("company")).select("key", who))
+    members = stored(members.select("key", "bucket").join(met, "key"))
     # Only documents that share a bucket are ever compared.
     texts = docs.select(F.col("row_key").alias("key"), "text")
-    texts = stored(texts.join(members.select("key").distinct().hint("shuffle_hash"), "key", "left_semi"))
-    labelled, links, turn = members.withColumn("component", F.col("key")), None, 0
+    texts = stored(texts.join(met.select("key").hint("shuffle_hash"), "key", "left_semi").dropDuplicates(["key"]))
+    links, parts, turn = None, None, 0
     while True:
-        # First the same centre in all of a group's buckets, then another one in each.
-        order = F.col("key") if turn == 0 else F.xxhash64("key", "bucket", F.lit(turn))
-        seat = F.lit(0) if turn == 0 else F.pmod(F.xxhash64("key", F.lit(-turn)), F.lit(CENTRES))
-        centres = labelled.groupBy("bucket", seat.alias("seat")).agg(F.min(F.struct(order.alias("o"), "key", "component", "n")).alias("c"))
-        pairs = stored(
-            labelled.join(centres, "bucket")
-            .where("component != c.component and 100 * least(n, c.n) >= %d * greatest(n, c.n)" % percent)
-            .select(F.col("key").alias("a"), F.col("c.key").alias("b"), F.col("n").alias("n_a"))
-            .distinct()
-        )
-        if pairs.isEmpty():
-            break
+        pairs = stored(_star_pairs(_labelled(members, parts), turn, percent))
+        compared = pairs.count()
         found = stored(_confirmed(texts, pairs, shingle, lower, percent))
-        if found.isEmpty():
+        linked = found.count()
+        if linked:
+            links = found if links is None else links.unionByName(found)
+            parts = stored(connected_components(links))
+        if turn and linked * YIELD <= compared:
             break
-        links = found if links is None else links.unionByName(found)
-        parts = stored(connected_components(links))
-        labelled = members.join(parts.withColumnRenamed("vertex", "key"), "key", "left").withColumn(
-            "component", F.coalesce("component", "key")
-        )
+        if not turn:
+            members = stored(_finer(_labelled(members, parts), classes, met))
         turn += 1
-    named = classes
+    named = classes.drop("buckets")
     if links is not None:
-        named = classes.join(parts.withColumnRenamed("vertex", "key"), "key", "left")
+        named = named.join(parts.withColumnRenamed("vertex", "key"), "key", "left")
         named = named.withColumn("key", F.coalesce("component", "key")).drop("component")
     placed = rows.select("doc_id", "row_key", *sets).join(named, sets, "left")
     ranked = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
