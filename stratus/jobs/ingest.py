@@ -14,6 +14,7 @@ from stratus.plans.quality import high_watermark
 from stratus.schemas import BRONZE_A_COLUMNS, BRONZE_B_COLUMNS, LANDED_COLUMNS
 from stratus.session import run_path
 from stratus.sources import responses as resp
+from stratus.sources.fetch import Transport, fetch_responses
 from stratus.sources.tables import append_by_name, conform, create_namespace, overwrite_path, path_exists
 
 # Run time assumed by planning jobs when none is given: the end of the stored span.
@@ -158,12 +159,15 @@ def landed_bronze_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------ bronze loads
 
-def _stage_batch(spark: SparkSession, data_dir: str, feed: str, archive_dir: str | None) -> DataFrame:
-    """The feed's landed responses, archived raw and with rejected ones quarantined."""
-    batch = landed(spark, data_dir).where(F.col("feed") == feed)
+def _landed_batch(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return landed(spark, data_dir).where(F.col("feed") == feed)
+
+
+def _stage_batch(batch: DataFrame, feed: str, archive_dir: str | None = None) -> None:
+    """Archive a feed's responses raw and quarantine the rejected ones."""
+    spark = batch.sparkSession
     archive_raw(batch, archive_dir or table_path(spark, "raw_archive"))
     resp.split_failed_responses(batch).write.mode("append").parquet(table_path(spark, f"quarantine_{feed}"))
-    return batch
 
 
 def backfill_feed_a(
@@ -172,7 +176,8 @@ def backfill_feed_a(
     """Load all landed feed A history from epoch ``floor`` on into bronze A, replacing its rows."""
     start(spark)
     create_namespace(spark, DATABASE, make_current=False)
-    batch = _stage_batch(spark, data_dir, resp.FEED_A, archive_dir)
+    batch = _landed_batch(spark, data_dir, resp.FEED_A)
+    _stage_batch(batch, resp.FEED_A, archive_dir)
     return publish(resp.bronze_rows_a(batch, floor), "bronze_feed_a")
 
 
@@ -182,7 +187,8 @@ def backfill_feed_b(
     """Load all landed feed B history from epoch ``floor`` on into bronze B, replacing its rows."""
     start(spark)
     create_namespace(spark, DATABASE, make_current=False)
-    batch = _stage_batch(spark, data_dir, resp.FEED_B, archive_dir)
+    batch = _landed_batch(spark, data_dir, resp.FEED_B)
+    _stage_batch(batch, resp.FEED_B, archive_dir)
     return publish(resp.bronze_rows_b(batch, floor), "bronze_feed_b")
 
 
@@ -192,6 +198,8 @@ def _increment(
     feed: str,
     bronze_path: str | None,
     as_of: str | None,
+    transport: Transport | None,
+    pause_s: float,
 ) -> DataFrame:
     is_a = feed == resp.FEED_A
     columns = BRONZE_A_COLUMNS if is_a else BRONZE_B_COLUMNS
@@ -201,9 +209,11 @@ def _increment(
         bronze_path = bronze_path or run_path(spark, f"bronze_{feed}")
         overwrite_path(conform(stored, columns), bronze_path)
     bronze_now = spark.read.parquet(bronze_path)
-    batch = _stage_batch(spark, data_dir, feed, None)
+    batch = _landed_batch(spark, data_dir, feed)
     if as_of:
         run_time = ts_literal(as_of)
+    elif transport:
+        run_time = F.current_timestamp()
     else:
         # The run time is when this run's responses arrived (now, if it fetched nothing).
         latest = batch.agg(F.max("fetched_at")).first()[0]
@@ -218,27 +228,40 @@ def _increment(
         run_time,
     ).where(F.col("feed") == feed)
     plan.write.mode("overwrite").parquet(table_path(spark, f"requests_{feed}"))
+    if transport:
+        # Stored at once, so that no later step sends a request again.
+        load = (bronze_now.agg(F.max("ingest_seq")).first()[0] or 0) + 1
+        fetched, requests = run_path(spark, f"fetched_{feed}"), spark.read.parquet(table_path(spark, f"requests_{feed}"))
+        fetch_responses(requests, transport, load, pause_s=pause_s).write.parquet(fetched)
+        batch = spark.read.parquet(fetched)
+    _stage_batch(batch, feed)
     rows = resp.bronze_rows_a(batch) if is_a else resp.bronze_rows_b(batch)
     append_by_name(rows, bronze_path, columns)
     return spark.read.parquet(bronze_path)
 
 
 def increment_feed_a(
-    spark: SparkSession, data_dir: str, bronze_path: str | None = None, as_of: str | None = None
+    spark: SparkSession, data_dir: str, bronze_path: str | None = None, as_of: str | None = None,
+    transport: Transport | None = None, pause_s: float = 1.0,
 ) -> DataFrame:
     """Incremental feed A load: plan requests from each location's mark minus five days,
-    quarantine rejected responses, append accepted hours to bronze A by column name."""
+    quarantine rejected responses, append accepted hours to bronze A by column name.
+
+    With a ``transport`` the planned requests are sent, each followed by a pause of
+    ``pause_s`` seconds; without one the landed responses are loaded."""
     start(spark)
-    return _increment(spark, data_dir, resp.FEED_A, bronze_path, as_of)
+    return _increment(spark, data_dir, resp.FEED_A, bronze_path, as_of, transport, pause_s)
 
 
 def increment_feed_b(
-    spark: SparkSession, data_dir: str, bronze_path: str | None = None, as_of: str | None = None
+    spark: SparkSession, data_dir: str, bronze_path: str | None = None, as_of: str | None = None,
+    transport: Transport | None = None, pause_s: float = 1.0,
 ) -> DataFrame:
     """Incremental feed B load: plan 30-day requests from each location's mark minus five
-    days, quarantine rejected responses, append accepted hours to bronze B by name."""
+    days, quarantine rejected responses, append accepted hours to bronze B by name.
+    ``transport`` and ``pause_s`` are as for feed A."""
     start(spark)
-    return _increment(spark, data_dir, resp.FEED_B, bronze_path, as_of)
+    return _increment(spark, data_dir, resp.FEED_B, bronze_path, as_of, transport, pause_s)
 
 
 # ------------------------------------------------------------------ DuckDB statements of results

@@ -22,6 +22,9 @@ from stratus.sources.responses import request_key
 
 Transport = Callable[[str, dict, float], tuple[int, str]]
 
+#: Responses a task holds before it hands them on; a body can hold a month of hours.
+GROUP_RESPONSES = 16
+
 FETCHED_SCHEMA = "feed string, location_id bigint, params map<string,string>, status int, body string, fetched_at timestamp"
 
 
@@ -38,6 +41,8 @@ def fetch_responses(
     ``response_id`` is a hash of the run stamp and the request, so a repeated run of the
     same plan produces the same ids.
     """
+    columns = ["feed", "location_id", "params", "status", "body", "fetched_at"]
+
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -51,7 +56,10 @@ def fetch_responses(
                 out.append((feed, int(loc), p, int(status), body, pd.Timestamp.now(tz="UTC").tz_localize(None)))
                 if pause_s:
                     time.sleep(pause_s)
-            yield pd.DataFrame(out, columns=["feed", "location_id", "params", "status", "body", "fetched_at"])
+                if len(out) == GROUP_RESPONSES:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            yield pd.DataFrame(out, columns=columns)
 
     fetched = (
         requests.select("feed", "location_id", "params")

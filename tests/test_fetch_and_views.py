@@ -5,6 +5,8 @@ import json
 
 from pyspark.sql import functions as F
 
+from stratus.jobs._io import table_path
+from stratus.jobs.ingest import increment_feed_a
 from stratus.sources.fetch import fetch_responses
 from stratus.sources.responses import parse_feed_a, split_failed_responses
 from stratus.sources.tables import query_temp_view
@@ -55,3 +57,15 @@ def test_catalog_table_round_trip(spark, tmp_path):
     overwrite_table(df.limit(1), "weather_test.notes", path=str(tmp_path / "notes"))
     assert spark_rows(read_table(spark, "weather_test.notes")) == [(1, "a")]
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_increment_fetches_its_plan(spark, small_dir):
+    before = spark.read.parquet(f"{small_dir}/obs_feed_a.parquet")
+    load = before.agg(F.max("ingest_seq")).first()[0] + 1
+    after = increment_feed_a(spark, small_dir, as_of="2025-03-12 00:00:00", transport=made_up_transport, pause_s=0)
+    new = after.where(F.col("ingest_seq") == load)
+    plan = spark.read.parquet(table_path(spark, "requests_feed_a"))
+    start, end = (F.col("params")[c].cast("long") for c in ("start", "end"))
+    hours = plan.select(F.sum(F.floor((end - start) / 3600) + 1)).first()[0]
+    assert hours > 0 and new.count() == hours
+    assert after.count() == before.count() + hours
