@@ -5,9 +5,11 @@ Each document's distinct word shingles are hashed once.  The hash range is cut i
 ``BINS`` bins whose minima form the signature; an empty bin copies the bin that its own
 fixed sequence of random probes meets first.  Bands of ``ROWS`` bins give the buckets.  A
 bucket never emits all its pairs: every member is compared with the bucket's centre, the one
-that has most company in all its buckets.  Members of buckets that stay unconnected then meet
-in finer buckets, of two bands each, around another centre in every round, until rounds hardly
-find a link.  Candidates are confirmed on the full shingle sets.
+that has most company in all its buckets.  Members of buckets that stay unconnected then meet by
+their rarest shingles, of which similar sets always share one: first around centres again, and
+at last every member with all that are not yet in its component.  So documents that are alike
+only in a common template hardly meet, and no pair that shares a bucket is left out.
+Candidates are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from stratus.llm.storage import stored
 #: 24 bands of 4 bins: a pair of similarity 0.8 shares no bucket with probability 3e-6.
 BANDS, ROWS = 24, 4
 BINS = BANDS * ROWS
-#: Rounds end when fewer comparisons than one in so many find a link.
-YIELD = 10_000
+#: Bits of a shingle that name its counter, by which shingles are ranked from rare to common.
+COUNTER_BITS = 16
 #: Shingles compared by one task for one centre; a larger group is split.
 GROUP_SHINGLES = 2_000_000
 
@@ -144,29 +146,89 @@ def _labelled(members: DataFrame, parts: DataFrame | None) -> DataFrame:
     return named.withColumn("component", F.coalesce("component", "key"))
 
 
-def _star_pairs(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs (a, b, n_a) of each bucket's centre with members of other components whose set
-    sizes allow a link; b is the one with more company."""
-    order = F.col("who") if turn == 0 else F.xxhash64("key", "bucket", F.lit(turn))
-    centres = members.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), "who", "component")).alias("c"))
-    return (
-        members.join(centres, "bucket")
-        .where("component != c.component and 100 * least(who.n, c.who.n) >= %d * greatest(who.n, c.who.n)" % percent)
-        .select(F.greatest("who", "c.who").alias("a"), F.least("who", "c.who").alias("b"))
-        .select(F.col("a.key").alias("a"), F.col("b.key").alias("b"), F.col("a.n").alias("n_a"))
-        .distinct()
-    )
+def _similar_sizes(other: str, percent: int) -> str:
+    """Whether the set sizes of ``who`` and ``other`` allow a link."""
+    return f"100 * least(who.n, {other}.n) >= {percent} * greatest(who.n, {other}.n)"
+
+
+def _pairs(met: DataFrame, other: str) -> DataFrame:
+    """Distinct pairs (a, b, n_a) of ``who`` and ``other``; b is the one with more company."""
+    pairs = met.select(F.greatest("who", other).alias("a"), F.least("who", other).alias("b"))
+    return pairs.select(F.col("a.key").alias("a"), F.col("b.key").alias("b"), F.col("a.n").alias("n_a")).distinct()
+
+
+def _star_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each bucket's centre with its members of other components."""
+    centres = members.groupBy("bucket").agg(F.min(F.struct("who", "component")).alias("c"))
+    met = members.join(centres, "bucket").where("component != c.component").where(_similar_sizes("c.who", percent))
+    return _pairs(met, "c.who")
+
+
+def _apart(members: DataFrame) -> DataFrame:
+    """Members of buckets with several components, and the bucket's most common one."""
+    component = F.col("component")
+    kinds = members.groupBy("bucket").agg(F.min(component).alias("low"), F.max(component).alias("high"), F.mode(component).alias("main"))
+    return members.join(kinds.where("low < high").select("bucket", "main"), "bucket")
+
+
+def _remaining_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that meet by a rare shingle and share a band's bucket."""
+    members = _apart(members)
+    # Of two components one is not the most common.
+    others = members.where("component != main").select("bucket", F.struct("who", "component", "rarest").alias("o"))
+    met = members.join(others, "bucket").where("component != o.component").where(_similar_sizes("o.who", percent))
+    # The smaller set brings only its rarest; of equal sizes, either may.
+    met = met.where("(rarest and who.n <= o.who.n) or (o.rarest and o.who.n <= who.n)")
+    pairs = _pairs(met, "o.who")
+    for end in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("key").alias(end), F.col("buckets").alias(f"{end}_buckets")), end)
+    return pairs.where(F.arrays_overlap("a_buckets", "b_buckets")).select("a", "b", "n_a")
+
+
+def rare_shingles(own: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The rarest shingles of a set, rarest first, and how many of them the smaller of two sets needs.
+
+    Sets of sizes m <= n that are ``percent`` % alike share at least percent * n / 100 shingles, and
+    2 * percent * m / (100 + percent).  In any common order, one of those is then among the first
+    of both that remain when all others but one are left out.
+    """
+    n = len(own)
+    ranked = own[np.lexsort((own, counts[own >> np.uint64(64 - COUNTER_BITS)]))]
+    return ranked[: n + 1 + -percent * n // 100], n + 1 + -2 * percent * n // (100 + percent)
 
 
-def _finer(members: DataFrame, classes: DataFrame, met: DataFrame) -> DataFrame:
-    """Members of buckets with several components, in buckets that agree in two bands."""
-    components = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = members.join(components.where("low < high").select("bucket"), "bucket").select("key").distinct()
-    pairs = F.sequence(F.lit(0), F.lit(BANDS * (BANDS // 2 - 1) - 1))
-    first, second = (lambda i: i % BANDS), (lambda i: (i % BANDS + F.floor(i / BANDS).cast("int") + 1) % BANDS)
-    both = F.transform(pairs, lambda i: F.xxhash64(F.get("buckets", first(i)), F.get("buckets", second(i))))
-    fine = classes.join(apart, "key").select("key", F.explode(both).alias("bucket"))
-    return _in_company(fine).select("key", "bucket").join(met, "key")
+def _by_rare_shingles(texts: DataFrame, shingle: int, lower: bool, percent: int) -> DataFrame:
+    """(key, bucket, rarest) for each rare shingle of ``texts`` that several of them have."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for words in hashed_words(batch.column("text"), lower):
+                for i in range(words.first, words.last):
+                    own = shingle_set(words, i, shingle) >> np.uint64(64 - COUNTER_BITS)
+                    counts += np.bincount(own.astype(np.int64), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    counts[counted.counter.to_numpy(np.int64)] = counted.n.to_numpy(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare, least = [], []
+            for words in hashed_words(batch.column("text"), lower):
+                for i in range(words.first, words.last):
+                    own, few = rare_shingles(shingle_set(words, i, shingle), counts, percent)
+                    rare.append(own.view(np.int64))
+                    least.append(few)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array(rare, pa.list_(pa.int64())), pa.array(least, pa.int64())], ["key", "rare", "least"]
+            )
+
+    ranked = texts.select("key", "text").mapInArrow(run, "key long, rare array<long>, least long")
+    ranked = ranked.select("key", "least", F.posexplode("rare").alias("at", "bucket"))
+    return _in_company(stored(ranked.select("key", "bucket", (F.col("at") < F.col("least")).alias("rarest")))).drop("size")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
@@ -192,20 +254,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, lower:
     # Only documents that share a bucket are ever compared.
     texts = docs.select(F.col("row_key").alias("key"), "text")
     texts = stored(texts.join(met.select("key").hint("shuffle_hash"), "key", "left_semi").dropDuplicates(["key"]))
-    links, parts, turn = None, None, 0
-    while True:
-        pairs = stored(_star_pairs(_labelled(members, parts), turn, percent))
-        compared = pairs.count()
-        found = stored(_confirmed(texts, pairs, shingle, lower, percent))
-        linked = found.count()
-        if linked:
+    links, parts = None, None
+    for step in ("bands", "rare shingles", "all others"):
+        named = _labelled(members, parts)
+        if step == "rare shingles":
+            apart = stored(_apart(named).select("key").distinct())
+            crowd = stored(texts.join(apart.hint("shuffle_hash"), "key", "left_semi"))
+            members = stored(_by_rare_shingles(crowd, shingle, lower, percent).join(met, "key"))
+            named = _labelled(members, parts)
+        pairs = _remaining_pairs(named, classes, percent) if step == "all others" else _star_pairs(named, percent)
+        found = stored(_confirmed(texts, stored(pairs), shingle, lower, percent))
+        if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             parts = stored(connected_components(links))
-        if turn and linked * YIELD <= compared:
-            break
-        if not turn:
-            members = stored(_finer(_labelled(members, parts), classes, met))
-        turn += 1
     named = classes.drop("buckets")
     if links is not None:
         named = named.join(parts.withColumnRenamed("vertex", "key"), "key", "left")

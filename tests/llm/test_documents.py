@@ -70,6 +70,17 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert Counter(map(tuple, got.collect())) == want
 
 
+def test_near_copies_are_found_among_documents_of_one_template(spark):
+    rng = random.Random(8)
+    template = " ".join(f"t{k}" for k in range(100))
+    own = [[f"o{rng.randrange(10**9)}" for _ in range(16)] for _ in range(1500)]
+    for k in range(20):  # 82% alike; all others are 75% alike
+        own[1400 + k][:5] = own[k][:5]
+    docs = spark.createDataFrame([(k, f"{template} {' '.join(w)}") for k, w in enumerate(own)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle=4).collect()}
+    assert got == {k: k - 1400 if 1400 <= k < 1420 else k for k in range(1500)}
+
+
 def test_one_document_of_each_group_stays(docs):
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
