@@ -148,6 +148,17 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, rows):
     assert all(len(s) == 1 for s in homes.values())
 
 
+def test_large_groups_fill_as_few_shards_as_they_can(spark):
+    texts = ["a"] * 100 + ["b"] * 24 + ["c"] * 20 + [f"single {k}" for k in range(176)]  # shards of 40
+    got = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shards=8).collect()
+    assert set(Counter(r.shard for r in got).values()) == {40}
+    assert len({(r.shard, r.slot) for r in got}) == len({r.doc_id for r in got}) == len(texts)
+    homes = defaultdict(set)
+    for r in got:
+        homes[texts[r.doc_id]].add(r.shard)
+    assert [len(homes[t]) for t in "abc"] == [3, 1, 1]
+
+
 def test_full_notices_are_told_apart(spark):
     conditions = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
         following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions
