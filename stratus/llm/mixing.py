@@ -1,15 +1,15 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment of equal-token blocks.
 
-Documents are dealt to shards.  In each shard the sources' targets compete for blocks of
-``BLOCK`` words: every block goes to the source with the highest quotient target / (2 k + 1),
-k being the blocks it has.  A source's quota then selects blocks from its documents in
-seeded order, beginning again at the first when all are taken.
+The sources' targets compete for blocks of ``BLOCK`` words over the whole corpus: every block
+goes to the source with the highest quotient target / (2 k + 1), k being the blocks it has.
+Documents are dealt to shards, and a source's quota is shared among its shards by their words,
+each shard taking over what the ones before it left by rounding.  A shard's share then selects
+words from its documents in seeded order, beginning again at the first when all are taken.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,20 +92,17 @@ def mix_sources(
     shards = total // SHARD_WORDS + 1
     sized = sized.withColumn("shard", F.pmod(F.xxhash64("turn"), F.lit(shards)))
     cells = sized.groupBy("source", "shard").agg(F.sum("size").alias("cell"))
+    # One row for each source.
+    own = targets.orderBy(F.col("source").isNull(), "source").collect()
+    wanted, most = np.array([r.target for r in own]), np.array([r.source_size * repeats for r in own], np.int64)
+    blocks = sainte_lague(wanted, round(wanted.sum() / BLOCK), -(-most // BLOCK))
+    whole = [(*r, int(n)) for r, n in zip(own, np.minimum(blocks * BLOCK, most))]
+    targets = docs.sparkSession.createDataFrame(whole, "source string, source_size long, target double, whole long")
     same = F.col("t.source").eqNullSafe(F.col("c.source"))
-    cells = cells.alias("c").join(targets.alias("t"), same).select("c.*", "t.source_size", "t.target")
-
-    def quotas(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("source", na_position="last")
-        wanted = (shard.target * shard.cell / shard.source_size.clip(lower=1)).to_numpy()
-        most = shard.cell.to_numpy() * repeats // BLOCK
-        return shard.assign(quota=sainte_lague(wanted, round(wanted.sum() / BLOCK), most) * BLOCK)
-
-    cells = stored(
-        cells.groupBy("shard").applyInPandas(
-            quotas, "source string, shard long, cell long, source_size long, target double, quota long"
-        )
-    )
+    cells = cells.alias("c").join(targets.alias("t"), same).select("c.*", "t.source_size", "t.target", "t.whole")
+    upto = F.sum("cell").over(Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0))
+    share = "cast(whole as decimal(19, 0)) * (%s) div greatest(source_size, 1)"
+    cells = stored(cells.withColumn("upto", upto).withColumn("quota", F.expr(f"{share % 'upto'} - {share % 'upto - cell'}")))
     before = Window.partitionBy("shard", "source").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("start", F.coalesce(F.sum("size").over(before), F.lit(0)))
     same = F.col("d.source").eqNullSafe(F.col("c.source")) & (F.col("d.shard") == F.col("c.shard"))

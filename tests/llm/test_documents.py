@@ -122,6 +122,18 @@ def test_mix_meets_its_targets(docs, rows):
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(r.taken for r in got)
 
 
+def test_small_sources_stay_in_the_mix_of_many_shards(spark, monkeypatch):
+    monkeypatch.setattr("stratus.llm.mixing.SHARD_WORDS", 500)
+    rows = [(k, "a b c d e f g h i j", "small" if k < 60 else "large") for k in range(3000)]
+    by = defaultdict(list)
+    for r in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 1)).collect():
+        by[r.source].append(r)
+    assert by["small"][0].target == 1800
+    for own in by.values():
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 64
+        assert all(0 <= r.taken <= 3 * r["size"] for r in own)
+
+
 def test_seats_go_to_the_highest_quotients():
     import numpy as np
 
