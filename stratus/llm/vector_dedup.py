@@ -1,7 +1,8 @@
 """Near-duplicate vectors within a label, by a robust-pruned graph.
 
-* Vectors are dealt to clusters around pivots of their label, each to its ``OVERLAP``
-  nearest, so that clusters overlap.
+* Vectors are dealt to clusters around pivots of their label: each to its nearest and to all
+  that may be the nearest of a vector it links with, so that a cluster holds every link of
+  those nearest to it.
 * Every cluster builds a flat graph: a vector keeps those near neighbours that no other
   kept neighbour leads to.  A vector's adjacency lists from all its clusters are united.
 * Each vector's links are then searched in its nearest cluster: greedily from the
@@ -26,7 +27,7 @@ from stratus.llm.components import connected_components
 from stratus.llm.storage import stored
 
 #: Vectors for each pivot, and pivots in all: beyond that clusters grow and are cut into parts.
-CLUSTER, PIVOTS, OVERLAP = 2_000, 8_192, 3
+CLUSTER, PIVOTS = 2_000, 8_192
 #: Vectors that one task compares others with.
 PART = 6_000
 #: Near neighbours considered and kept, and how much longer a way over a kept one may be.
@@ -120,8 +121,10 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _dealt(classes: DataFrame) -> DataFrame:
-    """Deal every vector to its nearest clusters: cluster, home (whether it is the nearest)."""
+def _dealt(classes: DataFrame, least: float) -> DataFrame:
+    """Deal every vector to the clusters where it may have links: cluster, home (whether it is the nearest)."""
+    # Linked vectors are at most one link's angle apart, so each one's nearest pivot is at most two further from the other than its own.
+    reach = 2 * np.arccos(least) + 1e-6
     share = max(1.0, classes.count() / CLUSTER / PIVOTS)
     sizes = classes.groupBy("label").agg(F.count("*").alias("size"))
     # About one vector in CLUSTER, and at most about PIVOTS.
@@ -136,9 +139,10 @@ def _dealt(classes: DataFrame) -> DataFrame:
                 if label not in pivots:
                     yield own.assign(cluster=0, home=True)
                     continue
-                nearest = np.argsort(-(_unit(own.embedding) @ pivots[label].T), 1, kind="stable")[:, :OVERLAP]
-                for k in range(nearest.shape[1]):
-                    yield own.assign(cluster=nearest[:, k], home=k == 0)
+                angle = np.arccos(np.clip(_unit(own.embedding) @ pivots[label].T, -1, 1))
+                nearest, near = angle.argmin(1), angle <= angle.min(1, keepdims=True) + reach
+                for k in np.flatnonzero(near.any(0)):
+                    yield own[near[:, k]].assign(cluster=k, home=nearest[near[:, k]] == k)
 
     return classes.mapInPandas(run, "key long, label int, embedding array<float>, copies long, cluster int, home boolean")
 
@@ -157,7 +161,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     classes = stored(
         rows.where("key is not null").groupBy("key", "label", "embedding").agg(F.count("*").alias("copies"))
     )
-    dealt = stored(_dealt(classes))
+    dealt = stored(_dealt(classes, least))
     parts = dealt.groupBy("label", "cluster").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("key", F.lit(9)), F.col("parts")).cast("int")
     cells = stored(dealt.join(F.broadcast(parts), ["label", "cluster"]).withColumn("part", part))

@@ -54,6 +54,16 @@ def test_vector_groups_match_all_pairs(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_vector_links_cross_clusters(spark, monkeypatch):
+    monkeypatch.setattr("stratus.llm.vector_dedup.CLUSTER", 30)
+    rng = np.random.default_rng(6)
+    x = (rng.normal(size=(900, 4)) + 0.5).astype(np.float32)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1)[:, None]
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(x)]
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
+    assert got == {k: int(n) - 1 for k, n in enumerate((unit @ unit.T >= 0.93).sum(1))}
+
+
 def test_cascade_is_exact_over_its_keys(spark):
     keys = spark.range(5000).select(F.col("id").cast("string").alias("key"))
     listed = keys.where("key % 9 = 0")
