@@ -56,6 +56,11 @@ def _run_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * _power_tables(len(sums))[1][starts])
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run ``values[start:end]``, wherever it stands."""
+    return _run_hash(_running(values), starts, ends)
+
+
 @dataclass
 class Words:
     """The words of texts ``first`` to ``last`` of a column; text i holds words
@@ -94,6 +99,16 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
 
 
+def text_slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """(first, last) of consecutive texts that hold ``most`` bytes or fewer, or one longer text."""
+    first, texts = 0, len(offsets) - 1
+    while first < texts:
+        last = int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1
+        last = min(max(first + 1, last), texts)
+        yield first, last
+        first = last
+
+
 def hashed_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     """Hash the words of all ``texts``, some texts at a time; ``lower`` equates A-Z with a-z."""
     if not len(texts):

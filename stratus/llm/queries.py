@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.llm.collocations import collocations
 from stratus.llm.license_scan import scan_licenses
 from stratus.llm.mixing import mix_sources
 from stratus.llm.near_dedup import near_duplicates
 from stratus.llm.packing import pack_documents
 from stratus.llm.passage_dedup import remove_repeated_passages
 from stratus.llm.sharding import shard_documents
+from stratus.llm.token_counts import count_tokens
 from stratus.llm.top_k import top_k
 from stratus.llm.toxicity import score_toxicity
 from stratus.llm.url_rules import Rule, judge_urls
@@ -93,3 +95,14 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of at least 0.93."""
     return near_duplicate_vectors(read_input(spark, data_dir, "embeddings"), least=0.93)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and which exceed 2,048; the vocabulary lies in the folder that
+    TOKENIZER_DIR names."""
+    return count_tokens(read_input(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), limit=2048)
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, of those found 100 times or more."""
+    return collocations(read_input(spark, data_dir, "documents"))
