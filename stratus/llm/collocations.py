@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from stratus.llm.hashing import mix, span_hashes, text_buffers, text_slices
 from stratus.llm.storage import stored
 
 #: Bytes of text in one shard; a longer text is a shard of its own.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: A phrase is named by the first place that holds it: the task and number of the shard there,
 #: and the row of its index, with so many bits for the last two.
 SHARD_BITS, ROW_BITS = 13, 30
@@ -58,6 +59,15 @@ def transformed(codes: np.ndarray, depth: int) -> np.ndarray:
     return codes[order - 1]
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each word; hashing takes many times a word's bytes, so some words at a time."""
+    hashes = []
+    for k in range(0, len(starts), 100_000):
+        own, last = starts[k : k + 100_000], ends[k : k + 100_000]
+        hashes.append(span_hashes(_BYTE[data[own[0] : last[-1]]], own - own[0], last - own[0]))
+    return np.concatenate(hashes)
+
+
 def _texts_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The bytes between each start and end as strings."""
     offsets = np.concatenate([[0], np.cumsum(ends - starts)])
@@ -72,20 +82,20 @@ def _indexes(docs: DataFrame, depth: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << SHARD_BITS
         for batch in batches:
-            offsets, data = text_buffers(batch.column("text"))
-            langs = batch.column("lang").dictionary_encode()
-            for first, last in text_slices(offsets, SHARD_BYTES):
-                cuts = offsets[first : last + 1] - offsets[first]
+            texts, langs = batch.column("text"), batch.column("lang").dictionary_encode()
+            ends_at = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64)
+            for first, last in text_slices(np.concatenate([[0], ends_at]), SHARD_BYTES):
+                cuts, data = text_buffers(texts.slice(first, last - first))
                 # A line feed after each text, so that no piece runs into the next one.
-                part = np.insert(_LOWER[data[offsets[first] : offsets[last]]], cuts[1:], 0x0A)
-                cuts = cuts + np.arange(len(cuts))
+                part = np.insert(_LOWER[data[cuts[0] : cuts[-1]]], cuts[1:] - cuts[0], 0x0A)
+                cuts = cuts - cuts[0] + np.arange(len(cuts))
                 stop = _STOP[part]
                 edges = np.diff((~stop & ~_BLANK[part]).astype(np.int8), prepend=0)
                 starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
                 if not len(starts):
                     continue
                 lang = langs.indices.to_numpy()[first + np.searchsorted(cuts, starts, "right") - 1]
-                keys = mix(span_hashes(_BYTE[part], starts, ends) + lang.astype(np.uint64))
+                keys = mix(_word_hashes(part, starts, ends) + lang.astype(np.uint64))
                 _, where, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
                 piece = np.cumsum(stop)[starts]
                 closes = np.flatnonzero(np.diff(piece, append=-1)) + 1
