@@ -97,34 +97,36 @@ def _indexes(docs: DataFrame, depth: int) -> DataFrame:
                 lang = langs.indices.to_numpy()[first + np.searchsorted(cuts, starts, "right") - 1]
                 keys = mix(_word_hashes(part, starts, ends) + lang.astype(np.uint64))
                 _, where, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+                # Frequent words get small codes, which compress well.
+                by_count = np.argsort(-counts, kind="stable")
+                where, which, counts = where[by_count], np.argsort(by_count)[which], counts[by_count]
                 piece = np.cumsum(stop)[starts]
                 closes = np.flatnonzero(np.diff(piece, append=-1)) + 1
                 bwt = transformed(np.insert(which + 1, closes, 0), depth).astype("<i4")
                 rows = len(closes) + np.cumsum(counts) - counts
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard]), pa.array([bwt.tobytes()]), *(
+                    [pa.array([shard]), pa.array([len(bwt)]), pa.array([pa.compress(bwt.tobytes(), "zstd", asbytes=True)]), *(
                         pa.LargeListArray.from_arrays(pa.array([0, len(x)], pa.int64()), x).cast(pa.list_(x.type))
                         for x in (
                             pa.array(rows), langs.dictionary.take(pa.array(lang[where])), _texts_of(part, starts[where], ends[where]).cast(pa.string()),
                             pa.array(counts),
                         )
                     )],
-                    ["shard", "bwt", "rows", "langs", "words", "counts"],
+                    ["shard", "size", "bwt", "rows", "langs", "words", "counts"],
                 )
                 shard += 1
 
-    # The field names carry over to the words' rows.
-    return docs.mapInArrow(run, "shard long, bwt binary, rows array<long>, langs array<string>, words array<string>, counts array<long>")
+    return docs.mapInArrow(run, "shard long, size long, bwt binary, rows array<long>, langs array<string>, words array<string>, counts array<long>")
 
 
 def _grown(held: DataFrame) -> DataFrame:
     """(shard, row, left, right, n) of the phrases one word longer than those ``held`` by the
-    shards (shard, bwt, held: their first rows, counts and names)."""
+    shards (shard, size, bwt, held: their first rows, counts and names)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, bwt, own in zip(*(batch.column(c) for c in ("shard", "bwt", "held"))):
-                bwt = np.frombuffer(bwt.as_buffer(), "<i4")
+            for shard, size, bwt, own in zip(*(batch.column(c) for c in ("shard", "size", "bwt", "held"))):
+                bwt = np.frombuffer(pa.decompress(bwt.as_buffer(), 4 * size.as_py(), "zstd"), "<i4")
                 row, n, name = (own.values.field(c).to_numpy() for c in ("row", "n", "name"))
                 left = np.full(len(bwt), -1)
                 left[np.repeat(row - np.cumsum(n) + n, n) + np.arange(n.sum())] = np.repeat(name, n)
@@ -142,11 +144,11 @@ def _grown(held: DataFrame) -> DataFrame:
 
 def _summed(counts: DataFrame, keys: list[str], least: int) -> DataFrame:
     """``counts`` of the phrases found ``least`` times over all shards, with their total ``f`` and
-    their ``name``; a group has one row per shard."""
+    their ``name``; ``names`` marks the row at that place.  A group has one row per shard."""
     same = Window.partitionBy(*keys)
     place = F.shiftleft("shard", ROW_BITS).bitwiseOR(F.col("row"))
-    summed = counts.withColumns({"place": place, "f": F.sum("n").over(same), "name": F.min(place).over(same)})
-    return stored(summed.where(F.col("f") >= least))
+    summed = counts.withColumns({"f": F.sum("n").over(same), "name": F.min(place).over(same)})
+    return stored(summed.where(F.col("f") >= least).withColumn("names", F.col("name") == place))
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -158,13 +160,13 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     words = indexes.select("shard", F.inline(F.arrays_zip("rows", "langs", "words", "counts"))).toDF("shard", "row", "lang", "phrase", "n")
     totals = stored(words.groupBy("lang").agg(F.sum("n").alias("words")))
     counts = _summed(words, ["lang", "phrase"], least)
-    levels = [counts.where("place = name").select("name", "lang", "phrase", F.col("phrase").alias("last"), "f", F.array("f").alias("heads"), F.array("f").alias("tails"))]
+    levels = [counts.where("names").select("name", "lang", "phrase", F.col("phrase").alias("last"), "f", F.array("f").alias("heads"), F.array("f").alias("tails"))]
     for _ in range(longest - 1):
         held = counts.groupBy("shard").agg(F.collect_list(F.struct("row", "n", "name")).alias("held"))
-        counts = _summed(_grown(indexes.select("shard", "bwt").join(held, "shard")), ["left", "right"], least)
+        counts = _summed(_grown(indexes.select("shard", "size", "bwt").join(held, "shard")), ["left", "right"], least)
         left = levels[-1].select(F.col("name").alias("left"), "lang", F.col("phrase").alias("begin"), "heads")
         right = levels[-1].select(F.col("name").alias("right"), "last", "tails")
-        new = counts.where("place = name").select("name", "left", "right", "f").join(left, "left").join(right, "right")
+        new = counts.where("names").select("name", "left", "right", "f").join(left, "left").join(right, "right")
         levels.append(stored(new.select(
             "name", "lang", F.concat_ws(" ", "begin", "last").alias("phrase"), "last", "f", "left", "right",
             F.concat("heads", F.array("f")).alias("heads"), F.concat("tails", F.array("f")).alias("tails"),
