@@ -90,6 +90,12 @@ def geocode_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return resp.geocode_locations(locations(spark, data_dir), landed(spark, data_dir))
 
 
+def plan_geocode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinate lookups to send: those of new locations and of ones whose lookups all failed."""
+    start(spark)
+    return L.plan_geocode_requests(locations(spark, data_dir), landed(spark, data_dir))
+
+
 # ------------------------------------------------------------------------ planning
 
 def lookback_ranges(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -163,7 +169,7 @@ def _landed_batch(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return landed(spark, data_dir).where(F.col("feed") == feed)
 
 
-def _stage_batch(batch: DataFrame, feed: str, archive_dir: str | None = None) -> None:
+def stage_batch(batch: DataFrame, feed: str, archive_dir: str | None = None) -> None:
     """Archive a feed's responses raw and quarantine the rejected ones."""
     spark = batch.sparkSession
     archive_raw(batch, archive_dir or table_path(spark, "raw_archive"))
@@ -177,7 +183,7 @@ def backfill_feed_a(
     start(spark)
     create_namespace(spark, DATABASE, make_current=False)
     batch = _landed_batch(spark, data_dir, resp.FEED_A)
-    _stage_batch(batch, resp.FEED_A, archive_dir)
+    stage_batch(batch, resp.FEED_A, archive_dir)
     return publish(resp.bronze_rows_a(batch, floor), "bronze_feed_a")
 
 
@@ -188,10 +194,17 @@ def backfill_feed_b(
     start(spark)
     create_namespace(spark, DATABASE, make_current=False)
     batch = _landed_batch(spark, data_dir, resp.FEED_B)
-    _stage_batch(batch, resp.FEED_B, archive_dir)
+    stage_batch(batch, resp.FEED_B, archive_dir)
     return publish(resp.bronze_rows_b(batch, floor), "bronze_feed_b")
 
 
+def load_stamp(bronze: DataFrame, as_of: str | None = None) -> int:
+    """The stamp of a new load: the epoch second of its run (``as_of``, else now), or the one after
+    the last load's if that is later."""
+    run = dt.datetime.fromisoformat(as_of).replace(tzinfo=dt.timezone.utc) if as_of else dt.datetime.now(dt.timezone.utc)
+    return max(int(run.timestamp()), (bronze.agg(F.max("ingest_seq")).first()[0] or 0) + 1)
+
+
 def _increment(
     spark: SparkSession,
     data_dir: str,
@@ -230,11 +243,11 @@ def _increment(
     plan.write.mode("overwrite").parquet(table_path(spark, f"requests_{feed}"))
     if transport:
         # Stored at once, so that no later step sends a request again.
-        load = (bronze_now.agg(F.max("ingest_seq")).first()[0] or 0) + 1
+        load = load_stamp(bronze_now, as_of)
         fetched, requests = run_path(spark, f"fetched_{feed}"), spark.read.parquet(table_path(spark, f"requests_{feed}"))
         fetch_responses(requests, transport, load, pause_s=pause_s).write.parquet(fetched)
         batch = spark.read.parquet(fetched)
-    _stage_batch(batch, feed)
+    stage_batch(batch, feed)
     rows = resp.bronze_rows_a(batch) if is_a else resp.bronze_rows_b(batch)
     append_by_name(rows, bronze_path, columns)
     return spark.read.parquet(bronze_path)
@@ -296,17 +309,19 @@ def _cast(expr: str, typ: str) -> str:
 
 
 _FEED_A_RECORDS = """
-SELECT response_id, location_id, ingest_seq, unnest(from_json(json_extract(body, '$.list'), '["json"]')) AS rec
+SELECT response_id, location_id, ingest_seq, unnest(from_json(json_extract(body, '$.list'), '["json"]')) AS rec,
+  unnest(range(CAST(json_array_length(body, '$.list') AS BIGINT))) AS element
 FROM landed_responses
 WHERE feed = 'feed_a' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
   AND json_type(body, '$.list') = 'ARRAY'
 """
 
-PARSE_FEED_A_RESPONSES_SQL = (
+PARSE_FEED_A_ELEMENTS_SQL = (
     "SELECT response_id, location_id, ingest_seq, "
     + ", ".join(f"{_cast(e, t)} AS {n}" for n, e, t in _A_FIELDS)
-    + f" FROM ({_FEED_A_RECORDS})"
+    + f", element FROM ({_FEED_A_RECORDS})"
 )
+PARSE_FEED_A_RESPONSES_SQL = f"SELECT * EXCLUDE (element) FROM ({PARSE_FEED_A_ELEMENTS_SQL})"
 
 _B_FIELDS = [(n, f"h->>'{n}'", "DOUBLE" if t == "double" else "BIGINT" if t == "bigint" else "VARCHAR")
              for n, t in BRONZE_B_COLUMNS if n not in ("location_id", "ingest_seq")]
@@ -319,20 +334,23 @@ _B_FIELDS = [
 _FEED_B_HOURS = """
 WITH days AS (
   SELECT response_id, location_id, ingest_seq,
-    unnest(from_json(json_extract(body, '$.forecast.forecastday'), '["json"]')) AS d
+    unnest(from_json(json_extract(body, '$.forecast.forecastday'), '["json"]')) AS d,
+    unnest(range(CAST(json_array_length(body, '$.forecast.forecastday') AS BIGINT))) AS day_no
   FROM landed_responses
   WHERE feed = 'feed_b' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
     AND json_type(body, '$.forecast.forecastday') = 'ARRAY')
 SELECT response_id, location_id, ingest_seq, d->>'date' AS day_date,
-  unnest(from_json(json_extract(d, '$.hour'), '["json"]')) AS h
+  unnest(from_json(json_extract(d, '$.hour'), '["json"]')) AS h,
+  day_no * 4294967296 + unnest(range(CAST(json_array_length(d, '$.hour') AS BIGINT))) AS element
 FROM days WHERE json_type(d, '$.hour') = 'ARRAY'
 """
 
-PARSE_FEED_B_RESPONSES_SQL = (
+PARSE_FEED_B_ELEMENTS_SQL = (
     "SELECT response_id, location_id, ingest_seq, "
     + ", ".join(f"{_cast(e, t)} AS {n}" for n, e, t in _B_FIELDS)
-    + f", h->>'time' AS time, day_date FROM ({_FEED_B_HOURS})"
+    + f", h->>'time' AS time, day_date, element FROM ({_FEED_B_HOURS})"
 )
+PARSE_FEED_B_RESPONSES_SQL = f"SELECT * EXCLUDE (element) FROM ({PARSE_FEED_B_ELEMENTS_SQL})"
 
 BACKFILL_FEED_A_SQL = (
     "SELECT " + ", ".join(n for n, _ in BRONZE_A_COLUMNS)
@@ -371,6 +389,14 @@ SELECT l.location_id, l.postal_code, l.country, g.lat, g.lon, g.lat IS NOT NULL
 FROM locations l LEFT JOIN (SELECT * FROM g WHERE rk = 1) g USING (location_id)
 """
 
+PLAN_GEOCODE_REQUESTS_SQL = f"""
+WITH tried AS (
+  SELECT location_id, count(*) AS attempts, arg_max(status, (fetched_at, response_id)) AS last_status
+  FROM landed_responses WHERE feed = 'geocode' GROUP BY 1)
+SELECT location_id, MAP {{'zip': postal_code || ',' || country}} AS params, coalesce(attempts, 0) AS attempts, last_status
+FROM ({GEOCODE_LOCATIONS_SQL}) LEFT JOIN tried USING (location_id) WHERE NOT resolved
+"""
+
 RETRY_FAILED_CHUNKS_SQL = f"""
 WITH v AS (
   SELECT s.*, f.reason,

@@ -6,12 +6,12 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions import epoch_date
 from stratus.jobs import sqlparts as q
-from stratus.jobs._io import DATABASE, bronze_a, bronze_b, publish, start, table_path
+from stratus.jobs._io import DATABASE, bronze_a, bronze_b, start, table_path
 from stratus.jobs.gold import DAILY_SQL
 from stratus.plans import gold as G
 from stratus.plans import silver as S
@@ -26,6 +26,7 @@ from stratus.sources.tables import (
     save_bucketed,
     upsert_partitions,
 )
+from stratus.sources.versions import MONTH, Version, publish_versions, write_version
 
 GOLD_TABLES = {
     "gold_daily_aggregates": G.daily_aggregates,
@@ -36,26 +37,36 @@ GOLD_TABLES = {
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild silver A, silver B, the joined table and the four gold tables from bronze,
-    each replaced whole and read back by the next layer; returns rows written per table."""
+    """Rebuild silver A, silver B, the joined table and the four gold tables from bronze and
+    publish them by name; returns rows written per table."""
     start(spark)
-    silvers = _publish_all(
-        {"silver_feed_a": S.silver_feed_a(bronze_a(spark, data_dir)),
-         "silver_feed_b": S.silver_feed_b(bronze_b(spark, data_dir))}
-    )
-    joined = publish(S.reconcile_complete(silvers["silver_feed_a"], silvers["silver_feed_b"]), "silver_joined")
-    golds = _publish_all({name: build(joined) for name, build in GOLD_TABLES.items()})
-    written = {**silvers, "silver_joined": joined, **golds}
-    counts = [(name, df.count()) for name, df in written.items()]
+    written = rebuild_layers(S.silver_feed_a(bronze_a(spark, data_dir)), S.silver_feed_b(bronze_b(spark, data_dir)))
+    counts = [(version.name, version.rows.count()) for version in written]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _publish_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Publish independent tables concurrently (one Spark job per thread), so small
+def rebuild_layers(silver_a: DataFrame, silver_b: DataFrame) -> list[Version]:
+    """Write both silver tables, the joined and the four gold tables, each layer from the one
+    stored before it, and then publish all seven in the weather database."""
+    spark = silver_a.sparkSession
+    create_namespace(spark, DATABASE, make_current=False)
+    hour = epoch_date(F.col("time_unix"))
+    silvers = _write_all({"silver_feed_a": (silver_a, hour), "silver_feed_b": (silver_b, hour)})
+    joined = write_version(
+        S.reconcile_complete(*(version.rows.drop(MONTH) for version in silvers)), "silver_joined", F.to_date(F.col("Date_Hour").substr(1, 10))
+    )
+    days = {"gold_wind_vis_metrics": F.to_date("date_hour")}
+    golds = _write_all({name: (build(joined.rows), days.get(name, F.col("date"))) for name, build in GOLD_TABLES.items()})
+    written = [*silvers, joined, *golds]
+    publish_versions(spark, DATABASE, written)
+    return written
+
+
+def _write_all(tables: dict[str, tuple[DataFrame, Column]]) -> list[Version]:
+    """Write independent tables concurrently (one Spark job per thread), so small
     tables do not leave the cluster idle while they are written one after another."""
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = {name: pool.submit(publish, df, name) for name, df in tables.items()}
-        return {name: f.result() for name, f in futures.items()}
+        return [f.result() for f in [pool.submit(write_version, df, name, day) for name, (df, day) in tables.items()]]
 
 
 REFRESH_ALL_LAYERS_SQL = q.with_silver("""
@@ -72,7 +83,8 @@ UNION ALL SELECT 'gold_wind_vis_metrics', count(*) FROM (SELECT DISTINCT locatio
 # ------------------------------------------------------------------------ silver upserts
 
 def _latest_load(bronze: DataFrame) -> int:
-    return bronze.agg(F.max("ingest_seq")).first()[0]
+    """The largest load stamp; 0 if there is none."""
+    return bronze.agg(F.max("ingest_seq")).first()[0] or 0
 
 
 def upsert_silver_a(batch_bronze: DataFrame, table_dir: str) -> None:

@@ -45,6 +45,27 @@ def build_requests(
     )
 
 
+def plan_geocode_requests(locations: DataFrame, landed: DataFrame) -> DataFrame:
+    """One lookup per location without usable coordinates, by postal code and country as stored,
+    with its attempts so far and the status of the latest (null for a new location)."""
+    tried = landed.where(F.col("feed") == resp.GEOCODE).groupBy("location_id").agg(
+        F.count("*").alias("attempts"), F.max_by("status", F.struct("fetched_at", "response_id")).alias("last_status")
+    )
+    missing = resp.geocode_locations(locations, landed).where(~F.col("resolved"))
+    return missing.join(tried, "location_id", "left").select(
+        "location_id", F.create_map(F.lit("zip"), F.concat_ws(",", "postal_code", "country")).alias("params"),
+        F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_status",
+    )
+
+
+def history_requests(locations: DataFrame, coordinates: DataFrame, start: dt.datetime, as_of: dt.datetime) -> DataFrame:
+    """Requests for both feeds' whole history: feed A by weeks for locations with ``coordinates``,
+    feed B by months for all."""
+    span = locations.select("location_id", R.ts_literal(start).alias("range_start"), R.ts_literal(as_of).alias("range_end"))
+    months = month_chunks(locations, start.date(), as_of.date())
+    return R.feed_a_params(R.chunk_week_ranges(span), coordinates).unionByName(R.feed_b_params(months, locations))
+
+
 def retry_failed_chunks(landed: DataFrame) -> DataFrame:
     """Requests whose landed responses all failed: attempts and the latest status."""
     v = resp.with_verdict(landed.where(F.col("feed").isin(resp.FEED_A, resp.FEED_B))).withColumn(

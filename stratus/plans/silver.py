@@ -8,7 +8,9 @@ its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import (
@@ -73,10 +75,11 @@ BLENDED_COLUMNS = [
 ]
 
 
-def latest_load(bronze: DataFrame, epoch_col: str) -> DataFrame:
-    """Rename the epoch to ``time_unix`` and keep the largest ``ingest_seq`` per hour."""
+def latest_load(bronze: DataFrame, epoch_col: str, ties: Sequence[Column] = ()) -> DataFrame:
+    """Rename the epoch to ``time_unix`` and keep the largest ``ingest_seq`` per hour; among
+    copies of one load the first in the order of ``ties`` stays."""
     df = bronze.withColumnRenamed(epoch_col, "time_unix")
-    return latest_per_key(df, KEY, [F.col("ingest_seq").desc()])
+    return latest_per_key(df, KEY, [F.col("ingest_seq").desc(), *ties])
 
 
 def convert_feed_a(df: DataFrame) -> DataFrame:
@@ -87,9 +90,9 @@ def convert_feed_a(df: DataFrame) -> DataFrame:
     return df.withColumns(conv)
 
 
-def silver_feed_a(bronze_a: DataFrame, keep_ingest_seq: bool = False) -> DataFrame:
+def silver_feed_a(bronze_a: DataFrame, keep_ingest_seq: bool = False, ties: Sequence[Column] = ()) -> DataFrame:
     """Clean feed A: latest load per hour, converted to feed B's units."""
-    out = convert_feed_a(latest_load(bronze_a, "dt"))
+    out = convert_feed_a(latest_load(bronze_a, "dt", ties))
     cols = SILVER_A_COLUMNS + (["ingest_seq"] if keep_ingest_seq else [])
     return out.select(*cols)
 
@@ -106,9 +109,9 @@ def label_feed_b(df: DataFrame) -> DataFrame:
     )
 
 
-def silver_feed_b(bronze_b: DataFrame, keep_ingest_seq: bool = False) -> DataFrame:
+def silver_feed_b(bronze_b: DataFrame, keep_ingest_seq: bool = False, ties: Sequence[Column] = ()) -> DataFrame:
     """Clean feed B: latest load per hour, metric twins dropped, UTC labels added."""
-    out = label_feed_b(latest_load(bronze_b, "time_epoch"))
+    out = label_feed_b(latest_load(bronze_b, "time_epoch", ties))
     cols = SILVER_B_COLUMNS + (["ingest_seq"] if keep_ingest_seq else [])
     return out.select(*cols)
 

@@ -15,7 +15,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.sources.responses import request_key
@@ -28,6 +28,15 @@ GROUP_RESPONSES = 16
 FETCHED_SCHEMA = "feed string, location_id bigint, params map<string,string>, status int, body string, fetched_at timestamp"
 
 
+#: Sends planned requests as one load: (requests, load stamp) to responses in the landed columns.
+Sender = Callable[[DataFrame, int], DataFrame]
+
+
+def response_id(ingest_seq: int) -> Column:
+    """The id of the response to a request of a load: the same again if the plan is repeated."""
+    return F.xxhash64(F.lit(ingest_seq), "feed", "location_id", request_key(F.col("params")))
+
+
 def fetch_responses(
     requests: DataFrame,
     transport: Transport,
@@ -67,7 +76,7 @@ def fetch_responses(
         .mapInPandas(call, FETCHED_SCHEMA)
     )
     return fetched.select(
-        F.xxhash64(F.lit(ingest_seq), "feed", "location_id", request_key(F.col("params"))).alias("response_id"),
+        response_id(ingest_seq).alias("response_id"),
         "feed",
         "location_id",
         F.when(F.col("feed") != "geocode", F.lit(ingest_seq)).cast("bigint").alias("ingest_seq"),

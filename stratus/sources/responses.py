@@ -8,7 +8,7 @@ with ``explode``, so a missing level yields no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.schemas import (
@@ -44,6 +44,11 @@ def is_json_object(body):
     return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
+def is_number(x: Column) -> Column:
+    """Whether a parsed number is one: not null, NaN or infinite."""
+    return F.coalesce(F.abs(x) < float("inf"), F.lit(False))
+
+
 def with_verdict(landed: DataFrame) -> DataFrame:
     """Add ``_parsed`` (the body parsed for its feed) and ``reason`` (null when accepted).
 
@@ -58,7 +63,7 @@ def with_verdict(landed: DataFrame) -> DataFrame:
     has_records = (
         F.when(feed == FEED_A, a["list"].isNotNull())
         .when(feed == FEED_B, b["forecast"]["forecastday"].isNotNull())
-        .when(feed == GEOCODE, g["coord"]["lat"].isNotNull() & g["coord"]["lon"].isNotNull())
+        .when(feed == GEOCODE, is_number(g["coord"]["lat"]) & is_number(g["coord"]["lon"]))
         .otherwise(F.lit(True))
     )
     reason = (
@@ -104,7 +109,11 @@ FEED_A_PARSED = [
 ]
 
 
-def parse_feed_a(landed: DataFrame) -> DataFrame:
+#: Where a parsed hour stood in its response, for loads that must tell its copies apart.
+ELEMENT = ("element", "bigint")
+
+
+def parse_feed_a(landed: DataFrame, with_element: bool = False) -> DataFrame:
     """One typed row per hourly record of accepted feed A responses.
 
     Records are exploded from ``list``, nested objects flattened with '_' (``main.temp``
@@ -112,26 +121,26 @@ def parse_feed_a(landed: DataFrame) -> DataFrame:
     weather entry (null when the list is empty or absent; the row is kept).
     """
     ok = loadable(landed, FEED_A).select(*LANDED_META, F.from_json("body", FEED_A_BODY)["list"].alias("list"))
-    records = explode_records(ok, "list", LANDED_META).select(*LANDED_META, "r.*")
+    records = explode_records(ok, "list", LANDED_META).select(*LANDED_META, F.col("_position").cast("bigint").alias("element"), "r.*")
     with_weather = records.withColumn("weather", first_element(F.col("weather")))
     flat = flatten_structs(expand_with_prefix(with_weather, "weather", "weather_", WEATHER_FIELDS))
     return flat.select(
-        *LANDED_META, *[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in FEED_A_PARSED]
+        *LANDED_META, *[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in FEED_A_PARSED], *(["element"] if with_element else [])
     )
 
 
-def parse_feed_b(landed: DataFrame) -> DataFrame:
+def parse_feed_b(landed: DataFrame, with_element: bool = False) -> DataFrame:
     """One typed row per ``forecast.forecastday[].hour[]`` element of accepted feed B
     responses, with the condition fields extracted and the hour's local time text and
     day date kept."""
     ok = loadable(landed, FEED_B).select(
         *LANDED_META, F.from_json("body", FEED_B_BODY)["forecast"]["forecastday"].alias("days")
     )
-    days = explode_records(ok, "days", LANDED_META, "d").select(
-        *LANDED_META, F.col("d.date").alias("day_date"), F.col("d.hour").alias("hours")
+    days = explode_records(ok, "days", LANDED_META, "d", "_day").select(
+        *LANDED_META, "_day", F.col("d.date").alias("day_date"), F.col("d.hour").alias("hours")
     )
-    hours = explode_records(days, "hours", [*LANDED_META, "day_date"], "h").select(
-        *LANDED_META, "day_date", "h.*"
+    hours = explode_records(days, "hours", [*LANDED_META, "_day", "day_date"], "h").select(
+        *LANDED_META, "day_date", (F.shiftleft(F.col("_day").cast("bigint"), 32) + F.col("_position")).alias("element"), "h.*"
     )
     flat = extract_fields(
         hours, "condition", {"condition_text": "text", "condition_icon": "icon", "condition_code": "code"}
@@ -139,7 +148,7 @@ def parse_feed_b(landed: DataFrame) -> DataFrame:
     measures = [(n, t) for n, t in BRONZE_B_COLUMNS if n not in ("location_id", "ingest_seq")]
     return flat.select(
         *LANDED_META, *[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in measures],
-        F.col("time"), F.col("day_date"),
+        F.col("time"), F.col("day_date"), *(["element"] if with_element else []),
     )
 
 

@@ -61,9 +61,9 @@ def test_catalog_table_round_trip(spark, tmp_path):
 
 def test_increment_fetches_its_plan(spark, small_dir):
     before = spark.read.parquet(f"{small_dir}/obs_feed_a.parquet")
-    load = before.agg(F.max("ingest_seq")).first()[0] + 1
+    last = before.agg(F.max("ingest_seq")).first()[0]
     after = increment_feed_a(spark, small_dir, as_of="2025-03-12 00:00:00", transport=made_up_transport, pause_s=0)
-    new = after.where(F.col("ingest_seq") == load)
+    new = after.where(F.col("ingest_seq") == max(last + 1, 1741737600))  # the run's second
     plan = spark.read.parquet(table_path(spark, "requests_feed_a"))
     start, end = (F.col("params")[c].cast("long") for c in ("start", "end"))
     hours = plan.select(F.sum(F.floor((end - start) / 3600) + 1)).first()[0]
