@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratus.jobs._io import DATABASE, bronze_a, bronze_b, landed, locations, publish, start, table_path
 from stratus.operators.ranges import BACKFILL_START, ts_literal
 from stratus.plans import loads as L
+from stratus.plans.payloads import payload_field_drift as fields_against_columns
 from stratus.plans.quality import high_watermark
 from stratus.schemas import BRONZE_A_COLUMNS, BRONZE_B_COLUMNS, LANDED_COLUMNS
 from stratus.session import run_path
@@ -84,6 +85,12 @@ def parse_feed_b_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return resp.parse_feed_b(landed(spark, data_dir))
 
 
+def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that providers send beside the declared bronze columns."""
+    start(spark)
+    return fields_against_columns(landed(spark, data_dir))
+
+
 def geocode_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates of every registered location from its latest usable geocode response."""
     start(spark)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators.dedup import latest_per_key
 from stratus.plans.analytics import paired_temperatures
+from stratus.session import cut_lineage
 
 HOUR = 3600
 KEY = ["location_id", "time_unix"]
@@ -74,9 +75,12 @@ def monthly_profiles(joined: DataFrame) -> DataFrame:
 
 
 def climate_clusters(joined: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster locations by standardised monthly temperature and precipitation profiles."""
-    prof = monthly_profiles(joined)
+    """Cluster locations by standardised monthly temperature and precipitation profiles; without
+    reconciled hours there are no rows."""
+    prof = cut_lineage(monthly_profiles(joined))  # read for the count, the fit and the result
     n = prof.count()
+    if not n:
+        return prof.sparkSession.createDataFrame([], "location_id bigint, cluster int, mean_temp double, annual_precip_in double")
     feats = [f"t{m}" for m in MONTHS] + [f"p{m}" for m in MONTHS]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="raw"),
@@ -124,8 +128,12 @@ def fit_forecaster(train: DataFrame):
 
 def next_hour_temp_forecast(joined_with_time: DataFrame) -> DataFrame:
     """Fit on all complete hours, then predict the hour after each location's latest
-    hour."""
-    feats = lagged_features(joined_with_time)
+    hour; without two hours in a row there is nothing to learn, and no rows."""
+    feats = cut_lineage(lagged_features(joined_with_time))  # read for the fit and the result
+    if feats.where(F.col("label").isNotNull()).isEmpty():
+        return feats.sparkSession.createDataFrame(
+            [], "location_id bigint, base_time_unix bigint, forecast_time_unix bigint, last_temp double, predicted_temp double"
+        )
     model = fit_forecaster(feats)
     latest = latest_per_key(feats, ["location_id"], [F.col("time_unix").desc()])
     return model.transform(latest).select(
@@ -185,8 +193,12 @@ def fit_condition_model(train: DataFrame, seed: int = 7):
 
 
 def condition_from_measures(silver_a: DataFrame, silver_b: DataFrame) -> DataFrame:
-    """Predict feed B's condition text for hours only feed A reported."""
-    labels, model = fit_condition_model(condition_training_rows(silver_b))
+    """Predict feed B's condition text for hours only feed A reported; without conditions to
+    learn from there are no rows."""
+    train = condition_training_rows(silver_b)
+    if train.isEmpty():
+        return train.sparkSession.createDataFrame([], "location_id bigint, time_unix bigint, predicted_condition string, confidence double")
+    labels, model = fit_condition_model(train)
     scored = model.transform(feed_a_only_rows(silver_a, silver_b))
     spellings = condition_spellings(silver_b)
     names = F.array(*[F.lit(spellings[x]) for x in labels])

@@ -207,3 +207,34 @@ def feed_outage_days(locations: DataFrame, bronze_a: DataFrame, bronze_b: DataFr
         .select("feed", "date", "locations_registered", "locations_reporting",
                 F.try_divide(silent.cast("double"), F.col("locations_registered")).alias("outage_share"))
     )
+
+
+#: How far before a location's latest stored hour an incremental load starts.
+REFETCHED = 5 * 24 * HOUR
+
+
+def load_sizes(bronze_a: DataFrame, bronze_b: DataFrame) -> DataFrame:
+    """Per feed and load: rows, distinct hours, the hours it should have fetched and how many of
+    those it holds.
+
+    A load should fetch every location it knows from five days before that location's latest hour
+    of earlier loads (feed B: from the start of that day) to its own run; locations new to it have
+    no plan.  The latest hour before each load is a running maximum over a location's loads, and
+    planned hours are counted from the ends of their range.
+    """
+    key = ["feed", "location_id", "ingest_seq"]
+    hours = feed_hours(bronze_a, bronze_b, ("ingest_seq",)).groupBy(*key, "epoch").agg(F.count("*").alias("copies"))
+    loads = hours.groupBy(*key).agg(F.sum("copies").alias("rows"), F.count("*").alias("hours"), F.max("epoch").alias("newest"))
+    earlier = Window.partitionBy("feed", "location_id").orderBy("ingest_seq").rowsBetween(Window.unboundedPreceding, -1)
+    since = F.max("newest").over(earlier) - REFETCHED
+    since = F.when(F.col("feed") == FEED_A[0], since).otherwise(since - F.pmod(since, F.lit(24 * HOUR)))
+    first, last = F.ceil(F.col("since") / HOUR), F.floor(F.col("ingest_seq") / HOUR)
+    loads = loads.withColumn("since", since).withColumn("planned", F.greatest(last - first + 1, F.lit(0)))
+    planned = loads.where("planned > 0").select(*key, "since")
+    held = hours.where(F.col("epoch") % HOUR == 0).join(planned, key).where("epoch between since and ingest_seq")
+    held = held.groupBy("feed", "ingest_seq").agg(F.count("*").alias("fetched"))
+    sizes = loads.groupBy("feed", "ingest_seq").agg(*[F.sum(c).alias(c) for c in ("rows", "hours", "planned")])
+    return sizes.join(held, ["feed", "ingest_seq"], "left").select(
+        "feed", F.date_trunc("week", F.timestamp_seconds("ingest_seq")).cast("date").alias("week_start"), "ingest_seq", "rows", "hours",
+        F.coalesce("planned", F.lit(0)).alias("planned_hours"), F.coalesce("fetched", F.lit(0)).alias("fetched_hours"),
+    )

@@ -49,6 +49,12 @@ def _file_system(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and all folders above it, whatever the working directory."""
+    fs, jpath = _file_system(spark, path)
+    return str(fs.makeQualified(jpath).toString())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _file_system(spark, path)
     return bool(fs.exists(jpath))

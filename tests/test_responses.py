@@ -28,6 +28,7 @@ B_NO_FORECAST = '{"location":{"name":"X"}}'
 ERROR_BODY = '{"error":{"code":1006,"message":"No matching location found."}}'
 GEO_GOOD = '{"zip":"75080","name":"Y","coord":{"lat":32.95,"lon":-96.73},"country":"US"}'
 GEO_TEXT = '{"zip":"75080","name":"Y","coord":{"lat":"32.95","lon":-96.73},"country":"US"}'
+GEO_NAN = '{"zip":"75082","name":"W","coord":{"lat":"NaN","lon":-96.73},"country":"US"}'
 
 ROWS = [
     (1, "feed_a", 10, 100, {"start": "1", "end": "2"}, 200, A_GOOD, T),
@@ -41,6 +42,8 @@ ROWS = [
     (9, "geocode", 10, None, {"zip": "75080,us"}, 200, GEO_GOOD, T),
     (10, "geocode", 11, None, {"zip": "75081,us"}, 200, GEO_TEXT, T),
     (11, "feed_b", 11, 100, {"q": "75081", "dt": "2024-06-01", "end_dt": "2024-06-02"}, 200, "not json", T),
+    (12, "geocode", 11, None, {"zip": "75081,us"}, 404, GEO_NAN, T + dt.timedelta(hours=1)),
+    (13, "geocode", 12, None, {"zip": "75082,us"}, 200, GEO_NAN, T),
 ]
 
 
@@ -59,7 +62,7 @@ def test_reasons(spark):
     d = _landed_dir(spark)
     got = {r[0]: r[5] for r in spark_rows(ingest.split_failed_responses(spark, d))}
     assert got == {2: "no_records", 4: "malformed_json", 5: "http_status", 7: "no_records", 8: "http_status",
-                   10: "no_records", 11: "malformed_json"}
+                   10: "no_records", 11: "malformed_json", 12: "http_status", 13: "no_records"}
     assert_same_rows(spark_rows(ingest.split_failed_responses(spark, d)), duck_rows(ingest.SPLIT_FAILED_RESPONSES_SQL, d))
 
 
@@ -90,6 +93,14 @@ def test_geocode_rejects_only_the_failed_location(spark):
                    (12, "75082", "US", None, None, False)]
 
 
+def test_lookups_are_planned_for_new_and_failed_locations(spark):
+    d = _landed_dir(spark)
+    new = spark.createDataFrame([(13, "75001 ", "us")], "location_id bigint, postal_code string, country string")
+    new.write.mode("append").parquet(os.path.join(d, "locations.parquet"))
+    got = sorted(spark_rows(ingest.plan_geocode_requests(spark, d)), key=lambda r: r[0])
+    assert got == [(11, {"zip": "75081,US"}, 2, 404), (12, {"zip": "75082,US"}, 1, 200), (13, {"zip": "75001 ,us"}, 0, None)]
+
+
 def test_retry_lists_requests_without_success(spark):
     d = _landed_dir(spark)
     got = sorted(spark_rows(ingest.retry_failed_chunks(spark, d)))
