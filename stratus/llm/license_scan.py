@@ -1,8 +1,8 @@
 """Licence notices found by matching marked-up templates.
 
-A template is a licence's wording with two kinds of markup: ``[words]`` may be absent, and
-``{n}`` stands for up to n words of any kind (names, years, versions).  Each template is
-compiled once into an automaton over words.  A text matches where all other wording stands
+A template is a licence's wording with markup: ``[words]`` may be absent, ``{n}`` stands for up
+to n words of any kind (names, years), ``#`` for a version number or none, and ``|`` separates
+other wordings of the notice.  Each wording is compiled once into an automaton over words.  A text matches where all other wording stands
 exactly, word for word; case, punctuation and white space do not count.
 """
 
@@ -40,16 +40,25 @@ _BSD_DISCLAIMER = (
     "of this software even if advised of the possibility of such damage"
 )
 
+#: Conditions in the names of Creative Commons licences, by label.
+_CREATIVE_COMMONS = {
+    "cc-by": "attribution",
+    "cc-by-nc": "attribution noncommercial",
+    "cc-by-nc-nd": "attribution noncommercial noderivatives",
+    "cc-by-nc-sa": "attribution noncommercial sharealike",
+    "cc-by-nd": "attribution noderivatives",
+    "cc-by-sa": "attribution sharealike",
+}
+_GPL = "gnu general public license [as published by the free software foundation] [either]"
+
 #: Notices recognised beyond the phrases, by label.
 TEMPLATES = {
     "apache-2": "licensed under the apache license [version] 2 [0] [the license]",
     "bsd-2": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "bsd-3": _BSD_CONDITIONS + "[3] neither the name of {12} nor the names of {8} contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission " + _BSD_DISCLAIMER,
-    "cc-by": "licensed under [a] [the] creative commons attribution {2} [international] license",
-    "cc-by-nc": "licensed under [a] [the] creative commons attribution noncommercial {2} [international] license",
-    "gpl-2": "gnu general public license [as published by the free software foundation] [either] version 2",
-    "gpl-3": "gnu general public license [as published by the free software foundation] [either] version 3",
+    "gpl-2": f"{_GPL} version 2 | {_GPL} v2",
+    "gpl-3": f"{_GPL} version 3 | {_GPL} v3",
     "isc": "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby "
     "granted provided that the above copyright notice and this permission notice appear in all copies the software is provided "
     "as is and {8} disclaims all warranties with regard to this software including all implied warranties of merchantability "
@@ -65,6 +74,11 @@ TEMPLATES = {
     "event shall {8} be liable for any claim damages or other liability whether in an action of contract tort or otherwise "
     "arising from out of or in connection with the software or the use or other dealings in the software",
     "mpl-2": "subject to the terms of the mozilla public license [v] [version] 2 0",
+    # A name ends with its version or the word license, so a longer name never counts as a shorter one.
+    **{
+        label: " | ".join(f"licensed under [a] [the] creative commons {name} {end}" for end in ("# [international] license", "3 0", "4 0"))
+        for label, name in _CREATIVE_COMMONS.items()
+    },
 }
 
 #: Bytes of text after folding: a-z, 0-9 and non-ASCII stay, A-Z fold, all others separate words.
@@ -93,12 +107,14 @@ def compile_template(label: str, markup: str) -> Template:
     for part in parts[1:]:
         if part[0] == "{":
             pattern += "(?: +[^ ]+){0,%s}?" % part[1:-1]
+        elif part == "#":
+            pattern += "(?: +v?[0-9]+){0,2}"
         elif part[0] == "[":
             pattern += "(?:%s)?" % "".join(" +" + re.escape(w) for w in part[1:-1].split())
         else:
             pattern += " +" + re.escape(part)
         pattern += "(?![^ ])"
-    words = [p for p in parts if p[0] not in "[{"]
+    words = [p for p in parts if p[0] not in "[{#"]
     return Template(label, max(words, key=len).encode(), re.compile((pattern + "(?![^ ])").encode()), len(words))
 
 
@@ -124,7 +140,7 @@ def scan_licenses(
     A null text counts as empty: no words, no labels, score 0.  Other columns are ignored.
     """
     base = [compile_template(k, v) for k, v in phrases.items()]
-    marked = [compile_template(k, v) for k, v in templates.items()]
+    marked = [compile_template(k, wording) for k, v in templates.items() for wording in v.split("|")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

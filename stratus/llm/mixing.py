@@ -125,7 +125,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), repea
     """The mix itself: every row of ``docs`` as often as the mix takes it, with the columns of
     ``docs``.  Where the mix takes part of a document, the copy holds its first words."""
     others = [c for c in docs.columns if c not in ("doc_id", "source")]
-    mixed = mix_sources(docs.select("doc_id", "source", "text", F.struct(*others).alias("others")), weights, repeats, keep=("text", "others"))
+    mixed = mix_sources(docs.select("doc_id", "source", "text", F.struct(*[F.col(f"`{c}`") for c in others]).alias("others")), weights, repeats, keep=("text", "others"))
     copies = mixed.where("taken > 0").withColumn("copy", F.explode(F.expr("sequence(1L, (taken + size - 1) div size)")))
     left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
     text = F.when(left >= F.col("size"), F.col("text")).otherwise(first_words(F.col("text"), left))

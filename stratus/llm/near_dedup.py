@@ -284,6 +284,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, lower:
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs``, all columns kept, without all but one of each group of near
     duplicates: the one with the smallest doc_id stays."""
-    first = near_duplicates(docs, shingle, percent).where("first").select(F.col("row_key").alias("_row")).distinct()
-    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    return named.join(first.hint("shuffle_hash"), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    first = near_duplicates(docs, shingle, percent).where("first").select("row_key").distinct()
+    named = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct("*").alias("row"))
+    return named.join(first.hint("shuffle_hash"), "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")

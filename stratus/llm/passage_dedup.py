@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratus.llm.hashing import Words, hashed_words, sequence_hashes, text_buffers
 from stratus.llm.storage import stored
@@ -151,8 +152,8 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "text", "others"],
             )
 
-    others = docs.schema["others"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id long, n_words long, n_removed long, text string, others {others}")
+    schema = StructType().add("doc_id", "long").add("n_words", "long").add("n_removed", "long").add("text", "string")
+    return docs.mapInArrow(run, schema.add("others", docs.schema["others"].dataType))
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, keep: tuple[str, ...] = ()) -> DataFrame:

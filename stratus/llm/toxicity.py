@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -153,13 +153,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, held_out, score (0 to 1) and
-    predicted (1 from a score of 0.5), besides the columns named in ``keep``.
+def toxicity_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """A function from a text column to its scores (0 to 1), fitted on ``docs`` (doc_id, text) and
+    ``labels`` (doc_id, toxic), which may cover some documents.
 
-    ``labels`` (doc_id, toxic) may cover some documents.  At most ``SAMPLE`` of those not
-    held out are used, in the order of a hash of their ids.  Null and empty texts are
-    scored too, as texts without terms.  Rows without doc_id are scored, never fitted on.
+    At most ``SAMPLE`` of those not held out are used, in the order of a hash of their ids.  Null
+    and empty texts are scored too, as texts without terms.
     """
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -169,14 +168,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: tuple[str, ...] = (
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE).toArrow()
     model = fit_classifier(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy() == 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = pa.array(model.scores(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("others"), scores], ["doc_id", "others", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(texts))
 
-    columns = docs.select("doc_id", "text", F.struct(*keep, F.lit(0).alias("_none")).alias("others"))
-    scored = columns.mapInArrow(run, f"doc_id long, others {columns.schema['others'].dataType.simpleString()}, score double")
-    return scored.select(
-        "doc_id", *[F.col(f"others.`{c}`") for c in keep], held_out(F.col("doc_id")).alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"),
-    )
+    return score
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): doc_id, held_out, score (0 to 1) and
+    predicted (1 from a score of 0.5).  Rows without doc_id are scored, never fitted on; other
+    columns are ignored."""
+    score = toxicity_scorer(docs, labels)
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def without_toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns kept, with a score under 0.5."""
+    return docs.where(toxicity_scorer(docs, labels)(F.col("text")) < 0.5)

@@ -206,6 +206,21 @@ def test_full_notices_are_told_apart(spark):
     assert [r.labels for r in sorted(got, key=lambda r: r.doc_id)] == list(want.values())
 
 
+def test_restricted_licences_are_never_taken_for_free_ones(spark):
+    want = {
+        "licensed under a Creative Commons Attribution-NonCommercial License": "cc-by-nc",
+        "Licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        "licensed under Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+        "licensed under Creative Commons Attribution 3.0": "cc-by",
+        "licensed under the Creative Commons Attribution-NoDerivatives license": "cc-by-nd",
+        "the GNU General Public License v3": "gpl-3",
+        "licensed under Creative Commons Attribution some other license": "",
+    }
+    long = "word " * 200_000 + "licensed under the GNU General Public License v2"
+    got = scan_licenses(spark.createDataFrame(list(enumerate([*want, long])), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(got)] == [*want.values(), "gpl-2"]
+
+
 def test_license_phrases_and_templates(spark):
     texts = ["Released UNDER the\tMIT-License.", "under the mit licenses", "x cc-by-nc CC BY NC", None, "", "é" * 9,
              "Licensed under the terms of the GNU General Public License, version 3", "licensed under the gnu public license version 3",
