@@ -1,6 +1,10 @@
 """Training corpus from raw documents: toxic documents go, one document of each group of near
 duplicates stays, repeated passages go, sources are mixed to their weights, and the mix is
 packed into token sequences.
+
+Null and empty texts pass the first three stages and drop out of the mix, which takes words;
+no documents give no sequences; further columns, whatever their names, stay with their document
+until packing.
 """
 
 from __future__ import annotations
@@ -15,15 +19,13 @@ from stratus.llm.near_dedup import drop_near_duplicates
 from stratus.llm.packing import pack_documents
 from stratus.llm.passage_dedup import remove_repeated_passages
 from stratus.llm.storage import stored
-from stratus.llm.toxicity import score_toxicity
+from stratus.llm.toxicity import without_toxic_documents
 from stratus.sources.tables import read_input
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents not judged toxic; the labels in ``data_dir`` train the judgement."""
-    others = tuple(c for c in docs.columns if c != "doc_id")
-    scored = score_toxicity(docs, read_input(spark, data_dir, "labels"), keep=others)
-    return scored.where("predicted = 0").select(*docs.columns)
+    return without_toxic_documents(docs, read_input(spark, data_dir, "labels"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,10 +36,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of 50 words that an earlier one holds; those with nothing
     else go."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    cut = remove_repeated_passages(docs, keep=others).where("n_removed = 0 or n_removed < n_words")
-    changed = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", changed.cast("long")).select(*docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    named = docs.select("doc_id", "text", others.alias("row"))  # further columns may have any names
+    cut = remove_repeated_passages(named, keep=("row",)).where("n_removed = 0 or n_removed < n_words")
+    size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast("long")
+    changed = {"text": F.col("text"), "n_chars": size}
+    return cut.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
