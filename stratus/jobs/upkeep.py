@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import epoch_date
 from stratus.jobs import sqlparts as q
-from stratus.jobs._io import DATABASE, bronze_a, bronze_b, start
+from stratus.jobs._io import DATABASE, bronze_a, bronze_b, locations, start
 from stratus.jobs.gold import DAILY_SQL
+from stratus.jobs.quality import DUPLICATE_LOCATIONS_SQL
+from stratus.jobs.refresh import daily_from_bronze
 from stratus.operators.dedup import latest_per_key
 from stratus.plans import quality as Q
 from stratus.plans.gold import DAILY_COLUMNS
 from stratus.plans.restated import restated_figures
+from stratus.session import cut_lineage
 from stratus.sources.tables import create_namespace
 from stratus.sources.versions import publish_versions, write_version
 
@@ -46,6 +49,80 @@ QUALIFY row_number() OVER (PARTITION BY location_id, time_epoch ORDER BY ingest_
 """
 
 
+def _published_with_report(spark: SparkSession, a: DataFrame, b: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
+    """Write both bronze tables and the daily report built from them, publish all three together
+    with the ``others``, and return the report."""
+    create_namespace(spark, DATABASE, make_current=False)
+    bronze = [write_version(a, "bronze_feed_a", epoch_date(F.col("dt"))), write_version(b, "bronze_feed_b", epoch_date(F.col("time_epoch")))]
+    daily = write_version(daily_from_bronze(*(table.rows for table in bronze)).select(*DAILY_COLUMNS), "gold_daily_aggregates", F.col("date"))
+    publish_versions(spark, DATABASE, [*bronze, daily, *(write_version(df, name) for name, df in others.items())])
+    return spark.read.table(f"{DATABASE}.gold_daily_aggregates").select(*DAILY_COLUMNS)
+
+
+def undo_last_load(spark: SparkSession, data_dir: str, loads: DataFrame | None = None) -> DataFrame:
+    """Take faulty loads out of both bronze tables and let the daily report return to what the
+    others say.
+
+    ``loads`` (feed, location_id, ingest_seq) names them; by default it is each location's latest of
+    each feed.  The rows taken out stay readable as ``withdrawn_feed_a`` and ``withdrawn_feed_b``,
+    with all their columns, so appending them to bronze again undoes the job.
+    """
+    start(spark)
+    a, b = bronze_a(spark, data_dir), bronze_b(spark, data_dir)
+    if loads is None:
+        loads = Q.feed_hours(a, b, ("ingest_seq",)).groupBy("feed", "location_id").agg(F.max("ingest_seq").alias("ingest_seq"))
+    loads = cut_lineage(loads.select("feed", "location_id", "ingest_seq"))
+
+    def split(bronze: DataFrame, feed: str, how: str) -> DataFrame:
+        own = loads.where(F.col("feed") == feed).drop("feed")
+        return bronze.join(own, ["location_id", "ingest_seq"], how).select(*bronze.columns)
+
+    withdrawn = {f"withdrawn_{feed}": split(bronze, feed, "left_semi") for feed, bronze in (("feed_a", a), ("feed_b", b))}
+    return _published_with_report(spark, split(a, "feed_a", "left_anti"), split(b, "feed_b", "left_anti"), withdrawn)
+
+
+def _without_latest(table: str) -> str:
+    return f"(SELECT * FROM {table} QUALIFY ingest_seq < max(ingest_seq) OVER (PARTITION BY location_id))"
+
+
+UNDO_LAST_LOAD_SQL = q.with_silver(DAILY_SQL, q.silver_a(_without_latest("obs_feed_a")), q.silver_b(_without_latest("obs_feed_b")))
+
+
+def merge_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the history of places registered more than once into their first registration.
+
+    Publishes both bronze tables under the remaining ids, the ``locations`` that remain,
+    ``merged_registrations`` (which id went into which) and the daily report, which is returned.
+    Where several registrations hold one hour of one load, the first one's rows stay.
+    """
+    start(spark)
+    places = locations(spark, data_dir)
+    groups = cut_lineage(Q.duplicate_locations(places).select("location_id", "canonical_location_id"))
+
+    def merged(bronze: DataFrame, epoch: str) -> DataFrame:
+        alone = bronze.join(groups, "location_id", "left_anti")
+        same_hour = Window.partitionBy("canonical_location_id", epoch, "ingest_seq")
+        shared = bronze.join(groups, "location_id").withColumn("first", F.min("location_id").over(same_hour)).where("location_id = first")
+        shared = shared.withColumn("location_id", F.col("canonical_location_id"))
+        return alone.select(*bronze.columns).unionByName(shared.select(*bronze.columns))
+
+    gone = groups.where("location_id != canonical_location_id")
+    return _published_with_report(
+        spark, merged(bronze_a(spark, data_dir), "dt"), merged(bronze_b(spark, data_dir), "time_epoch"),
+        {"locations": places.join(gone, "location_id", "left_anti"), "merged_registrations": gone},
+    )
+
+
+def _merged(table: str, epoch: str) -> str:
+    return f"""(
+  SELECT b.* REPLACE (coalesce(g.canonical_location_id, b.location_id) AS location_id)
+  FROM {table} b LEFT JOIN ({DUPLICATE_LOCATIONS_SQL}) g ON g.location_id = b.location_id
+  QUALIFY b.location_id = min(b.location_id) OVER (PARTITION BY coalesce(g.canonical_location_id, b.location_id), b.{epoch}, b.ingest_seq))"""
+
+
+MERGE_REGISTRATIONS_SQL = q.with_silver(DAILY_SQL, q.silver_a(_merged("obs_feed_a", "dt")), q.silver_b(_merged("obs_feed_b", "time_epoch")))
+
+
 def restated_monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily report figures that changed after their month was closed."""
     start(spark)

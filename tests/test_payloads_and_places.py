@@ -128,3 +128,32 @@ def test_compacting_keeps_silver_and_repeats(spark, small_dir, tmp_path):
         assert compact.columns == before.columns and compact.count() < before.count()
         assert_same_rows(spark_rows(silver(compact)), spark_rows(silver(before)))
     assert_same_rows(spark_rows(upkeep.compact_bronze(spark, str(tmp_path))), first)
+
+
+def _stored(spark, folder, a, b, places):
+    spark.createDataFrame(a, BRONZE_A).write.parquet(str(folder / "obs_feed_a.parquet"))
+    spark.createDataFrame(b, BRONZE_B).write.parquet(str(folder / "obs_feed_b.parquet"))
+    spark.createDataFrame(places, "location_id long, postal_code string, country string").write.parquet(str(folder / "locations.parquet"))
+    return str(folder)
+
+
+def test_undone_loads_can_be_restored(spark, tmp_path):
+    a = [_a(1, 5, JAN31, 283.15, 283.15, 10), _a(1, 6, JAN31, 303.15, 303.15, 10), _a(1, 6, JAN31 + 3600, 303.15, 303.15, 10)]
+    b = [_b(1, seq, t, 50.0, "Sunny", 10.0) for seq, t in ((5, JAN31), (5, JAN31 + 3600), (6, FEB1))]
+    folder = _stored(spark, tmp_path, a, b + b[-1:], [(1, "x", "US")])
+    assert [r[2:4] for r in spark_rows(upkeep.undo_last_load(spark, folder))] == [(50.0, 50.0)]
+    for feed, stored in (("a", a), ("b", b + b[-1:])):
+        parts = [spark.table(f"weather.{part}_feed_{feed}").drop("month") for part in ("bronze", "withdrawn")]
+        assert [p.count() for p in parts] == {"a": [1, 2], "b": [2, 2]}[feed]
+        assert_same_rows(spark_rows(parts[0].unionByName(parts[1])), stored)
+
+
+def test_places_registered_twice_become_one(spark, tmp_path):
+    a = [_a(3, 5, JAN31, 283.15, 283.15, 10), _a(7, 5, JAN31, 303.15, 303.15, 10), _a(9, 5, JAN31, 283.15, 283.15, 10)]
+    b = [_b(7, 5, JAN31, 50.0, "Sunny", 10.0)]
+    folder = _stored(spark, tmp_path, a, b, [(3, "m1 a", "CA"), (7, " M1A ", "ca"), (9, "M1B", "CA")])
+    # Feed A of the first registration meets feed B of the second.
+    assert [r[:3] for r in spark_rows(upkeep.merge_registrations(spark, folder))] == [(3, dt.date(2025, 1, 31), 50.0)]
+    assert spark_rows(spark.table("weather.merged_registrations")) == [(7, 3)]
+    assert sorted(r[0] for r in spark_rows(spark.table("weather.locations"))) == [3, 9]
+    assert sorted(r[0] for r in spark_rows(spark.table("weather.bronze_feed_a"))) == [3, 9]

@@ -9,6 +9,8 @@ from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
     (upkeep.compact_bronze, upkeep.COMPACT_BRONZE_SQL),
+    (upkeep.undo_last_load, upkeep.UNDO_LAST_LOAD_SQL),
+    (upkeep.merge_registrations, upkeep.MERGE_REGISTRATIONS_SQL),
     (upkeep.restated_monthly_close, upkeep.RESTATED_MONTHLY_CLOSE_SQL),
     (upkeep.load_size_trend, upkeep.LOAD_SIZE_TREND_SQL),
     (places.todays_weather, places.TODAYS_WEATHER_SQL),
