@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
@@ -28,8 +28,6 @@ from stratus.llm.storage import stored
 #: 24 bands of 4 bins: a pair of similarity 0.8 shares no bucket with probability 3e-6.
 BANDS, ROWS = 24, 4
 BINS = BANDS * ROWS
-#: Bits of a shingle that name its counter, by which shingles are ranked from rare to common.
-COUNTER_BITS = 16
 #: Shingles compared by one task for one centre; a larger group is split.
 GROUP_SHINGLES = 2_000_000
 
@@ -175,60 +173,46 @@ def _remaining_pairs(members: DataFrame, classes: DataFrame, percent: int) -> Da
     """All pairs of different components that meet by a rare shingle and share a band's bucket."""
     members = _apart(members)
     # Of two components one is not the most common.
-    others = members.where("component != main").select("bucket", F.struct("who", "component", "rarest").alias("o"))
+    others = members.where("component != main").select("bucket", F.struct("who", "component", "at").alias("o"))
     met = members.join(others, "bucket").where("component != o.component").where(_similar_sizes("o.who", percent))
-    # The smaller set brings only its rarest; of equal sizes, either may.
-    met = met.where("(rarest and who.n <= o.who.n) or (o.rarest and o.who.n <= who.n)")
-    pairs = _pairs(met, "o.who")
+    # All that two sets share stands at or after the first shingle they share, in both.
+    enough = f"{100 + percent} * least(who.n - at, o.who.n - o.at) >= {percent} * (who.n + o.who.n)"
+    pairs = _pairs(met.where(enough), "o.who")
     for end in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("key").alias(end), F.col("buckets").alias(f"{end}_buckets")), end)
     return pairs.where(F.arrays_overlap("a_buckets", "b_buckets")).select("a", "b", "n_a")
 
 
-def rare_shingles(own: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The rarest shingles of a set, rarest first, and how many of them the smaller of two sets needs.
+def _shingles(texts: DataFrame, shingle: int, lower: bool) -> DataFrame:
+    """(key, n, bucket): each text's distinct shingles, of which it has n."""
 
-    Sets of sizes m <= n that are ``percent`` % alike share at least percent * n / 100 shingles, and
-    2 * percent * m / (100 + percent).  In any common order, one of those is then among the first
-    of both that remain when all others but one are left out.
-    """
-    n = len(own)
-    ranked = own[np.lexsort((own, counts[own >> np.uint64(64 - COUNTER_BITS)]))]
-    return ranked[: n + 1 + -percent * n // 100], n + 1 + -2 * percent * n // (100 + percent)
-
-
-def _by_rare_shingles(texts: DataFrame, shingle: int, lower: bool, percent: int) -> DataFrame:
-    """(key, bucket, rarest) for each rare shingle of ``texts`` that several of them have."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hashed_words(batch.column("text"), lower):
-                for i in range(words.first, words.last):
-                    own = shingle_set(words, i, shingle) >> np.uint64(64 - COUNTER_BITS)
-                    counts += np.bincount(own.astype(np.int64), minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+                own = [shingle_set(words, i, shingle).view(np.int64) for i in range(words.first, words.last)]
+                keys = batch.column("key").slice(words.first, len(own))
+                yield pa.RecordBatch.from_arrays([keys, pa.array(own, pa.list_(pa.int64()))], ["key", "own"])
 
-    counted = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    counts[counted.counter.to_numpy(np.int64)] = counted.n.to_numpy(np.int64)
+    sets = stored(texts.select("key", "text").mapInArrow(run, "key long, own array<long>"))
+    return sets.select("key", F.size("own").alias("n"), F.explode("own").alias("bucket"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rare, least = [], []
-            for words in hashed_words(batch.column("text"), lower):
-                for i in range(words.first, words.last):
-                    own, few = rare_shingles(shingle_set(words, i, shingle), counts, percent)
-                    rare.append(own.view(np.int64))
-                    least.append(few)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(rare, pa.list_(pa.int64())), pa.array(least, pa.int64())], ["key", "rare", "least"]
-            )
 
-    ranked = texts.select("key", "text").mapInArrow(run, "key long, rare array<long>, least long")
-    ranked = ranked.select("key", "least", F.posexplode("rare").alias("at", "bucket"))
-    return _in_company(stored(ranked.select("key", "bucket", (F.col("at") < F.col("least")).alias("rarest")))).drop("size")
+def rare_buckets(shingles: DataFrame, percent: int) -> DataFrame:
+    """(key, bucket, at) such that any two sets of ``shingles`` (key, n, bucket) that are
+    ``percent`` % alike share a bucket; ``at`` is the bucket's place in the set.
+
+    All sets rank their shingles alike, from rare to common.  Similar sets share at least
+    ``percent`` % of either's shingles, so the first one shared is among those that remain when
+    all others but one are left out.  Shingles that the same sets hold, such as those of a copied
+    passage, stand together and make one bucket.  Should two of these get one name, their sets
+    only meet more often.
+    """
+    held = F.bit_xor(F.xxhash64("key")).alias("held")
+    named = stored(shingles.groupBy("bucket").agg(F.count("*").alias("size"), held).where("size > 1"))
+    shared = shingles.join(named, "bucket").groupBy("key", "n", "size", "held").agg(F.count("*").alias("many"))
+    onwards = Window.partitionBy("key").orderBy(F.desc("size"), F.desc("held"))
+    placed = shared.withColumn("at", F.col("n") - F.sum("many").over(onwards))
+    return placed.where(f"100 * (n - at) >= {percent} * n").select("key", F.xxhash64("size", "held").alias("bucket"), "at")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, lower: bool = True) -> DataFrame:
@@ -260,7 +244,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, lower:
         if step == "rare shingles":
             apart = stored(_apart(named).select("key").distinct())
             crowd = stored(texts.join(apart.hint("shuffle_hash"), "key", "left_semi"))
-            members = stored(_by_rare_shingles(crowd, shingle, lower, percent).join(met, "key"))
+            members = stored(rare_buckets(_shingles(crowd, shingle, lower), percent).join(met, "key"))
             named = _labelled(members, parts)
         pairs = _remaining_pairs(named, classes, percent) if step == "all others" else _star_pairs(named, percent)
         found = stored(_confirmed(texts, stored(pairs), shingle, lower, percent))

@@ -10,7 +10,7 @@ import pytest
 
 from stratus.llm.license_scan import PHRASES, scan_licenses
 from stratus.llm.mixing import mix_sources, mixed_documents, sainte_lague
-from stratus.llm.near_dedup import drop_near_duplicates, near_duplicates
+from stratus.llm.near_dedup import drop_near_duplicates, near_duplicates, rare_buckets
 from stratus.llm.passage_dedup import remove_repeated_passages
 from stratus.llm.sharding import shard_documents
 from stratus.llm.toxicity import held_out, score_toxicity
@@ -81,6 +81,25 @@ def test_near_copies_are_found_among_documents_of_one_template(spark):
     assert got == {k: k - 1400 if 1400 <= k < 1420 else k for k in range(1500)}
 
 
+def test_similar_sets_share_a_rare_bucket(spark):
+    rng = random.Random(4)
+    passage = set(range(40))  # held by all sets
+    sets = {k: passage | {rng.randrange(100, 10**9) for _ in range(rng.randrange(5, 60))} for k in range(60)}
+    for k in range(60):  # copies with some elements changed
+        changed = rng.sample(sorted(sets[k]), rng.randrange(len(sets[k]) // 6))
+        sets[100 + k] = sets[k] - set(changed) | {rng.randrange(100, 10**9) for _ in changed[::2]}
+    rows = [(k, len(own), x) for k, own in sets.items() for x in own]
+    held, places = defaultdict(set), defaultdict(list)
+    for r in rare_buckets(spark.createDataFrame(rows, "key long, n int, bucket long"), 80).collect():
+        held[r.key].add(r.bucket)
+        places[r.key].append(r["at"])
+    alike = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(alike) > 30 and all(held[a] & held[b] for a, b in alike)
+    # What copies share makes few buckets, and each stands at its own place.
+    assert max(map(len, held.values())) < 8
+    assert all(len(set(at)) == len(at) and min(at) >= 0 for at in places.values())
+
+
 def test_one_document_of_each_group_stays(docs):
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
