@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.storage import stored
 
-#: Filter bits for each key and hash functions; 10 bits let about 1 in 100 others through.
+#: Least filter bits for each key, and hash functions; 10 bits let about 1 in 100 others through.
 KEY_BITS, HASHES = 10, 4
 
 
@@ -62,7 +62,11 @@ def build_cascade(listed: DataFrame, universe: DataFrame, key_bits: int = KEY_BI
     """Filters that tell the keys of ``listed`` from all others of ``universe``."""
     inside, outside = listed.distinct(), stored(universe.join(listed, "key", "left_anti").distinct())
     levels: list[Level] = []
-    while (level := build_level(inside, len(levels), key_bits)) is not None:
+    # The first filter lets about as many others through as keys are listed, so that the
+    # later ones don't grow with the corpus.
+    others = outside.count() / max(1, inside.count())
+    first_bits = max(key_bits, math.ceil(HASHES * others ** (1 / HASHES)))
+    while (level := build_level(inside, len(levels), key_bits if levels else first_bits)) is not None:
         levels.append(level)
         inside, outside = stored(outside.where(level.passes(F.col("key")))), inside
     return levels
