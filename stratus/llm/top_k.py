@@ -21,6 +21,8 @@ from stratus.llm.storage import stored
 
 #: Queries sent to all shards at a time.
 QUERY_BLOCK = 4096
+#: Rows searched first in a shard; each later block is twice as large and meets a higher bar.
+FIRST_ROWS = 256
 #: Non-essential terms probed between two tests of the bound.
 PROBED = 8
 #: Sums below this are exact in doubles.
@@ -37,14 +39,19 @@ class Shard:
         self.size = np.maximum(np.abs(self.low.astype(float)), np.abs(self.high.astype(float)))
         self.doubles = self.postings.astype(float)
 
+    def split(self, query: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray, int]:
+        """Terms by the most they add to a score, the sums of that, and how many terms are
+        non-essential: together they stay under ``floor``."""
+        most = np.maximum(np.maximum(query * self.low, query * self.high), 0)
+        terms = np.argsort(most, kind="stable")
+        sums = np.cumsum(most[terms])
+        return terms, sums, int(np.searchsorted(sums, floor, "left")) if floor > 0 else 0
+
     def search(self, row: int, query: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of the best k rows other than ``row`` that reach ``floor``."""
         exact = float(self.size @ np.abs(query.astype(float))) < EXACT
         postings, query = (self.doubles, query.astype(float)) if exact else (self.postings, query)
-        most = np.maximum(np.maximum(query * self.low, query * self.high), 0)
-        terms = np.argsort(most, kind="stable")
-        sums = np.cumsum(most[terms])
-        cheap = int(np.searchsorted(sums, floor, "left")) if exact and floor > 0 else 0
+        terms, sums, cheap = self.split(query, floor if exact else 0)
         score = query[terms[cheap:]] @ postings[terms[cheap:]]
         at = np.arange(len(self.ids))
         while True:
@@ -80,7 +87,7 @@ def top_k(index: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     for block in range(blocks):
         # About QUERY_BLOCK rows, whatever the size of the index.
         asked = queries.where(F.pmod(F.xxhash64("row"), F.lit(blocks)) == block).toArrow()
-        part = index.mapInArrow(_searcher(asked, k), "query_row long, query_id long, id long, row long, score long")
+        part = stored(index.mapInArrow(_searcher(asked, k), "query_row long, query_id long, id long, row long, score long"))
         found = part if found is None else found.unionByName(part)
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "id", "row")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
@@ -92,6 +99,16 @@ def _matrix(weights: pa.Array) -> np.ndarray:
     return weights.flatten().to_numpy(zero_copy_only=False).reshape(len(weights), -1)
 
 
+def _growing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in blocks, each twice as large as the one before."""
+    rows = FIRST_ROWS
+    for batch in batches:
+        at = 0
+        while at < len(batch):
+            yield batch.slice(at, rows)
+            at, rows = at + rows, rows * 2
+
+
 def _searcher(asked: pa.Table, k: int):
     rows, ids = asked.column("row").to_numpy(), asked.column("id").to_numpy()
     queries = _matrix(asked.column("weights")) if len(ids) else np.zeros((0, 1), np.int64)
@@ -99,9 +116,7 @@ def _searcher(asked: pa.Table, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [[] for _ in ids]
         floors = np.full(len(ids), -np.inf)
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in _growing(batches):
             shard = Shard(batch.column("row").to_numpy(), batch.column("id").to_numpy(), _matrix(batch.column("weights")))
             for q in range(len(ids)):
                 at, score = shard.search(rows[q], queries[q], k, floors[q])

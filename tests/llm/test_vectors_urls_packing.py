@@ -7,11 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stratus.llm.packing import least_sequences, pack_documents, plan_sequences
-from stratus.llm.top_k import top_k
+from stratus.llm.top_k import Shard, _searcher, top_k
 from stratus.llm.url_rules import Rule, build_cascade, is_listed, judge_urls
 from stratus.llm.vector_dedup import near_duplicate_vectors
 
@@ -32,6 +33,25 @@ def test_top_k_is_exact(spark):
     assert Counter(map(tuple, got)) == want
 
 
+def test_search_leaves_terms_out_within_one_batch(monkeypatch):
+    rng = np.random.default_rng(4)
+    weights = rng.integers(0, 60, (6000, 20)) // np.arange(1, 21) ** 2  # few terms matter
+    table = pa.table({"id": np.arange(6000), "weights": weights.tolist(), "row": np.arange(6000)})
+    left_out, split = [], Shard.split
+
+    def noted(self, query, floor):
+        parts = split(self, query, floor)
+        left_out.append(parts[2])
+        return parts
+
+    monkeypatch.setattr(Shard, "split", noted)
+    found = pa.Table.from_batches(_searcher(table.slice(0, 30), 5)(iter(table.to_batches()))).to_pylist()
+    assert np.mean(np.array(left_out) > 0) > 0.7
+    for q in range(30):
+        scores = sorted((-int(weights[q] @ weights[o]), o) for o in range(6000) if o != q)[:5]
+        assert [(-r["score"], r["id"]) for r in found if r["query_id"] == q] == scores
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
@@ -72,6 +92,15 @@ def test_cascade_is_exact_over_its_keys(spark):
     assert keys.where(is_listed(levels, F.col("key")) != (F.col("key") % 9 == 0)).count() == 0
 
 
+def test_later_filters_do_not_grow_with_the_corpus(spark):
+    listed = spark.range(5).selectExpr("concat('listed', id) as key")
+    sizes = []
+    for n in (3_000, 300_000):
+        levels = build_cascade(listed, spark.range(n).selectExpr("cast(id as string) as key"))
+        sizes.append(sum(len(level.words) for level in levels[1:]))
+    assert max(sizes) <= 8
+
+
 def test_url_rules(spark):
     rules = (Rule("allow", "org"), Rule("block", "a.org", "/x/"), Rule("block", "com", "/d"))
     urls = {"http://WWW.A.org/x/1?q#f": ("www.a.org", "/x/1", "a.org/x/", "block"), "http://ba.org/x/": ("ba.org", "/x/", "org/", "allow"),
