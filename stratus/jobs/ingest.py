@@ -16,7 +16,7 @@ from stratus.schemas import BRONZE_A_COLUMNS, BRONZE_B_COLUMNS, LANDED_COLUMNS
 from stratus.session import run_path
 from stratus.sources import responses as resp
 from stratus.sources.fetch import Transport, fetch_responses
-from stratus.sources.tables import append_by_name, conform, create_namespace, overwrite_path, path_exists
+from stratus.sources.tables import append_by_name, append_rows, conform, create_namespace, overwrite_path, path_exists
 
 # Run time assumed by planning jobs when none is given: the end of the stored span.
 DEFAULT_AS_OF = "2025-03-12 00:00:00"
@@ -26,7 +26,7 @@ DEFAULT_AS_OF = "2025-03-12 00:00:00"
 
 def archive_raw(landed_df: DataFrame, archive_dir: str) -> None:
     """Append fetched responses, unchanged, to the raw archive partitioned by feed."""
-    conform(landed_df, LANDED_COLUMNS).write.mode("append").partitionBy("feed").parquet(archive_dir)
+    append_rows(conform(landed_df, LANDED_COLUMNS), archive_dir, ["feed"])
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def stage_batch(batch: DataFrame, feed: str, archive_dir: str | None = None) ->
     """Archive a feed's responses raw and quarantine the rejected ones."""
     spark = batch.sparkSession
     archive_raw(batch, archive_dir or table_path(spark, "raw_archive"))
-    resp.split_failed_responses(batch).write.mode("append").parquet(table_path(spark, f"quarantine_{feed}"))
+    append_rows(resp.split_failed_responses(batch), table_path(spark, f"quarantine_{feed}"))
 
 
 def backfill_feed_a(

@@ -9,7 +9,7 @@ from stratus.jobs._io import table_path
 from stratus.jobs.ingest import increment_feed_a
 from stratus.sources.fetch import fetch_responses
 from stratus.sources.responses import parse_feed_a, split_failed_responses
-from stratus.sources.tables import query_temp_view
+from stratus.sources.tables import append_rows, query_temp_view
 from tests.compare import spark_rows
 
 
@@ -59,6 +59,17 @@ def test_catalog_table_round_trip(spark, tmp_path):
     spark.catalog.setCurrentDatabase("default")
 
 
+def test_appends_leave_each_others_unfinished_files(spark, tmp_path):
+    path, df = tmp_path / "archive", spark.createDataFrame([(1, "a"), (2, "b")], "location_id bigint, feed string")
+    # Made up: what another load, still running, has written so far.
+    other = path / "_temporary" / "0" / "_temporary" / "attempt_of_another_load"
+    other.mkdir(parents=True)
+    append_rows(df, str(path), ["feed"])
+    append_rows(df, str(path), ["feed"])
+    assert other.is_dir()
+    assert sorted(spark_rows(spark.read.parquet(str(path)))) == [(1, "a"), (1, "a"), (2, "b"), (2, "b")]
+
+
 def test_increment_fetches_its_plan(spark, small_dir):
     before = spark.read.parquet(f"{small_dir}/obs_feed_a.parquet")
     last = before.agg(F.max("ingest_seq")).first()[0]
