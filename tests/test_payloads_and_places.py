@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import math
+import statistics
 import os
 from collections import defaultdict
 
@@ -93,6 +95,28 @@ def test_neighbours_across_the_meridian_and_at_the_pole(spark):
     }
 
 
+def test_close_neighbours_do_not_become_rows(spark):
+    # Made-up places around one point, which lie in several blocks and have up to 79 neighbours.
+    spots = [(k, 33.0 + k % 9 / 2, 17.0 + k % 13 / 2) for k in range(80)]
+    temps = {(k, 3600 * hour): float(k * 37 % 101 + hour) for k in range(80) for hour in range(30) if (k + hour) % 4}
+    places = spark.createDataFrame([(*s, True) for s in spots], "location_id long, lat double, lon double, resolved boolean")
+    got = P.neighbour_check(spark.createDataFrame([(*k, t) for k, t in temps.items()], "location_id long, time_unix long, Temp double"), places)
+
+    def km(a, b):
+        (_, lat, lon), (_, lat2, lon2) = ((k, math.radians(x), math.radians(y)) for k, x, y in (a, b))
+        h = math.sin((lat2 - lat) / 2) ** 2 + math.cos(lat) * math.cos(lat2) * math.sin((lon2 - lon) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(h))
+
+    near = {a[0]: [b[0] for b in spots if b != a and km(a, b) <= 250] for a in spots}
+    want = []
+    for (k, time), temp in temps.items():
+        others = [temps[n, time] for n in near[k] if (n, time) in temps]
+        middle = statistics.median(others) if others else None
+        want.append((k, time, temp, len(others), middle, temp - middle if others else None))
+    assert_same_rows(spark_rows(got), want)
+    assert "neighbour#" not in got._jdf.queryExecution().sparkPlan().toString()  # no join with pairs
+
+
 JAN31, FEB1 = 1738281600, 1738368000  # 2025, 00:00 UTC
 
 
