@@ -15,6 +15,7 @@ from stratus.jobs._io import DATABASE, bronze_a, bronze_b, start, table_path
 from stratus.jobs.gold import DAILY_SQL
 from stratus.plans import gold as G
 from stratus.plans import silver as S
+from stratus.plans.gold import daily_from_bronze
 from stratus.session import cut_lineage, run_path
 from stratus.sources.tables import (
     create_namespace,
@@ -143,10 +144,6 @@ DAILY_DDL = (
 )
 
 
-def daily_from_bronze(a: DataFrame, b: DataFrame) -> DataFrame:
-    return G.daily_aggregates(S.reconcile_complete(S.silver_feed_a(a), S.silver_feed_b(b)))
-
-
 def refresh_daily(bronze_a_all: DataFrame, bronze_b_all: DataFrame, new_a: DataFrame, new_b: DataFrame,
                   daily_dir: str) -> None:
     """Recompute the daily rows of the location-days a new load touched and rewrite only

@@ -11,12 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import date_hour_timestamp, is_extreme, label_date, label_hour
+from stratus.plans.silver import reconcile_complete, silver_feed_a, silver_feed_b, thinned
 
 DAILY_COLUMNS = [
     "location_id", "date", "min_temp", "max_temp", "avg_temp", "total_precip_in",
     "total_snow_cm", "avg_uv_index", "avg_feels_like", "avg_pressure", "max_gust_mph",
 ]
 
+#: Bronze columns whose values the daily report needs (with those that are converted); it takes only complete hours.
+DAILY_FROM_A = ["location_id", "dt", "ingest_seq", "main_temp", "main_feels_like", "main_pressure", "main_temp_min", "main_temp_max", "wind_speed"]
+DAILY_FROM_B = [
+    "location_id", "time_epoch", "ingest_seq", "temp_f", "feelslike_f", "pressure_in", "precip_in", "snow_cm", "uv", "gust_mph",
+]
+
+
+def daily_from_bronze(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The daily report built from both feeds' bronze rows."""
+    a, b = thinned(a, DAILY_FROM_A), thinned(b, DAILY_FROM_B)
+    return daily_aggregates(reconcile_complete(silver_feed_a(a), silver_feed_b(b)))
+
 
 def daily_aggregates(joined: DataFrame) -> DataFrame:
     """Per location and UTC date: temperature range and mean, totals, means, peak gust."""

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.functions import epoch_date
-from stratus.plans.gold import DAILY_COLUMNS, daily_aggregates
-from stratus.plans.silver import reconcile_complete, silver_feed_a, silver_feed_b
+from stratus.plans.gold import DAILY_COLUMNS, DAILY_FROM_A, DAILY_FROM_B, daily_from_bronze
+from stratus.plans.silver import thinned
+from stratus.session import stored
 
 #: Smaller differences come from the order of summation.
 TOLERANCE = 1e-6
@@ -31,12 +32,12 @@ def restated_figures(bronze_a: DataFrame, bronze_b: DataFrame) -> DataFrame:
         for bronze, epoch in ((bronze_a, "dt"), (bronze_b, "time_epoch"))
     ]
     late = [feed.where("_late").select("location_id", "_day") for feed in feeds]
-    touched = late[0].unionByName(late[1]).distinct()
+    touched = stored(late[0].unionByName(late[1]).distinct())
+    feeds = [thinned(feeds[0], [*DAILY_FROM_A, "_day"]), thinned(feeds[1], [*DAILY_FROM_B, "_day"])]
     a, b = (feed.join(touched, ["location_id", "_day"], "left_semi") for feed in feeds)
 
     def report(a: DataFrame, b: DataFrame, name: str) -> DataFrame:
-        daily = daily_aggregates(reconcile_complete(silver_feed_a(a), silver_feed_b(b)))
-        return daily.select("location_id", "date", F.struct(*DAILY_COLUMNS[2:]).alias(name))
+        return daily_from_bronze(a.drop("_day", "_late"), b.drop("_day", "_late")).select("location_id", "date", F.struct(*DAILY_COLUMNS[2:]).alias(name))
 
     both = report(a, b, "now").join(report(a.where("not _late"), b.where("not _late"), "old"), ["location_id", "date"], "full_outer")
     figures = F.explode(F.array(*[

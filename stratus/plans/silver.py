@@ -65,6 +65,8 @@ JOINED_FROM_B = [
     "condition_text", "condition_code", "wind_dir", "precip_in", "snow_cm", "uv", "gust_mph",
     "vis_miles", "cloud", "chance_of_rain", "chance_of_snow", "Date_Hour", "Hour",
 ]
+#: Types of columns that can be cut to a constant.
+THINNED = ("string", "bigint", "double")
 JOINED_COLUMNS = ["location_id", *JOINED_FROM_B, "Temp", "Feels_Like", "Pressure"]
 
 BLENDED_COLUMNS = [
@@ -116,6 +118,17 @@ def silver_feed_b(bronze_b: DataFrame, keep_ingest_seq: bool = False, ties: Sequ
     return out.select(*cols)
 
 
+def thinned(bronze: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """``bronze`` with every column that is not ``needed`` cut to a constant where it holds a value
+    (NaN counts as none).  Complete hours stay complete, and there is less to shuffle."""
+    def present(name: str, kind: str) -> Column:
+        value = F.col(name)
+        there = value.isNotNull() & ~F.isnan(value) if kind == "double" else value.isNotNull()
+        return F.when(there, F.lit("" if kind == "string" else 0).cast(kind)).alias(name)
+
+    return bronze.select(*[name if name in needed or kind not in THINNED else present(name, kind) for name, kind in bronze.dtypes])
+
+
 def reconcile_complete(silver_a: DataFrame, silver_b: DataFrame, keep_time: bool = False) -> DataFrame:
     """Hours present in both feeds with no null or NaN in either row, blended.
 
