@@ -79,11 +79,12 @@ def telling_terms(texts: pa.Array, toxic: np.ndarray, most: int = TERMS) -> np.n
             held[int(toxic[i]), place] += 1
             if toxic[i]:
                 names[place] = own
-    good, bad = held / np.maximum([[(~toxic).sum()], [toxic.sum()]], 1)
+    at = np.flatnonzero(held[1] >= 3)  # few of the table's places, so the rest takes little memory
+    good, bad = held[:, at] / np.maximum([[(~toxic).sum()], [toxic.sum()]], 1)
     gain = (bad - good) / np.sqrt((bad + good) / max(toxic.sum(), 1) + 1e-6)
-    gain[(held[1] < 3) | (bad < 4 * good)] = 0
+    gain[bad < 4 * good] = 0
     best = np.argsort(-gain, kind="stable")[:most]
-    return names[best[gain[best] > 0]]
+    return names[at[best[gain[best] > 0]]]
 
 
 def posterior(votes: np.ndarray, rounds: int = 60) -> np.ndarray:

@@ -3,9 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from stratus.llm.license_scan import PHRASES, scan_licenses
@@ -13,7 +16,7 @@ from stratus.llm.mixing import mix_sources, mixed_documents, sainte_lague
 from stratus.llm.near_dedup import drop_near_duplicates, near_duplicates, rare_buckets
 from stratus.llm.passage_dedup import remove_repeated_passages
 from stratus.llm.sharding import shard_documents
-from stratus.llm.toxicity import held_out, score_toxicity
+from stratus.llm.toxicity import held_out, score_toxicity, telling_terms
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, key string, rank string"
@@ -285,3 +288,13 @@ def test_kept_text_digest(spark, small_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     for r in got:
         assert r.kept_sha256 == hashlib.sha256(" ".join(WORD.findall(texts[r.doc_id] or "")).encode()).hexdigest()
+
+
+def test_telling_terms_take_little_memory():
+    # Made-up texts; the table of counts and names takes 64 MB.
+    texts = pa.array(["you are awful and rude", "what a calm and sunny day"] * 20)
+    tracemalloc.start()
+    terms = telling_terms(texts, np.arange(40) % 2 == 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(terms) and peak < 130 << 20
