@@ -123,11 +123,15 @@ class Classifier:
         return out
 
 
+#: Scores all texts 0.
+SILENT = Classifier(np.ones(1, np.uint64), np.zeros(3), -30.0)
+
+
 def fit_classifier(texts: pa.Array, toxic: np.ndarray) -> Classifier:
     """Fit voters, label model and linear classifier; without toxic texts all score 0."""
     terms = telling_terms(texts, toxic)
     if not len(terms):
-        return Classifier(np.ones(1, np.uint64), np.zeros(3), -30.0)
+        return SILENT
     order = np.argsort(terms)
     rows = np.vstack([r for _, r in features(texts, terms[order])])
     lexicon = np.empty(len(terms), np.int64)
@@ -149,6 +153,19 @@ def fit_classifier(texts: pa.Array, toxic: np.ndarray) -> Classifier:
     return Classifier(terms[order], w[:-1], float(w[-1]))
 
 
+MODEL_SCHEMA = "terms array<long>, weights array<double>, bias double"
+
+
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The classifier fitted on a sample (text, toxic) as one row; none without texts."""
+    parts = [b for b in batches if b.num_rows]
+    if not parts:
+        return
+    sample = pa.Table.from_batches(parts)
+    model = fit_classifier(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy() == 1)
+    yield pa.RecordBatch.from_pylist([{"terms": model.terms.view(np.int64).tolist(), "weights": model.weights.tolist(), "bias": model.bias}])
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from fitting: every fifth, by a checksum of its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
@@ -165,9 +182,10 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Co
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     )
-    # At most SAMPLE rows, so every task can hold them.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE).toArrow()
-    model = fit_classifier(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy() == 1)
+    # At most SAMPLE rows, so every task can hold them.  One task fits the model, and only that reaches the driver.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE)
+    fitted = sample.select("text", "toxic").mapInArrow(_fitted, MODEL_SCHEMA).collect()
+    model = Classifier(np.array(fitted[0].terms, np.int64).view(np.uint64), np.array(fitted[0].weights), fitted[0].bias) if fitted else SILENT
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -298,3 +298,11 @@ def test_telling_terms_take_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(terms) and peak < 130 << 20
+
+
+def test_toxicity_is_learnt_outside_the_driver(spark, monkeypatch):
+    # Made-up texts; workers import the module anew, so only a fit in this process fails.
+    monkeypatch.setattr("stratus.llm.toxicity.fit_classifier", None)
+    rows = [(i, "you are awful and rude" if i % 2 else "what a calm and sunny day", i % 2) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert all(r.predicted == r.doc_id % 2 for r in score_toxicity(docs, docs).collect())
