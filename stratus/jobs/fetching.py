@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import epoch_date
 from stratus.jobs._io import DATABASE, bronze_a, bronze_b, landed, locations, start
-from stratus.jobs.ingest import DEFAULT_AS_OF, build_requests, load_stamp, stage_batch
+from stratus.jobs.ingest import DEFAULT_AS_OF, RAW_COMPRESSION, build_requests, load_stamp, stage_batch
 from stratus.jobs.update import load_batch
 from stratus.operators.ranges import BACKFILL_START
 from stratus.plans import loads as L
@@ -36,7 +36,7 @@ def _sent(requests: DataFrame, send: Sender, load: int) -> tuple[DataFrame, Data
     spark, run = requests.sparkSession, run_path(requests.sparkSession, "fetched")
     requests.withColumn("response_id", response_id(load)).write.parquet(f"{run}/requests")
     plan = spark.read.parquet(f"{run}/requests")
-    send(plan.drop("response_id"), load).write.parquet(f"{run}/responses")
+    send(plan.drop("response_id"), load).write.parquet(f"{run}/responses", compression=RAW_COMPRESSION)
     return plan, spark.read.parquet(f"{run}/responses")
 
 

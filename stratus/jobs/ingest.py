@@ -24,9 +24,13 @@ DEFAULT_AS_OF = "2025-03-12 00:00:00"
 
 # ------------------------------------------------------------------------ raw archive
 
+#: Bodies repeat the names of their fields for every hour, which this makes far smaller than the default.
+RAW_COMPRESSION = "zstd"
+
+
 def archive_raw(landed_df: DataFrame, archive_dir: str) -> None:
     """Append fetched responses, unchanged, to the raw archive partitioned by feed."""
-    append_rows(conform(landed_df, LANDED_COLUMNS), archive_dir, ["feed"])
+    append_rows(conform(landed_df, LANDED_COLUMNS), archive_dir, ["feed"], compression=RAW_COMPRESSION)
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:

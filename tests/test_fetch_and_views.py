@@ -6,10 +6,10 @@ import json
 from pyspark.sql import functions as F
 
 from stratus.jobs._io import table_path
-from stratus.jobs.ingest import increment_feed_a
+from stratus.jobs.ingest import archive_raw, increment_feed_a
 from stratus.sources.fetch import fetch_responses
 from stratus.sources.responses import parse_feed_a, split_failed_responses
-from stratus.sources.tables import append_rows, query_temp_view
+from stratus.sources.tables import append_rows, query_temp_view, read_input
 from tests.compare import spark_rows
 
 
@@ -80,3 +80,11 @@ def test_increment_fetches_its_plan(spark, small_dir):
     hours = plan.select(F.sum(F.floor((end - start) / 3600) + 1)).first()[0]
     assert hours > 0 and new.count() == hours
     assert after.count() == before.count() + hours
+
+
+def test_archived_bodies_take_little_space(spark, small_dir, tmp_path):
+    raw = read_input(spark, small_dir, "landed_responses")
+    archive_raw(raw, str(tmp_path / "archive"))
+    raw.write.parquet(str(tmp_path / "plain"))
+    archived, plain = (sum(f.stat().st_size for f in (tmp_path / d).rglob("*.parquet")) for d in ("archive", "plain"))
+    assert archived < 0.8 * plain
