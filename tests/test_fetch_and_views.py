@@ -9,7 +9,7 @@ from stratus.jobs._io import table_path
 from stratus.jobs.ingest import archive_raw, increment_feed_a
 from stratus.sources.fetch import fetch_responses
 from stratus.sources.responses import parse_feed_a, split_failed_responses
-from stratus.sources.tables import append_rows, query_temp_view, read_input
+from stratus.sources.tables import append_rows, query_temp_view
 from tests.compare import spark_rows
 
 
@@ -82,9 +82,11 @@ def test_increment_fetches_its_plan(spark, small_dir):
     assert after.count() == before.count() + hours
 
 
-def test_archived_bodies_take_little_space(spark, small_dir, tmp_path):
-    raw = read_input(spark, small_dir, "landed_responses")
+def test_archived_bodies_take_little_space(spark, tmp_path):
+    # Made-up responses: distinct hours under the same field names.
+    hour = F.expr("transform(sequence(1, 200), k -> struct(id * 999983 + k * 3600 as dt, struct(hash(id, k) as temp, k % 90 as humidity) as main))")
+    raw = spark.range(300).select(F.col("id").alias("response_id"), F.lit("feed_a").alias("feed"), F.to_json(F.struct(hour.alias("list"))).alias("body"))
     archive_raw(raw, str(tmp_path / "archive"))
     raw.write.parquet(str(tmp_path / "plain"))
     archived, plain = (sum(f.stat().st_size for f in (tmp_path / d).rglob("*.parquet")) for d in ("archive", "plain"))
-    assert archived < 0.8 * plain
+    assert archived < 0.7 * plain
