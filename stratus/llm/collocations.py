@@ -8,6 +8,9 @@
   transform.  One pass over an index so counts all its phrases of k + 1 words.
 * The counts are summed over the shards.  Only phrases that are frequent in the whole corpus go
   back to the shards that hold them and grow further; no rarer phrase lies inside a frequent one.
+* Most word pairs are rare, so a shard has nearly as many of them as words.  Shards deal their
+  counts to groups by a hash of the phrase, and send each group one compressed list, which takes
+  a few bytes per phrase.  The indexes move once and then stay where they are.
 
 A phrase's extensions also tell whether it ever stands alone, or only inside a longer one.
 """
@@ -24,13 +27,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.hashing import mix, span_hashes, text_buffers, text_slices
-from stratus.llm.storage import stored
+from stratus.llm.storage import briefly_stored, stored
+from stratus.session import cut_lineage
 
 #: Bytes of text in one shard; a longer text is a shard of its own.
 SHARD_BYTES = 4 << 20
-#: A phrase is named by the first place that holds it: the task and number of the shard there,
-#: and the row of its index, with so many bits for the last two.
-SHARD_BITS, ROW_BITS = 13, 30
+#: Shards are numbered by task, with so many bits for their number there.
+SHARD_BITS = 13
+#: Phrases are dealt to groups that hold about so many occurrences, or fewer.
+GROUP_SIZE = 1 << 21
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
@@ -41,6 +46,29 @@ _STOP[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BLANK[[0x20, 0x09]] = True
 
 
+def _compressed(values: np.ndarray) -> bytes:
+    """``values`` in few bytes: the high bytes of numbers, which are mostly equal, stand together."""
+    planes = values.reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _restored(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
+def packed(rows: np.ndarray, *others: np.ndarray) -> bytes:
+    """Columns of whole numbers, compressed; the first ascends."""
+    return _compressed(np.array([np.diff(rows, prepend=0), *others], "<i8"))
+
+
+def unpacked(data: bytes, columns: int) -> np.ndarray:
+    """The ``columns`` that ``packed`` was given."""
+    numbers = _restored(data, "<i8").reshape(columns, -1)
+    numbers[0] = np.cumsum(numbers[0])
+    return numbers
+
+
 def transformed(codes: np.ndarray, depth: int) -> np.ndarray:
     """Burrows-Wheeler transform of ``codes``: what stands before each suffix, with suffixes
     sorted by their first ``depth`` codes or more.  Code 0 ends a piece, and comparison with it;
@@ -76,8 +104,8 @@ def _texts_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
 
 
 def _indexes(docs: DataFrame, depth: int) -> DataFrame:
-    """One row per shard: its transform, and for each word its first row in the index, its
-    language, its text and its count."""
+    """One row per shard: its transform, the first word's first row in the index, and for each
+    word, in the index's order, its language, its text and its count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << SHARD_BITS
@@ -103,31 +131,60 @@ def _indexes(docs: DataFrame, depth: int) -> DataFrame:
                 piece = np.cumsum(stop)[starts]
                 closes = np.flatnonzero(np.diff(piece, append=-1)) + 1
                 bwt = transformed(np.insert(which + 1, closes, 0), depth).astype("<i4")
-                rows = len(closes) + np.cumsum(counts) - counts
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([shard]), pa.array([len(bwt)]), pa.array([pa.compress(bwt.tobytes(), "zstd", asbytes=True)]), *(
+                    [pa.array([shard]), pa.array([_compressed(bwt)]), pa.array([len(closes)]), *(
                         pa.LargeListArray.from_arrays(pa.array([0, len(x)], pa.int64()), x).cast(pa.list_(x.type))
                         for x in (
-                            pa.array(rows), langs.dictionary.take(pa.array(lang[where])), _texts_of(part, starts[where], ends[where]).cast(pa.string()),
+                            langs.dictionary.take(pa.array(lang[where])), _texts_of(part, starts[where], ends[where]).cast(pa.string()),
                             pa.array(counts),
                         )
                     )],
-                    ["shard", "size", "bwt", "rows", "langs", "words", "counts"],
+                    ["shard", "bwt", "first", "langs", "words", "counts"],
                 )
                 shard += 1
 
-    return docs.mapInArrow(run, "shard long, size long, bwt binary, rows array<long>, langs array<string>, words array<string>, counts array<long>")
+    return docs.mapInArrow(run, "shard long, bwt binary, first long, langs array<string>, words array<string>, counts array<long>")
+
+
+def _dealt(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group with the ascending places of its members."""
+    order = np.argsort(groups, kind="stable")
+    cuts = np.flatnonzero(np.diff(groups[order], prepend=-1, append=-1))
+    for first, last in zip(cuts[:-1], cuts[1:]):
+        yield int(groups[order[first]]), order[first:last]
+
 
+def _words(indexes: DataFrame, groups: int) -> DataFrame:
+    """For each shard and group one list of words: their texts, after their language and a line
+    feed, and their first rows, counts and lengths."""
 
-def _grown(held: DataFrame) -> DataFrame:
-    """(shard, row, left, right, n) of the phrases one word longer than those ``held`` by the
-    shards (shard, size, bwt, held: their first rows, counts and names)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, first, langs, words, counts in zip(*(batch.column(c) for c in ("shard", "first", "langs", "words", "counts"))):
+                texts = pc.binary_join_element_wise(langs.values, words.values, "\n")
+                cuts, data = text_buffers(texts)
+                n = counts.values.to_numpy()
+                row = first.as_py() + np.cumsum(n) - n
+                hashes = _word_hashes(data, cuts[:-1], cuts[1:])
+                lists = []
+                for group, own in _dealt((hashes % np.uint64(groups)).astype(np.int64)):
+                    ends, text = text_buffers(texts.take(pa.array(own)))
+                    lists.append((group, shard.as_py(), packed(row[own], n[own], np.diff(ends)), _compressed(text[ends[0] : ends[-1]])))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*lists))], ["group", "shard", "numbers", "texts"])
+
+    return indexes.select("shard", "first", "langs", "words", "counts").mapInArrow(run, "group long, shard long, numbers binary, texts binary")
+
+
+def _grown(held: DataFrame, groups: int) -> DataFrame:
+    """For each shard and group one list of the phrases one word longer than those ``held`` by the
+    shards (shard, bwt, held: lists of their first rows, counts and names): their first rows,
+    counts, and the names of their beginnings and ends."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, size, bwt, own in zip(*(batch.column(c) for c in ("shard", "size", "bwt", "held"))):
-                bwt = np.frombuffer(pa.decompress(bwt.as_buffer(), 4 * size.as_py(), "zstd"), "<i4")
-                row, n, name = (own.values.field(c).to_numpy() for c in ("row", "n", "name"))
+            for shard, bwt, own in zip(*(batch.column(c) for c in ("shard", "bwt", "held"))):
+                bwt = _restored(bwt.as_py(), "<i4")
+                row, n, name = np.concatenate([unpacked(part, 3) for part in own.as_py()], axis=1)
                 left = np.full(len(bwt), -1)
                 left[np.repeat(row - np.cumsum(n) + n, n) + np.arange(n.sum())] = np.repeat(name, n)
                 right = left[np.argsort(bwt, kind="stable")]
@@ -136,19 +193,58 @@ def _grown(held: DataFrame) -> DataFrame:
                 rows = np.flatnonzero(begins)
                 if len(rows):
                     sizes = np.bincount(np.cumsum(begins)[both] - 1, minlength=len(rows))
-                    columns = (np.full(len(rows), shard.as_py()), rows, left[rows], right[rows], sizes)
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["shard", "row", "left", "right", "n"])
+                    left, right = left[rows], right[rows]
+                    hashes = mix(mix(left.astype(np.uint64)) + right.astype(np.uint64))
+                    lists = [
+                        (group, shard.as_py(), packed(rows[own], sizes[own], left[own], right[own]))
+                        for group, own in _dealt((hashes % np.uint64(groups)).astype(np.int64))
+                    ]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*lists))], ["group", "shard", "numbers"])
+
+    return held.mapInArrow(run, "group long, shard long, numbers binary")
 
-    return held.mapInArrow(run, "shard long, row long, left long, right long, n long")
 
+def _summed(lists: DataFrame, groups: int, least: int) -> tuple[DataFrame, DataFrame]:
+    """The phrases of ``lists`` found ``least`` times over all shards (name, f, and text or left and
+    right), and for each shard that holds some of them, lists of their first rows, counts and names."""
+    texts = "texts" in lists.columns
 
-def _summed(counts: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """``counts`` of the phrases found ``least`` times over all shards, with their total ``f`` and
-    their ``name``; ``names`` marks the row at that place.  A group has one row per shard."""
-    same = Window.partitionBy(*keys)
-    place = F.shiftleft("shard", ROW_BITS).bitwiseOR(F.col("row"))
-    summed = counts.withColumns({"f": F.sum("n").over(same), "name": F.min(place).over(same)})
-    return stored(summed.where(F.col("f") >= least).withColumn("names", F.col("name") == place))
+    def run(group: pa.Table) -> pa.Table:
+        parts = [unpacked(part.as_py(), 3 if texts else 4) for part in group["numbers"]]
+        row, n, *key = np.concatenate(parts, axis=1)
+        if texts:
+            data = np.concatenate([_restored(part.as_py(), "u1") for part in group["texts"]])
+            offsets = np.concatenate([[0], np.cumsum(key[0])])
+            keys = pa.Array.from_buffers(pa.large_string(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        else:
+            keys = pa.array(key[0] * (key[1].max() + 1) + key[1])
+        which = keys.dictionary_encode().indices.to_numpy()
+        _, place = np.unique(which, return_index=True)
+        f = np.zeros(len(place), np.int64)
+        np.add.at(f, which, n)
+        found = np.flatnonzero(f >= least)
+        found = found[np.argsort(-f[found], kind="stable")]  # frequent phrases get small names
+        name = np.full(len(f), -1)
+        name[found] = group["group"][0].as_py() + groups * np.arange(len(found))
+        phrases = {"name": name[found], "f": f[found]}
+        if texts:
+            phrases["text"] = keys.take(pa.array(place[found])).cast(pa.string())
+        else:
+            phrases["left"], phrases["right"] = key[0][place[found]], key[1][place[found]]
+        names, last, held = name[which], 0, []
+        for shard, part in zip(group["shard"], parts):
+            first, last = last, last + part.shape[1]
+            own = first + np.flatnonzero(names[first:last] >= 0)
+            if len(own):
+                held.append((shard.as_py(), packed(row[own], n[own], names[own])))
+        held = pa.table({"shard": pa.array([x for x, _ in held], pa.int64()), "held": pa.array([x for _, x in held], pa.binary())})
+        return pa.concat_tables([pa.table(phrases), held], promote_options="default")
+
+    columns = ["name", "f", "text"] if texts else ["name", "f", "left", "right"]
+    types = ", ".join(f"{c} {'string' if c == 'text' else 'long'}" for c in columns)
+    summed = stored(lists.groupBy("group").applyInArrow(run, f"{types}, shard long, held binary"))
+    held = summed.where("shard is not null").groupBy("shard").agg(F.collect_list("held").alias("held"))
+    return summed.where("shard is null").select(columns), held
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -156,24 +252,45 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     phrases of ``docs`` (lang, text) found ``least`` times or more: name, lang, phrase, its last
     word, f, the names left and right of its first and last words but one, and the counts of its
     beginnings (heads) and ends (tails) by length."""
-    indexes = stored(_indexes(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), longest))
-    words = indexes.select("shard", F.inline(F.arrays_zip("rows", "langs", "words", "counts"))).toDF("shard", "row", "lang", "phrase", "n")
-    totals = stored(words.groupBy("lang").agg(F.sum("n").alias("words")))
-    counts = _summed(words, ["lang", "phrase"], least)
-    levels = [counts.where("names").select("name", "lang", "phrase", F.col("phrase").alias("last"), "f", F.array("f").alias("heads"), F.array("f").alias("tails"))]
+    indexes = _indexes(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), longest)
+    with briefly_stored(indexes) as indexes:
+        totals = indexes.select(F.inline(F.arrays_zip("langs", "counts"))).toDF("lang", "n")
+        totals = stored(totals.groupBy("lang").agg(F.sum("n").alias("words")))
+        groups = _groups(totals.agg(F.sum("words")))
+        words, held = _summed(_words(indexes, groups), groups, least)
+        indexes = dealt_by_shard(indexes.select("shard", "bwt"))
+    phrase = F.substring_index("text", "\n", -1)
+    words = words.select("name", F.expr("substr(text, 1, length(text) - length(substring_index(text, '\n', -1)) - 1)").alias("lang"), phrase.alias("phrase"), "f")
+    levels = [words.select("*", F.col("phrase").alias("last"), F.array("f").alias("heads"), F.array("f").alias("tails"))]
     for _ in range(longest - 1):
-        held = counts.groupBy("shard").agg(F.collect_list(F.struct("row", "n", "name")).alias("held"))
-        counts = _summed(_grown(indexes.select("shard", "size", "bwt").join(held, "shard")), ["left", "right"], least)
+        groups = _groups(levels[-1].agg(F.sum("f")))
+        new, held = _summed(_grown(indexes.join(held, "shard"), groups), groups, least)
         left = levels[-1].select(F.col("name").alias("left"), "lang", F.col("phrase").alias("begin"), "heads")
         right = levels[-1].select(F.col("name").alias("right"), "last", "tails")
-        new = counts.where("names").select("name", "left", "right", "f").join(left, "left").join(right, "right")
-        levels.append(stored(new.select(
+        levels.append(stored(new.join(left, "left").join(right, "right").select(
             "name", "lang", F.concat_ws(" ", "begin", "last").alias("phrase"), "last", "f", "left", "right",
             F.concat("heads", F.array("f")).alias("heads"), F.concat("tails", F.array("f")).alias("tails"),
         )))
     return totals, levels
 
 
+def dealt_by_shard(indexes: DataFrame) -> DataFrame:
+    """``indexes`` stored as dealt by shard, so that joins on the shard don't shuffle them again.
+    Joins can't tell how an adaptive plan has dealt its rows, so this one step has a fixed plan."""
+    conf = indexes.sparkSession.conf
+    parts, adaptive = int(conf.get("spark.sql.shuffle.partitions")), conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return cut_lineage(indexes.repartition(parts, "shard"))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _groups(occurrences: DataFrame) -> int:
+    """The number of groups for so many ``occurrences`` (one row)."""
+    return 1 + (occurrences.first()[0] or 0) // GROUP_SIZE
+
+
 def collocations(docs: DataFrame, longest: int = 5, least: int = 100, inside: int = 100, best: int = 2000) -> DataFrame:
     """The ``best`` phrases of 2 to ``longest`` words of each language of ``docs`` (lang, text).
 

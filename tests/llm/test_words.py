@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stratus.llm.collocations import collocations, transformed
+from stratus.llm import collocations as module
+from stratus.llm.collocations import collocations, dealt_by_shard, transformed
 from stratus.llm.spelling import spelling_variants
 from stratus.llm.token_counts import CHUNK, count_tokens, piece_starts
 
@@ -80,6 +81,24 @@ def test_collocations_match_all_phrases(spark, monkeypatch, inside):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_shards_send_few_bytes_per_pair(spark, monkeypatch):
+    rng = random.Random(3)
+    words = [str(int(1000 * rng.random() ** 2)) for _ in range(100_000)]
+    sent, grown = [], module._grown
+    monkeypatch.setattr(module, "_grown", lambda *own: sent.append(grown(*own)) or sent[-1])
+    collocations(spark.createDataFrame([("en", " ".join(words))], "lang string, text string"), longest=2, least=5)
+    size = sum(len(x) if isinstance(x, bytes) else 8 for row in sent[0].collect() for x in row)
+    assert 0 < size < 8 * len(set(zip(words, words[1:])))
+
+
+def test_joins_leave_the_indexes_where_they_are(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    indexes = dealt_by_shard(spark.range(100).toDF("shard"))
+    joined = indexes.hint("merge").join(spark.range(50).toDF("shard"), "shard")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive and joined.count() == 50
+
+
 def test_transform_sorts_suffixes_as_deep_as_asked():
     rng = random.Random(2)
     codes = np.array([rng.randrange(4) for _ in range(500)] + [0])
